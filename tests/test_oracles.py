@@ -4,6 +4,7 @@ import pytest
 
 from conftest import tables_dir
 from oracle import assert_same, duck_connection
+from pagevec.operators import catalog as C
 from pagevec.operators import vectors as V
 
 CASES = [
@@ -18,6 +19,22 @@ CASES = [
     ("vector_norm_summary", V.vector_norm_summary_job, V.VECTOR_NORM_SUMMARY_SQL),
     ("collection_centroid", V.collection_centroid_job, V.COLLECTION_CENTROID_SQL),
     ("document_vectors", V.document_vectors_job, V.DOCUMENT_VECTORS_SQL),
+    ("list_documents", C.list_documents_job, C.LIST_DOCUMENTS_SQL),
+    ("list_documents_capped", C.list_documents_capped_job, C.LIST_DOCUMENTS_CAPPED_SQL),
+    ("scan_points", C.scan_points_job, C.SCAN_POINTS_SQL),
+    ("collection_stats", C.collection_stats_job, C.COLLECTION_STATS_SQL),
+    ("ingest_receipts", C.ingest_receipts_job, C.INGEST_RECEIPTS_SQL),
+    ("embedding_summary", C.embedding_summary_job, C.EMBEDDING_SUMMARY_SQL),
+    ("build_manifests", C.build_manifests_job, C.BUILD_MANIFESTS_SQL),
+    ("encoder_usage", C.encoder_usage_job, C.ENCODER_USAGE_SQL),
+    ("token_count_histogram", C.token_count_histogram_job, C.TOKEN_COUNT_HISTOGRAM_SQL),
+    ("run_summary", C.run_summary_job, C.RUN_SUMMARY_SQL),
+    ("page_stats_by_document", C.page_stats_by_document_job, C.PAGE_STATS_BY_DOCUMENT_SQL),
+    ("reingested_documents", C.reingested_documents_job, C.REINGESTED_DOCUMENTS_SQL),
+    ("incomplete_documents", C.incomplete_documents_job, C.INCOMPLETE_DOCUMENTS_SQL),
+    ("duplicate_page_writes", C.duplicate_page_writes_job, C.DUPLICATE_PAGE_WRITES_SQL),
+    ("stem_collisions", C.stem_collisions_job, C.STEM_COLLISIONS_SQL),
+    ("restart_stopped_runs", C.restart_stopped_runs_job, C.RESTART_STOPPED_RUNS_SQL),
 ]
 
 
