@@ -5,6 +5,7 @@ import pytest
 from conftest import tables_dir
 from oracle import assert_same, duck_connection
 from pagevec.operators import catalog as C
+from pagevec.operators import uploads as U
 from pagevec.operators import vectors as V
 
 CASES = [
@@ -35,6 +36,18 @@ CASES = [
     ("duplicate_page_writes", C.duplicate_page_writes_job, C.DUPLICATE_PAGE_WRITES_SQL),
     ("stem_collisions", C.stem_collisions_job, C.STEM_COLLISIONS_SQL),
     ("restart_stopped_runs", C.restart_stopped_runs_job, C.RESTART_STOPPED_RUNS_SQL),
+    ("read_uploads", U.read_uploads_job, U.READ_UPLOADS_SQL),
+    ("dedupe_uploads", U.dedupe_uploads_job, U.DEDUPE_UPLOADS_SQL),
+    ("classify_files", U.classify_files_job, U.CLASSIFY_FILES_SQL),
+    ("assign_ids", U.assign_ids_job, U.ASSIGN_IDS_SQL),
+    ("route_rejects", U.route_rejects_job, U.ROUTE_REJECTS_SQL),
+    ("reject_summary", U.reject_summary_job, U.REJECT_SUMMARY_SQL),
+    ("late_uploads", U.late_uploads_job, U.LATE_UPLOADS_SQL),
+    ("out_of_order_uploads", U.out_of_order_uploads_job, U.OUT_OF_ORDER_UPLOADS_SQL),
+    ("ingest_volume_by_day", U.ingest_volume_by_day_job, U.INGEST_VOLUME_BY_DAY_SQL),
+    ("duplicate_uploads_by_content", U.duplicate_uploads_by_content_job,
+     U.DUPLICATE_UPLOADS_BY_CONTENT_SQL),
+    ("scan_files", U.scan_files_job, U.SCAN_FILES_SQL),
 ]
 
 
