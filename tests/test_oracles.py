@@ -5,6 +5,7 @@ import pytest
 from conftest import tables_dir
 from oracle import assert_same, duck_connection
 from pagevec.operators import catalog as C
+from pagevec.operators import pages as P
 from pagevec.operators import uploads as U
 from pagevec.operators import vectors as V
 
@@ -48,6 +49,9 @@ CASES = [
     ("duplicate_uploads_by_content", U.duplicate_uploads_by_content_job,
      U.DUPLICATE_UPLOADS_BY_CONTENT_SQL),
     ("scan_files", U.scan_files_job, U.SCAN_FILES_SQL),
+    ("explode_pages", P.explode_pages_job, P.EXPLODE_PAGES_SQL),
+    ("load_images", P.load_images_job, P.LOAD_IMAGES_SQL),
+    ("embed_pages", P.embed_pages_job, P.EMBED_PAGES_SQL),
 ]
 
 
