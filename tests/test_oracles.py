@@ -5,7 +5,9 @@ import pytest
 from conftest import tables_dir
 from oracle import assert_same, duck_connection
 from pagevec.operators import catalog as C
+from pagevec.operators import collection as K
 from pagevec.operators import pages as P
+from pagevec.plans import ingest as I
 from pagevec.operators import uploads as U
 from pagevec.operators import vectors as V
 
@@ -52,6 +54,14 @@ CASES = [
     ("explode_pages", P.explode_pages_job, P.EXPLODE_PAGES_SQL),
     ("load_images", P.load_images_job, P.LOAD_IMAGES_SQL),
     ("embed_pages", P.embed_pages_job, P.EMBED_PAGES_SQL),
+    ("ensure_collection", K.ensure_collection_job, K.ENSURE_COLLECTION_SQL),
+    ("delete_documents", K.delete_documents_job, K.DELETE_DOCUMENTS_SQL),
+    ("compact_collection", K.compact_collection_job, K.COMPACT_COLLECTION_SQL),
+    ("upsert_points", K.upsert_points_job, K.UPSERT_POINTS_SQL),
+    ("replace_documents", K.replace_documents_job, K.REPLACE_DOCUMENTS_SQL),
+    ("ingest_uploads", I.ingest_uploads_job, I.INGEST_UPLOADS_SQL),
+    ("ingest_pdf_uploads", I.ingest_pdf_uploads_job, I.INGEST_PDF_UPLOADS_SQL),
+    ("ingest_image_uploads", I.ingest_image_uploads_job, I.INGEST_IMAGE_UPLOADS_SQL),
 ]
 
 
