@@ -7,6 +7,7 @@ from oracle import assert_same, duck_connection
 from pagevec.operators import catalog as C
 from pagevec.operators import collection as K
 from pagevec.operators import pages as P
+from pagevec.operators import search as S
 from pagevec.plans import ingest as I
 from pagevec.operators import uploads as U
 from pagevec.operators import vectors as V
@@ -62,6 +63,11 @@ CASES = [
     ("ingest_uploads", I.ingest_uploads_job, I.INGEST_UPLOADS_SQL),
     ("ingest_pdf_uploads", I.ingest_pdf_uploads_job, I.INGEST_PDF_UPLOADS_SQL),
     ("ingest_image_uploads", I.ingest_image_uploads_job, I.INGEST_IMAGE_UPLOADS_SQL),
+    ("search_pages", S.search_pages_job, S.SEARCH_PAGES_SQL),
+    ("search_documents", S.search_documents_job, S.SEARCH_DOCUMENTS_SQL),
+    ("maxsim_search", S.maxsim_search_job, S.MAXSIM_SEARCH_SQL),
+    ("maxsim_rerank", S.maxsim_rerank_job, S.MAXSIM_RERANK_SQL),
+    ("similar_documents", S.similar_documents_job, S.SIMILAR_DOCUMENTS_SQL),
 ]
 
 
