@@ -6,6 +6,7 @@ from conftest import tables_dir
 from oracle import assert_same, duck_connection
 from pagevec.operators import catalog as C
 from pagevec.operators import collection as K
+from pagevec.operators import duplicates as D
 from pagevec.operators import pages as P
 from pagevec.operators import search as S
 from pagevec.plans import ingest as I
@@ -68,6 +69,8 @@ CASES = [
     ("maxsim_search", S.maxsim_search_job, S.MAXSIM_SEARCH_SQL),
     ("maxsim_rerank", S.maxsim_rerank_job, S.MAXSIM_RERANK_SQL),
     ("similar_documents", S.similar_documents_job, S.SIMILAR_DOCUMENTS_SQL),
+    ("near_duplicate_pages", D.near_duplicate_pages_job, D.NEAR_DUPLICATE_PAGES_SQL),
+    ("duplicate_page_groups", D.duplicate_page_groups_job, D.DUPLICATE_PAGE_GROUPS_SQL),
 ]
 
 
