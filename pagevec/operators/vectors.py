@@ -118,6 +118,20 @@ def build_points(page_tokens: DataFrame) -> DataFrame:
                     tk.row_length("tokens").alias("embedding_dimension")))
 
 
+def _uuid_sql(expr: str) -> str:
+    h = f"sha256({expr})"
+    return (f"substr({h},1,8) || '-' || substr({h},9,4) || '-' || substr({h},13,4) || '-' || "
+            f"substr({h},17,4) || '-' || substr({h},21,12)")
+
+
+BUILD_POINTS_SQL = f"""
+SELECT page_id, {_uuid_sql("concat_ws(chr(31), 'page', page_id::VARCHAR)")} AS point_id,
+       list_transform({COLUMN_MEAN_SQL}, lambda x: x::FLOAT) AS vector,
+       document_id, filename, page_number, total_pages, file_type,
+       len(tokens)::INT AS tokens_per_page, len(tokens[1])::INT AS embedding_dimension
+FROM page_tokens WHERE {VALID_MATRIX_SQL}"""
+
+
 def as_stored_points(points: DataFrame, collection: str) -> DataFrame:
     """Shape built points as collection rows: id, collection, vector, payload."""
     return points.select(

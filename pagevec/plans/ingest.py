@@ -151,37 +151,45 @@ def stored_points(points: DataFrame, collection: str) -> DataFrame:
 
 def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
            collection: str = MAIN_COLLECTION, renderer=None, decoder=None, encoder=None,
-           accept: tuple[str, ...] | None = None) -> DataFrame:
+           accept: tuple[str, ...] | None = None, batch_id: str | None = None) -> DataFrame:
     """Ingest uploads into ``collection`` under ``store_root``; return outcomes.
 
-    Writes, each once per run id: the staged page rows, the points batch of
-    the collection, the receipts (status 200) and the rejects (with stage,
-    status and detail). Rerunning with the same run id writes nothing new
-    and returns the same outcomes.
+    ``run_id`` seeds the generated ids; ``batch_id`` (default: the run id)
+    names the output batches. Writes, each once per batch: the staged page
+    rows, the points batch of the collection, the outcomes, the receipts
+    (status 200) and the rejects (with stage, status and detail). Rerunning
+    a batch writes nothing new and returns the same outcomes.
     """
     spark = uploads.sparkSession
     dimension = collection_dimension(specs, collection)
-    stage_dir = store.batch_path(posixpath.join(store_root, "_stage"), run_id)
+    batch = batch_id or run_id
+    stage_dir = store.batch_path(posixpath.join(store_root, "_stage"), batch)
     store.write_once(page_rows(uploads, run_id, dimension, renderer, decoder, encoder, accept),
                      stage_dir)
     staged = spark.read.parquet(stage_dir)
     points, outcomes = outcomes_from_pages(staged)
-    outcome_dir = store.batch_path(posixpath.join(store_root, "_outcomes"), run_id)
+    outcome_dir = store.batch_path(posixpath.join(store_root, "_outcomes"), batch)
     store.write_once(outcomes, outcome_dir)
     outcomes = spark.read.parquet(outcome_dir)
     metric = (specs.where(F.col("collection_name") == collection)
               .select("distance_metric").first()[0])
     store.append_batch(store.with_spec(stored_points(points, collection), dimension, metric),
-                       store.collection_url(store_root, collection), run_id)
+                       store.collection_url(store_root, collection), batch)
     store.write_once(outcomes.where(F.col("status") == fl.STATUS_OK).select(*RECEIPT_COLUMNS),
-                     store.batch_path(posixpath.join(store_root, "receipts"), run_id))
+                     store.batch_path(posixpath.join(store_root, "receipts"), batch))
     store.write_once(outcomes.where(F.col("status") != fl.STATUS_OK)
                      .select("upload_id", "filename", "document_id", "stage", "status",
                              F.col("message").alias("detail")),
-                     store.batch_path(posixpath.join(store_root, "rejects"), run_id))
+                     store.batch_path(posixpath.join(store_root, "rejects"), batch))
     return outcomes
 
 
+def read_outcomes(spark: SparkSession, store_root: str) -> DataFrame:
+    """All committed outcome batches under ``store_root``."""
+    path = posixpath.join(store_root, "_outcomes")
+    return spark.read.option("basePath", path).parquet(path).drop("batch")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB: the outcome of every upload under the text stand-ins (128 cells).
 INGEST_UPLOADS_SQL = f"""
