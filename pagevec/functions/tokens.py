@@ -18,6 +18,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A higher-order function re-evaluates every expression its lambda
+    captures, once per element; binding the value through a one-element
+    array computes it once per row instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def token_count(tokens: Column | str) -> Column:
     """Number of token rows; null for a null matrix, 0 for an empty one."""
     return F.array_size(_col(tokens))
@@ -109,8 +119,8 @@ def scale(v: Column | str, factor: Column) -> Column:
 
 def unit(v: Column | str) -> Column:
     """The vector divided by its length, in double; null for a zero vector."""
-    n = norm(v)
-    return F.when(n > 0, F.transform(_col(v), lambda x: x.cast("double") / n))
+    v = _col(v)
+    return let(norm(v), lambda n: F.when(n > 0, F.transform(v, lambda x: x.cast("double") / n)))
 
 
 def cosine(a: Column | str, b: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import files as fl
 from pagevec.functions import tokens as tk
+from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import bounded_broadcast, latest_writes, specs_side
 from pagevec.sources.tables import read_table
 from pagevec.operators.vectors import VALID_MATRIX_SQL
@@ -139,26 +140,30 @@ FROM collection_specs s LEFT JOIN page_vectors p USING (collection_name)
 GROUP BY s.collection_name, s.vector_dimension, s.distance_metric"""
 
 
-def approx_distinct_documents(page_vectors: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct documents and points per collection (HyperLogLog++).
+def approx_distinct_documents(page_vectors: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct documents and points per collection (HLL sketches).
 
-    With a relative standard deviation of 1% the estimates stay within 5%
-    of the exact counts; the sketches are merged map-side, so the cost is
-    one pass and a few kilobytes per task.
+    Each task builds a DataSketches HLL sketch with 2^lg_k buckets (relative
+    standard error about 1.04 / sqrt(2^lg_k), 0.8% at the default), the
+    sketches are merged after a shuffle of one sketch per task and group,
+    and the estimate is read from the merged sketch. Sketches can also be
+    kept per batch and merged later with ``hll_union_agg``.
     """
     return (page_vectors.groupBy("collection_name")
-            .agg(F.approx_count_distinct(F.col("payload.document_id"), rsd).alias("documents"),
-                 F.approx_count_distinct("point_id", rsd).alias("points")))
+            .agg(F.hll_sketch_agg(F.col("payload.document_id"), lg_k).alias("d"),
+                 F.hll_sketch_agg("point_id", lg_k).alias("p"))
+            .select("collection_name",
+                    F.hll_sketch_estimate("d").alias("documents"),
+                    F.hll_sketch_estimate("p").alias("points")))
 
 
 # ---------------------------------------------------------------- ingest reports
 def _page_facts(page_tokens: DataFrame) -> DataFrame:
-    """Valid pages reduced to scalars: shape instead of the matrix."""
-    return (page_tokens.where(tk.is_valid_matrix("tokens"))
-            .select("page_id", "run_id", "document_id", "page_number", "filename",
-                    "total_pages", "file_type", "encoder_id",
-                    tk.token_count("tokens").alias("rows"),
-                    tk.row_length("tokens").alias("cols")))
+    """Valid pages reduced to scalars: shape and cell statistics, no matrix."""
+    facts = with_page_facts(page_tokens.select(
+        "page_id", "run_id", "document_id", "page_number", "filename", "total_pages",
+        "file_type", "encoder_id", "tokens"), "tokens")
+    return facts.where(F.col("valid")).drop("valid")
 
 
 def ingest_receipts(page_tokens: DataFrame) -> DataFrame:
@@ -218,11 +223,7 @@ def build_manifests(page_tokens: DataFrame, runs: DataFrame) -> DataFrame:
     Statistics are computed per page in the scan's stage; only four doubles
     per page are grouped, and a group holds one document's pages of one run.
     """
-    pdf = page_tokens.where((F.col("file_type") == "pdf") & tk.is_valid_matrix("tokens"))
-    stats = tk.cell_stats_columns(
-        pdf.select("page_id", "run_id", "document_id", "page_number", "filename",
-                   tk.token_count("tokens").alias("rows"),
-                   tk.row_length("tokens").alias("cols"), "tokens"), "tokens").drop("tokens")
+    stats = _page_facts(page_tokens.where(F.col("file_type") == "pdf"))
     pages = latest_writes(stats)
     first = F.min_by(F.struct("filename", "rows", "cols"), F.col("page_number"))
     page_entry = F.struct(F.col("page_number").alias("page"),

@@ -15,50 +15,108 @@ an equi-join on (collection, cell); adaptive execution splits crowded cells.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import distinct_points
 from pagevec.operators.vectors import valid_points
-from pagevec.session import ensure_checkpoint_dir
+from pagevec.session import ensure_checkpoint_dir, ship_library
 from pagevec.sources.tables import read_table
 
 THRESHOLD = 0.999
 PROJECTIONS = 8
-CELL_WIDTH = 4.0  # grid cell width as a multiple of eps
+CELL_WIDTH = 2.0  # grid cell width as a multiple of eps
 SLACK = 1e-7      # rounding margin on the eps test
 SEED = 20240917
 
 
-def directions(spark: SparkSession, dims: list[int], count: int, seed: int = SEED,
-               unit: bool = True) -> DataFrame:
-    """Fixed pseudo-random directions for each vector dimension in use.
+_DIRECTIONS: dict[tuple, np.ndarray] = {}
 
-    One row per dimension; the table is as small as the set of configured
-    collections and is broadcast.
+
+def directions(dim: int, count: int, seed: int = SEED, unit: bool = True) -> np.ndarray:
+    """``count`` fixed pseudo-random directions in ``dim`` dimensions.
+
+    Generated from the seed wherever they are needed (driver or executor),
+    so no table of directions is shipped; cached per Python worker.
     """
-    rows = []
-    for d in sorted(set(dims)):
-        g = np.random.default_rng(seed + d).standard_normal((count, d))
+    key = (dim, count, seed, unit)
+    if key not in _DIRECTIONS:
+        g = np.random.default_rng(seed + dim).standard_normal((count, dim))
         if unit:
             g /= np.linalg.norm(g, axis=1, keepdims=True)
-        rows.append((int(d), g.tolist()))
-    return spark.createDataFrame(rows, "vector_dimension int, dirs array<array<double>>")
+        _DIRECTIONS[key] = g
+    return _DIRECTIONS[key]
+
+
+def _unit_rows(batch: pa.RecordBatch):
+    """The batch's vectors as unit rows, grouped by length: {dim: (row idx, U)}."""
+    vec = batch.column("vector")
+    offsets = vec.offsets.to_numpy()
+    values = vec.values.to_numpy(zero_copy_only=False).astype(np.float64)
+    dims = np.diff(offsets)
+    groups = {}
+    for d in np.unique(dims):
+        idx = np.nonzero(dims == d)[0]
+        m = values[offsets[idx][:, None] + np.arange(d)[None, :]]
+        groups[int(d)] = (idx, m / np.linalg.norm(m, axis=1, keepdims=True))
+    return groups
+
+
+def _with_columns(batch: pa.RecordBatch, extra: dict[str, pa.Array]) -> pa.RecordBatch:
+    names = batch.schema.names + list(extra)
+    return pa.RecordBatch.from_arrays(batch.columns + list(extra.values()), names=names)
+
+
+def grid_cells(projections: int, width: float, eps: float, seed: int = SEED):
+    """Arrow-batch function: each point's home cell and the cells it visits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes: list = [None] * batch.num_rows
+            visits: list = [None] * batch.num_rows
+            for d, (idx, u) in _unit_rows(batch).items():
+                p = u @ directions(d, projections, seed).T
+                home = np.floor(p / width).astype(np.int64)
+                near = (p - home * width) <= eps
+                for row, h, nr in zip(idx, home, near):
+                    cells = [h]
+                    for j in np.nonzero(nr)[0]:
+                        lowered = [c.copy() for c in cells]
+                        for c in lowered:
+                            c[j] -= 1
+                        cells += lowered
+                    homes[row] = h.tolist()
+                    visits[row] = [",".join(map(str, c.tolist())) for c in cells]
+            yield _with_columns(batch, {"home": pa.array(homes, pa.list_(pa.int64())),
+                                        "cells": pa.array(visits, pa.list_(pa.string()))})
+    return run
+
+
+def band_keys(bands: int, band_bits: int, seed: int = SEED + 1):
+    """Arrow-batch function: each point's SimHash key per band."""
+    weights = (1 << np.arange(band_bits - 1, -1, -1)).astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys: list = [None] * batch.num_rows
+            for d, (idx, u) in _unit_rows(batch).items():
+                bits = (u @ directions(d, bands * band_bits, seed, unit=False).T >= 0)
+                k = bits.reshape(len(idx), bands, band_bits).astype(np.int64) @ weights
+                for row, kk in zip(idx, k):
+                    keys[row] = kk.tolist()
+            yield _with_columns(batch, {"keys": pa.array(keys, pa.list_(pa.int64()))})
+    return run
 
 
 def unit_points(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
     """Valid points (payload, finite, non-zero, right length), once each."""
     pts = valid_points(page_vectors, specs, payload=True, nonzero=True)
-    pts = distinct_points(pts.select("point_id", "collection_name", "vector_dimension",
-                                     F.col("payload.document_id").alias("document_id"), "vector"))
-    return pts.withColumn("unit", tk.unit("vector"))
-
-
-def _dims(specs: DataFrame) -> list[int]:
-    return [r[0] for r in specs.select("vector_dimension").distinct().collect()]
+    return distinct_points(pts.select("point_id", "collection_name",
+                                      F.col("payload.document_id").alias("document_id"), "vector"))
 
 
 def _cosine(a: str, b: str) -> F.Column:
@@ -68,32 +126,21 @@ def _cosine(a: str, b: str) -> F.Column:
 def near_duplicate_pairs(page_vectors: DataFrame, specs: DataFrame, threshold: float = THRESHOLD,
                          projections: int = PROJECTIONS, width: float = CELL_WIDTH) -> DataFrame:
     """Every pair of valid points in one collection with cosine >= ``threshold``."""
-    spark = page_vectors.sparkSession
+    ship_library(page_vectors.sparkSession)
     eps = math.sqrt(max(0.0, 2.0 - 2.0 * threshold)) + SLACK
-    w = width * eps
-    dirs = F.broadcast(directions(spark, _dims(specs), projections))
-    pts = unit_points(page_vectors, specs).join(dirs, "vector_dimension")
-    pts = (pts.withColumn("proj", F.transform("dirs", lambda r: tk.dot("unit", r)))
-           .withColumn("home", F.transform("proj", lambda p: F.floor(p / w)))
-           .withColumn("near", F.transform("proj", lambda p: p - F.floor(p / w) * w <= eps))
-           .drop("dirs"))
-
-    def step(acc, j):
-        lowered = F.transform(acc, lambda c: F.transform(
-            c, lambda x, i: F.when(i == j, x - 1).otherwise(x)))
-        return F.when(F.get(F.col("near"), j), F.concat(acc, lowered)).otherwise(acc)
-
-    visits = F.aggregate(F.sequence(F.lit(0), F.lit(projections - 1)),
-                         F.array(F.col("home")), step)
-    listed = pts.select("point_id", "collection_name", "document_id", "vector", "home",
-                        F.explode(visits).alias("cell"))
-    listed = listed.withColumn("cell_key", F.concat_ws(",", F.transform("cell", lambda x: x.cast("string"))))
+    pts = unit_points(page_vectors, specs)
+    schema = pts.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    cells = pts.mapInArrow(grid_cells(projections, width * eps, eps),
+                           f"{schema}, home array<bigint>, cells array<string>")
+    listed = cells.select("point_id", "collection_name", "document_id", "vector", "home",
+                          F.explode("cells").alias("cell_key"))
     a, b = listed.alias("a"), listed.alias("b")
     pairs = a.join(b, (F.col("a.collection_name") == F.col("b.collection_name"))
                    & (F.col("a.cell_key") == F.col("b.cell_key"))
                    & (F.col("a.point_id") < F.col("b.point_id")))
-    canonical = F.col("a.cell") == F.zip_with("a.home", "b.home", lambda x, y: F.least(x, y))
-    return (pairs.where(canonical)
+    lowest = F.concat_ws(",", F.zip_with("a.home", "b.home",
+                                          lambda x, y: F.least(x, y).cast("string")))
+    return (pairs.where(F.col("a.cell_key") == lowest)
             .select(F.col("a.point_id").alias("point_a"), F.col("b.point_id").alias("point_b"),
                     F.col("a.collection_name").alias("collection_name"),
                     F.col("a.document_id").alias("document_a"),
@@ -188,19 +235,12 @@ def approx_near_duplicate_pairs(page_vectors: DataFrame, specs: DataFrame,
     probability ~0.80 and is missed by all four with probability ~0.002.
     Every reported pair has its exact cosine at least the threshold.
     """
-    spark = page_vectors.sparkSession
-    planes = F.broadcast(directions(spark, _dims(specs), bands * band_bits, seed=SEED + 1,
-                                    unit=False))
-    pts = (unit_points(page_vectors, specs).join(planes, "vector_dimension")
-           .withColumn("bits", F.transform("dirs", lambda r: (tk.dot("unit", r) >= 0).cast("long")))
-           .drop("dirs"))
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda band: F.aggregate(F.slice("bits", band * band_bits + 1, band_bits), F.lit(0).cast("long"),
-                                 lambda acc, bit: acc * 2 + bit))
-    pts = pts.withColumn("keys", keys).drop("bits")
-    listed = pts.select("point_id", "collection_name", "vector", "keys",
-                        F.posexplode("keys").alias("band", "key"))
+    ship_library(page_vectors.sparkSession)
+    pts = unit_points(page_vectors, specs)
+    schema = pts.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    keyed = pts.mapInArrow(band_keys(bands, band_bits), f"{schema}, keys array<bigint>")
+    listed = keyed.select("point_id", "collection_name", "vector", "keys",
+                          F.posexplode("keys").alias("band", "key"))
     a, b = listed.alias("a"), listed.alias("b")
     pairs = a.join(b, (F.col("a.collection_name") == F.col("b.collection_name"))
                    & (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))

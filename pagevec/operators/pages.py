@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagevec.functions import files as fl
+from pagevec.functions.tokens import let
+from pagevec.session import ship_library
 from pagevec.operators.common import distinct_by_key
 from pagevec.operators.uploads import DISTINCT_UPLOADS_SQL, FILE_TYPE_SQL
 from pagevec.sources.tables import read_table
@@ -31,15 +33,6 @@ from pagevec.sources.tables import read_table
 PAGE_IMAGE_COLUMNS = ("upload_id", "page_number", "total_pages", "width", "height", "data")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Higher-order functions re-evaluate captured expressions for every
-    element; binding through a one-element array computes them once.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def raster_from_bytes(b: Column) -> Column:
     """A 1 × n RGB raster: each byte repeated in the three channels."""
     return F.unhex(F.regexp_replace(F.hex(b), "(..)", "$1$1$1"))
@@ -201,6 +194,7 @@ def encode_with_python(page_images: DataFrame, encoder_factory: Callable[[], obj
     a time; a factory that fails fails the job.
     """
     key = id(encoder_factory)
+    ship_library(page_images.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enc = _ENCODERS.get(key)
@@ -232,6 +226,8 @@ def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFram
     Files that fail to render are returned with ``page_number`` null and the
     error text in ``detail``.
     """
+    ship_library(uploads.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for uid, content in zip(pdf["upload_id"], pdf["content"]):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import bounded_broadcast, distinct_points, specs_side
 from pagevec.operators.vectors import document_vectors
-from pagevec.session import job_path
+from pagevec.session import job_path, ship_library
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
@@ -212,6 +212,7 @@ def maxsim_scores(pages: DataFrame, queries: DataFrame) -> DataFrame:
                            "query_tokens")
     if qrows.count() > QUERY_CHUNK:
         raise ValueError("query set too large for one MaxSim pass; split it by query_id")
+    ship_library(pages.sparkSession)
     shipped = pages.sparkSession.sparkContext.broadcast(_stack_queries(qrows.collect()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -364,13 +365,12 @@ def quantized_index(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
                     & (F.array_size("vector") == F.col("vector_dimension"))
                     & tk.all_finite_vector("vector") & F.exists("vector", lambda x: x != 0)))
     pts = distinct_points(valid.select("point_id", "collection_name", "vector", "payload"))
-    n = tk.norm("vector")
+    code = tk.let(tk.norm("vector"), lambda n: F.transform(
+        "vector", lambda x: F.round(x.cast("double") / n * 127).cast("tinyint")))
     return pts.select("point_id", "collection_name",
                       F.col("payload.document_id").alias("document_id"),
                       F.col("payload.file_type").alias("file_type"),
-                      F.array_size("vector").alias("vdim"),
-                      F.transform("vector", lambda x: F.round(x.cast("double") / n * 127)
-                                  .cast("tinyint")).alias("code"))
+                      F.array_size("vector").alias("vdim"), code.alias("code"))
 
 
 def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: DataFrame,
@@ -455,6 +455,7 @@ def similar_documents(page_vectors: DataFrame, specs: DataFrame, top: int = 5,
     docs = document_vectors(pv, specs).where(F.exists("vector", lambda x: x != 0))
     docs = docs.select("document_id", tk.unit("vector").alias("unit")).persist()
     n = docs.count()
+    ship_library(page_vectors.sparkSession)
     blocks = max(1, math.ceil(n / block_rows))
     keyed = docs.withColumn("block", F.pmod(F.xxhash64("document_id"), F.lit(blocks)).cast("int"))
     spread = (keyed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
+from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_by_key, distinct_points,
                                       latest_writes, specs_side, superseded_writes)
 from pagevec.session import job_path
@@ -64,7 +65,7 @@ WHERE tokens IS NOT NULL AND len(tokens) > 0 AND len(tokens[1]) > 0
 
 def page_stats(page_tokens: DataFrame) -> DataFrame:
     """min, max, mean and population std over all cells of each page."""
-    out = tk.cell_stats_columns(page_tokens.select("page_id", "tokens"), "tokens")
+    out = with_page_facts(page_tokens.select("page_id", "tokens"), "tokens")
     return out.select("page_id", "min", "max", "mean", "std")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.functions import files as fl
-from pagevec.functions import tokens as tk
+from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import bounded_broadcast, distinct_by_key
 from pagevec.operators.exports import write_manifests, write_matrices
 from pagevec.operators.pages import HashEncoder, TextRenderer, hash_tokens_sql
@@ -68,8 +68,7 @@ def export_pdf_embeddings(uploads: DataFrame, out_root: str, renderer=None, enco
              .withColumn("page_number", F.col("pos") + 1))
     encoded = encoder.encode_pages(pages, "b", "tokens").drop("b", "pos")
     stage = posixpath.join(out_root, "_pages")
-    store.write_once(tk.cell_stats_columns(
-        encoded.withColumn("rows", tk.token_count("tokens")), "tokens"), stage)
+    store.write_once(with_page_facts(encoded, "tokens", keep_tokens=True), stage)
     staged = spark.read.parquet(stage)
 
     store.write_once(write_matrices(staged, out_root, ("path",)),

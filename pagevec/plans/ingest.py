@@ -25,7 +25,8 @@ from pagevec.functions import files as fl
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import bounded_broadcast, distinct_by_key
-from pagevec.operators.pages import HashEncoder, TextDecoder, TextRenderer, hash_tokens_sql, let
+from pagevec.functions.tokens import let
+from pagevec.operators.pages import HashEncoder, TextDecoder, TextRenderer, hash_tokens_sql
 from pagevec.operators.uploads import (DEFAULT_RUN_ID, DISTINCT_UPLOADS_SQL, FILE_TYPE_SQL,
                                        GENERATED_DOCUMENT_ID_SQL, UTF8_TEXT_SQL, document_id_for)
 from pagevec.session import job_path

@@ -8,7 +8,10 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +78,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(posixpath.join(checkpoint_root(spark), "rdd"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Operators that run Python on executors (Arrow batches, grouped pandas)
+    call this first. The package is zipped once per application on the
+    driver and handed to ``SparkContext.addPyFile``, which copies it to
+    every executor, as ``--py-files`` would. Nothing is done when the
+    package is already installed as a wheel on the cluster and the session
+    says so (``spark.pagevec.installed=true``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("spark.pagevec.installed", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pagevec-lib-"), "pagevec.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
