@@ -65,14 +65,22 @@ FROM m JOIN p ON p.point_id = m.first_id"""
 def lowest_points(points: DataFrame, limit: int, after: str | None = None) -> DataFrame:
     """The ``limit`` lowest distinct point ids (binary text order) above ``after``.
 
-    ``dense_rank`` gives copies of a point the same rank, so the per-task
-    limit Spark inserts before the single-partition exchange keeps whole
-    ranks: each task sends at most ``limit`` distinct ids and their copies.
+    A distributed top-m (each task keeps its lowest m rows, one merge of at
+    most m per task) is taken with a margin for replayed copies; one small
+    aggregate checks that the m rows hold ``limit`` distinct ids or are all
+    there is, and m doubles otherwise. The result is exact, and no task ever
+    holds more than m rows of the collection.
     """
     if after is not None:
         points = points.where(F.col("point_id") > F.lit(after))
-    ranked = points.withColumn("__rank", F.dense_rank().over(Window.orderBy("point_id")))
-    return ranked.where(F.col("__rank") <= limit).drop("__rank").dropDuplicates(["point_id"])
+    m = limit + max(100, limit // 10)
+    while True:
+        top = points.orderBy("point_id").limit(m)
+        seen = top.agg(F.count("*").alias("rows"), F.count_distinct("point_id").alias("ids")).first()
+        if seen["ids"] >= limit or seen["rows"] < m:
+            break
+        m *= 2
+    return top.dropDuplicates(["point_id"]).orderBy("point_id").limit(limit)
 
 
 def scan_points(page_vectors: DataFrame, collection: str = MAIN_COLLECTION,

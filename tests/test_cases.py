@@ -211,3 +211,13 @@ def test_listing_reads_no_vectors_and_pooling_adds_no_shuffle(spark, sf001):
     pooled = vectors.mean_pool(read_table(spark, sf001, "page_tokens"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Exchange" not in pooled
+
+
+def test_lowest_points_sees_past_many_copies(spark):
+    rows = [("a", "pages-main", [1.0], ("d1", "f.pdf", 1, 1, "pdf", 1, 1))] * 300 + \
+           [("b", "pages-main", [1.0], ("d2", "f.pdf", 1, 1, "pdf", 1, 1)),
+            ("c", "pages-main", [1.0], ("d3", "f.pdf", 1, 1, "pdf", 1, 1))]
+    pts = spark.createDataFrame(rows, POINTS)
+    assert [r.point_id for r in catalog.scan_points(pts, limit=2).collect()] == ["a", "b"]
+    assert [r.document_id for r in catalog.list_documents_capped(pts, cap=2).orderBy("document_id")
+            .collect()] == ["d1", "d2"]
