@@ -348,21 +348,29 @@ SELECT *, CASE WHEN duration_seconds <> 0 THEN valid_pages / duration_seconds EN
 def page_stats_by_document(page_tokens: DataFrame) -> DataFrame:
     """Cell statistics over all valid pages of each document, all runs.
 
-    Cells are exploded and folded by Spark's partial aggregates, whose
-    merge of counts, means and squared deviations is numerically stable and
-    splits a hot document across every task that holds its pages.
+    Each page is reduced where it is read to its cell count, mean, spread
+    and extremes (Arrow batches, NumPy). Pages are then merged per document:
+    first counts, sums and extremes (partial aggregates, so a hot document
+    is combined in every task that holds its pages), then the squared
+    deviations around the document mean, ``sum(M2_i + n_i (mean_i - mean)^2)``,
+    which stays accurate when the mean is large next to the spread.
     """
-    pages = page_tokens.where(tk.is_valid_matrix("tokens")).select("document_id", "tokens")
-    per_page = pages.select("document_id",
-                            F.array_size(F.flatten("tokens")).alias("n"),
-                            F.explode(F.flatten("tokens")).alias("x"))
-    x = F.col("x").cast("double")
-    cells = (per_page.groupBy("document_id")
-             .agg(F.count("*").alias("cells"), F.min(x).alias("min"), F.max(x).alias("max"),
-                  F.avg(x).alias("mean"), F.stddev_pop(x).alias("std")))
-    counts = pages.groupBy("document_id").agg(F.count("*").alias("pages"))
-    return (cells.join(counts, "document_id")
-            .select("document_id", "pages", "cells", "min", "max", "mean", "std"))
+    pages = (with_page_facts(page_tokens.select("document_id", "tokens"), "tokens")
+             .where(F.col("valid"))
+             .select("document_id", (F.col("rows") * F.col("cols")).cast("long").alias("n"),
+                     "mean", "std", "min", "max"))
+    docs = (pages.groupBy("document_id")
+            .agg(F.count("*").alias("pages"), F.sum("n").alias("cells"),
+                 F.min("min").alias("min"), F.max("max").alias("max"),
+                 (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("doc_mean")))
+    spread = (pages.join(bounded_broadcast(docs.select("document_id", "doc_mean")), "document_id")
+              .groupBy("document_id")
+              .agg(F.sum(F.col("n") * F.col("std") * F.col("std")
+                         + F.col("n") * (F.col("mean") - F.col("doc_mean"))
+                         * (F.col("mean") - F.col("doc_mean"))).alias("m2")))
+    return (docs.join(spread, "document_id")
+            .select("document_id", "pages", "cells", "min", "max",
+                    F.col("doc_mean").alias("mean"), F.sqrt(F.col("m2") / F.col("cells")).alias("std")))
 
 
 PAGE_STATS_BY_DOCUMENT_SQL = f"""
