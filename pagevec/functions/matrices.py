@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pagevec.session import ship_library
 
 FACT_FIELDS = (("rows", pa.int32(), "int"), ("cols", pa.int32(), "int"),
+               ("rectangular", pa.bool_(), "boolean"), ("finite", pa.bool_(), "boolean"),
                ("valid", pa.bool_(), "boolean"), ("min", pa.float64(), "double"),
                ("max", pa.float64(), "double"), ("mean", pa.float64(), "double"),
                ("std", pa.float64(), "double"))
@@ -35,9 +36,11 @@ def _segment_reduce(op, x: np.ndarray, starts: np.ndarray, counts: np.ndarray) -
 
 
 def page_facts(tokens: pa.Array) -> dict[str, pa.Array]:
-    """rows, cols, valid, min, max, mean, std for a ``list<list<float>>`` array.
+    """rows, cols, rectangular, finite, valid, min, max, mean, std per matrix.
 
-    ``valid``: non-null, non-empty, rectangular, every cell finite. The
+    ``rectangular``: non-null with at least one row, every row as long as the
+    first. ``finite``: non-null with no NaN or infinite cell. ``valid``:
+    non-null, non-empty, rectangular, every cell finite. The
     statistics cover every cell (ragged rows included) and are null for a
     null or empty matrix or one with a non-finite cell (whose NaN and
     infinite intermediate values are expected and masked).
@@ -85,6 +88,8 @@ def _page_facts(tokens: pa.Array) -> dict[str, pa.Array]:
     return {
         "rows": col(rows_out, null, pa.int32()),
         "cols": col(cols_out, null | (rows == 0), pa.int32()),
+        "rectangular": pa.array(~null & (rows > 0) & rect, type=pa.bool_()),
+        "finite": pa.array(~null & ~nonfinite, type=pa.bool_()),
         "valid": pa.array(valid, type=pa.bool_()),
         "min": col(mn, ~has_stats, pa.float64()),
         "max": col(mx, ~has_stats, pa.float64()),

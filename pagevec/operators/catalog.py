@@ -171,7 +171,7 @@ def _page_facts(page_tokens: DataFrame) -> DataFrame:
     facts = with_page_facts(page_tokens.select(
         "page_id", "run_id", "document_id", "page_number", "filename", "total_pages",
         "file_type", "encoder_id", "tokens"), "tokens")
-    return facts.where(F.col("valid")).drop("valid")
+    return facts.where(F.col("valid")).drop("valid", "rectangular", "finite")
 
 
 def ingest_receipts(page_tokens: DataFrame) -> DataFrame:
@@ -312,10 +312,8 @@ def approx_token_quantiles(page_tokens: DataFrame, accuracy: int = 10_000) -> Da
 
 def run_summary(runs: DataFrame, page_tokens: DataFrame) -> DataFrame:
     """Per encode run: documents, pages, valid pages, tokens, duration, rate."""
-    valid = tk.is_valid_matrix("tokens")
-    per_run = (page_tokens
-               .select("run_id", "document_id", valid.alias("ok"),
-                       tk.token_count("tokens").alias("rows"))
+    per_run = (with_page_facts(page_tokens.select("run_id", "document_id", "tokens"), "tokens")
+               .select("run_id", "document_id", F.col("valid").alias("ok"), "rows")
                .groupBy("run_id")
                .agg(F.count_distinct("document_id").alias("documents"),
                     F.count("*").alias("pages"),
@@ -476,10 +474,10 @@ FROM s GROUP BY run_id, stem HAVING count(*) >= 2"""
 def restart_stopped_runs(page_tokens: DataFrame, runs: DataFrame) -> DataFrame:
     """Documents whose latest run did not store all their pages."""
     run_info = bounded_broadcast(runs.select("run_id", "started_at", "status"))
-    facts = (page_tokens
+    facts = (with_page_facts(page_tokens.select("document_id", "run_id", "page_number",
+                                                "total_pages", "tokens"), "tokens")
              .select("document_id", "run_id", "page_number", "total_pages",
-                     (tk.is_nonempty_matrix("tokens") & tk.is_rectangular("tokens")
-                      & tk.all_finite_matrix("tokens")).alias("ok"))
+                     F.col("valid").alias("ok"))
              .join(run_info, "run_id"))
     per_run = (facts.groupBy("document_id", "run_id", "started_at", "status")
                .agg(F.count_distinct(F.when(F.col("ok"), F.col("page_number"))).cast("int")

@@ -28,15 +28,16 @@ DEFAULT_REQUESTS = (("pages-main", 128, "COSINE"), ("pages-archive", 128, "COSIN
 MERGED_COLUMNS = ("point_id", "collection_name", "document_id", "page_number", "vector")
 
 
-def ensure_collection(spark: SparkSession, specs: DataFrame, requests, store_root: str | None = None
-                      ) -> DataFrame:
+def ensure_collection(spark: SparkSession, specs: DataFrame, requests, store_root: str | None = None,
+                      strict: bool = False) -> DataFrame:
     """Compare requested collections with the configured ones.
 
     Per request the action is 'exists' (same dimension and metric),
     'created' (no collection of that name), or 'mismatch' (the name exists
     with another dimension or metric). With a ``store_root``, an empty
     collection carrying its spec is written for each created one; existing
-    and mismatched collections are left untouched.
+    and mismatched collections are left untouched. With ``strict`` a
+    mismatch raises instead of being reported, as a service start-up would.
     """
     req = spark.createDataFrame(list(requests),
                                 "collection_name string, vector_dimension int, distance_metric string")
@@ -48,6 +49,10 @@ def ensure_collection(spark: SparkSession, specs: DataFrame, requests, store_roo
                    .when((F.col("have_dim") == F.col("vector_dimension"))
                          & (F.col("have_metric") == F.col("distance_metric")), "exists")
                    .otherwise("mismatch").alias("action")))
+    if strict:
+        bad = [r.collection_name for r in out.where(F.col("action") == "mismatch").collect()]
+        if bad:
+            raise ValueError(f"collections configured with another dimension or metric: {bad}")
     if store_root is not None:
         for row in out.where(F.col("action") == "created").collect():
             empty = store.with_spec(store.empty_points(spark), row.vector_dimension,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
-from pagevec.functions.matrices import with_page_facts
+from pagevec.functions.matrices import FACT_FIELDS, with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_by_key, distinct_points,
                                       latest_writes, specs_side, superseded_writes)
 from pagevec.session import job_path
@@ -227,13 +227,14 @@ def validate_page_tokens(page_tokens: DataFrame, dims: dict[str, int] | None = N
     Rules: null, empty, ragged, dimension, non_finite, and duplicate (another
     passing row of the same run, document and page has a higher page_id).
     """
+    facts = with_page_facts(page_tokens, "tokens", keep_tokens=True)
     t = F.col("tokens")
     reason = (F.when(t.isNull(), "null")
-              .when(~tk.is_nonempty_matrix(t), "empty")
-              .when(~tk.is_rectangular(t), "ragged")
-              .when(tk.row_length(t) != expected_dimension(F.col("encoder_id"), dims), "dimension")
-              .when(~tk.all_finite_matrix(t), "non_finite"))
-    marked = page_tokens.withColumn("reason", reason)
+              .when((F.col("rows") == 0) | (F.coalesce(F.col("cols"), F.lit(0)) == 0), "empty")
+              .when(~F.col("rectangular"), "ragged")
+              .when(F.col("cols") != expected_dimension(F.col("encoder_id"), dims), "dimension")
+              .when(~F.col("finite"), "non_finite"))
+    marked = facts.withColumn("reason", reason).drop(*[f for f, _, _ in FACT_FIELDS])
     passing = marked.where(F.col("reason").isNull())
     dup = superseded_writes(passing).withColumn("is_dup", F.lit(True))
     marked = (marked.join(bounded_broadcast(dup), "page_id", "left")
