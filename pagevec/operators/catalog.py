@@ -380,6 +380,28 @@ SELECT a.document_id, n.pages, cells, min, max, mean, std
 FROM a JOIN (SELECT document_id, count(*)::BIGINT AS pages FROM p GROUP BY 1) n USING (document_id)"""
 
 
+def encoder_daily_volume(page_tokens: DataFrame) -> DataFrame:
+    """Pages, valid pages and token rows per encoder and UTC day of writing.
+
+    A capacity view: how much each encoder produced per day, and how much of
+    it is usable. Matrices are reduced to shape and validity where read.
+    """
+    facts = with_page_facts(page_tokens.select("encoder_id", "written_at", "tokens"), "tokens")
+    return (facts.select("encoder_id", F.to_date("written_at").alias("day"), "valid", "rows")
+            .groupBy("encoder_id", "day")
+            .agg(F.count("*").alias("pages"),
+                 F.count(F.when(F.col("valid"), 1)).alias("valid_pages"),
+                 F.coalesce(F.sum(F.when(F.col("valid"), F.col("rows"))), F.lit(0))
+                 .cast("long").alias("tokens")))
+
+
+ENCODER_DAILY_VOLUME_SQL = f"""
+SELECT encoder_id, (written_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS pages,
+       count(*) FILTER (WHERE {VALID_MATRIX_SQL})::BIGINT AS valid_pages,
+       COALESCE(sum(len(tokens)) FILTER (WHERE {VALID_MATRIX_SQL}), 0)::BIGINT AS tokens
+FROM page_tokens GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- health
 def _distinct_main_points(page_vectors: DataFrame, collection: str) -> DataFrame:
     return (page_vectors
@@ -579,5 +601,9 @@ def stem_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stem_collisions(_t(spark, tables_dir, "page_tokens"))
 
 
+def encoder_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encoder_daily_volume(_t(spark, tables_dir, "page_tokens"))
+
+
 def restart_stopped_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restart_stopped_runs(_t(spark, tables_dir, "page_tokens"), _t(spark, tables_dir, "ingest_runs"))

@@ -151,6 +151,42 @@ SELECT query_id, rank::INT AS rank, point_id, document_id, page_number, score FR
   FROM ({SCORED_POINTS_SQL})) WHERE rank <= k"""
 
 
+def search_candidate_counts(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per search request: whether it can be answered and how many stored
+    points its collection, dimension and payload filters leave.
+
+    Explains empty or short result lists (an unknown collection, a filter
+    that matches nothing, a query of the wrong dimension) without ranking.
+    Candidates are distinct point ids, counted per request after a
+    partial aggregate; the request set is counted before it is broadcast.
+    """
+    queries = query_vectors(requests).persist()
+    scored = None
+    for chunk in _chunks(queries.drop("query_tokens", "qvec")):
+        cands = candidate_points(page_vectors).drop("vector")
+        part = (cands.join(chunk, (cands["collection_name"] == chunk["collection_name"])
+                           & (cands["vdim"] == chunk["qdim"]))
+                .where(_filters_pass(F.col("document_id"), F.col("file_type")))
+                .select("query_id", "point_id"))
+        scored = part if scored is None else scored.unionByName(part)
+    counts = scored.groupBy("query_id").agg(F.count_distinct("point_id").alias("candidates"))
+    valid = queries.select("query_id", F.lit(True).alias("answerable"))
+    return (requests.select("query_id", "collection_name")
+            .join(valid, "query_id", "left").join(counts, "query_id", "left")
+            .select("query_id", "collection_name",
+                    F.coalesce("answerable", F.lit(False)).alias("answerable"),
+                    F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates")))
+
+
+SEARCH_CANDIDATE_COUNTS_SQL = f"""
+WITH s AS ({SCORED_POINTS_SQL}),
+q AS (SELECT query_id FROM ({QUERY_VECTORS_SQL})
+      WHERE sqrt(list_sum(list_transform(qv, lambda x: x * x))) > 0)
+SELECT r.query_id, r.collection_name, r.query_id IN (SELECT query_id FROM q) AS answerable,
+       (SELECT count(DISTINCT point_id) FROM s WHERE s.query_id = r.query_id)::BIGINT AS candidates
+FROM search_requests r"""
+
+
 def search_documents(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
     """Top-k documents per query, scored by their best page's cosine.
 
@@ -496,6 +532,11 @@ def search_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                         read_table(spark, tables_dir, "search_requests"))
 
 
+def search_candidate_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_candidate_counts(read_table(spark, tables_dir, "page_vectors"),
+                                   read_table(spark, tables_dir, "search_requests"))
+
+
 def search_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_documents(read_table(spark, tables_dir, "page_vectors"),
                             read_table(spark, tables_dir, "search_requests"))

@@ -41,6 +41,8 @@ CASES = [
     ("duplicate_page_writes", C.duplicate_page_writes_job, C.DUPLICATE_PAGE_WRITES_SQL),
     ("stem_collisions", C.stem_collisions_job, C.STEM_COLLISIONS_SQL),
     ("restart_stopped_runs", C.restart_stopped_runs_job, C.RESTART_STOPPED_RUNS_SQL),
+    ("encoder_daily_volume", C.encoder_daily_volume_job, C.ENCODER_DAILY_VOLUME_SQL),
+    ("search_candidate_counts", S.search_candidate_counts_job, S.SEARCH_CANDIDATE_COUNTS_SQL),
     ("read_uploads", U.read_uploads_job, U.READ_UPLOADS_SQL),
     ("dedupe_uploads", U.dedupe_uploads_job, U.DEDUPE_UPLOADS_SQL),
     ("classify_files", U.classify_files_job, U.CLASSIFY_FILES_SQL),
