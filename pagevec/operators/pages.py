@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,6 +219,62 @@ def encode_with_python(page_images: DataFrame, encoder_factory: Callable[[], obj
             .mapInPandas(run, "upload_id long, page_number int, tokens array<array<float>>"))
 
 
+def byte_raster(page: bytes) -> np.ndarray:
+    """The stand-in page image: a 1 × n RGB raster of the page's bytes."""
+    return _raster(page)
+
+
+class PythonPageEncoder:
+    """Give a Python encoder the ``encode_pages`` face used by the ingest plan.
+
+    ``encoder_factory()`` builds the encoder once per Python worker; its
+    ``encode(images)`` maps RGB arrays to float32 T × D matrices. Page
+    payloads become images through ``to_image`` (by default the stand-in
+    1 × n raster). Pages go through in Arrow batches of ``batch_size``;
+    every other column passes through untouched. ``counter``, a Spark
+    accumulator, if given, counts encoded pages.
+    """
+
+    def __init__(self, encoder_factory: Callable[[], object], batch_size: int = 8,
+                 to_image: Callable[[bytes], np.ndarray] = byte_raster, counter=None):
+        self.encoder_factory = encoder_factory
+        self.batch_size = batch_size
+        self.to_image = to_image
+        self.counter = counter
+
+    def encode_pages(self, df: DataFrame, page_col: str, out_col: str) -> DataFrame:
+        ship_library(df.sparkSession)
+        factory, size, to_image, counter = (self.encoder_factory, self.batch_size,
+                                            self.to_image, self.counter)
+        key = id(factory)
+        names = df.columns
+        out_type = pa.list_(pa.list_(pa.float32()))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            enc = _ENCODERS.get(key)
+            if enc is None:
+                enc = _ENCODERS[key] = factory()
+            for batch in batches:
+                pages = batch.column(page_col).to_pylist()
+                tokens: list = [None] * len(pages)
+                todo = [i for i, p in enumerate(pages) if p is not None]
+                for start in range(0, len(todo), size):
+                    chunk = todo[start:start + size]
+                    mats = enc.encode([to_image(pages[i]) for i in chunk])
+                    for i, m in zip(chunk, mats):
+                        tokens[i] = np.asarray(m, dtype=np.float32).tolist()
+                if counter is not None:
+                    counter.add(len(todo))
+                cols = [batch.column(n) for n in names if n != out_col]
+                yield pa.RecordBatch.from_arrays(
+                    cols + [pa.array(tokens, type=out_type)],
+                    names=[n for n in names if n != out_col] + [out_col])
+
+        fields = [f for f in df.schema.fields if f.name != out_col]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        return df.mapInArrow(run, f"{ddl}, `{out_col}` array<array<float>>")
+
+
 def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFrame:
     """Render PDF uploads with a Python renderer on the executors.
 
@@ -254,7 +311,7 @@ def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFram
             .mapInPandas(run, schema))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB: the stand-in renderer's pages of each decodable PDF upload.
 TEXT_PAGES_SQL = f"""
     SELECT upload_id, txt, ceil(length(txt) / 2000)::INT AS total_pages,

@@ -14,12 +14,12 @@ from pagevec.functions import ids
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import FACT_FIELDS, with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_by_key, distinct_points,
-                                      latest_writes, specs_side, superseded_writes)
+                                      specs_side, superseded_writes)
 from pagevec.session import job_path
-from pagevec.sources.tables import flat_points, read_table
+from pagevec.sources.tables import read_table
 
 # ---------------------------------------------------------------- SQL pieces
-# DuckDB fragments shared by the reference SQL below.
+# DuckDB fragments shared by the SQL below.
 VALID_MATRIX_SQL = (
     "(tokens IS NOT NULL AND len(tokens) > 0 AND len(tokens[1]) > 0"
     " AND len(list_filter(tokens, lambda r: len(r) <> len(tokens[1]))) = 0"
@@ -450,4 +450,4 @@ def document_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = ["token_shape", "mean_pool", "page_stats", "preview_embeddings", "build_points",
            "as_stored_points", "check_dimension", "validate_points", "validate_page_tokens",
            "valid_points", "normalize_vectors", "vector_norm_summary", "collection_centroid",
-           "document_vectors", "latest_writes", "flat_points"]
+           "document_vectors"]

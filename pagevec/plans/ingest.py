@@ -191,7 +191,7 @@ def read_outcomes(spark: SparkSession, store_root: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).drop("batch")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB: the outcome of every upload under the text stand-ins (128 cells).
 INGEST_UPLOADS_SQL = f"""
 WITH u AS (SELECT *, {FILE_TYPE_SQL} AS file_type, {UTF8_TEXT_SQL} AS txt FROM ({DISTINCT_UPLOADS_SQL})),

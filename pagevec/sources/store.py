@@ -6,8 +6,9 @@ A collection is a folder. Every write goes to its own batch folder,
 stream batch adds nothing. Readers take the union of committed batches.
 
 A deletion writes a small tombstone batch instead of rewriting the points;
-``current_points`` applies the tombstones with an anti-join, and
-``compact`` writes a clean version when the tombstones have grown.
+readers apply the tombstones with an anti-join
+(``pagevec.streaming.deletes.current_version``), and a compacted version
+is written when the tombstones have grown.
 """
 
 from __future__ import annotations
@@ -92,14 +93,6 @@ def add_tombstones(requests: DataFrame, collection_path: str, batch_id: str) ->
     return write_once(rows, batch_path(tombstone_path(collection_path), batch_id))
 
 
-def current_points(spark: SparkSession, collection_path: str) -> DataFrame:
-    """Stored points minus every document named by a tombstone."""
-    from pagevec.operators.collection import delete_documents
-    points = read_points(spark, collection_path)
-    stones = read_batches(spark, tombstone_path(collection_path), TOMBSTONE_SCHEMA)
-    return delete_documents(points, stones)
-
-
 def write_version(points: DataFrame, path: str) -> DataFrame:
     """Write a full collection version once and return it read back."""
     write_once(points, path)
@@ -114,5 +107,5 @@ def collection_url(root: str, name: str) -> str:
     return posixpath.join(root, name)
 
 
-__all__ = ["append_batch", "read_points", "current_points", "add_tombstones", "write_once",
+__all__ = ["append_batch", "read_points", "add_tombstones", "write_once",
            "write_version", "with_spec", "is_committed", "path_exists", "empty_points"]

@@ -221,3 +221,18 @@ def test_lowest_points_sees_past_many_copies(spark):
     assert [r.point_id for r in catalog.scan_points(pts, limit=2).collect()] == ["a", "b"]
     assert [r.document_id for r in catalog.list_documents_capped(pts, cap=2).orderBy("document_id")
             .collect()] == ["d1", "d2"]
+
+
+def test_python_encoder_ingest_matches_and_encodes_each_page_once(spark, scratch):
+    from pagevec.operators.pages import PythonPageEncoder
+    up, specs = _uploads(spark), _specs(spark)
+    counter = spark.sparkContext.accumulator(0)
+    enc = PythonPageEncoder(lambda: HashEncoder(dim=16), batch_size=2, counter=counter)
+    py = ingest.ingest(up, specs, os.path.join(scratch, "py"), "run-p", encoder=enc)
+    jvm = ingest.ingest(up, specs, os.path.join(scratch, "jvm"), "run-p")
+    assert sorted(map(tuple, py.collect())) == sorted(map(tuple, jvm.collect()))
+    py_points = store.read_points(spark, store.collection_url(os.path.join(scratch, "py"), "pages-main"))
+    jvm_points = store.read_points(spark, store.collection_url(os.path.join(scratch, "jvm"), "pages-main"))
+    assert sorted(map(tuple, py_points.select("point_id", "vector").collect())) == \
+        sorted(map(tuple, jvm_points.select("point_id", "vector").collect()))
+    assert counter.value == py_points.count()

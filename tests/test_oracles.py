@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its DuckDB SQL over the same tables."""
 
 import pytest
 
@@ -78,7 +78,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_duckdb_sql(spark, scale, name, job, sql):
     path = tables_dir(scale)
     df = job(spark, path)
     assert_same(df, duck_connection(path), sql)
