@@ -28,12 +28,24 @@ FILE_TYPE_SQL = """CASE WHEN lower(filename) LIKE '%.pdf' THEN 'pdf'
 DISTINCT_UPLOADS_SQL = "SELECT DISTINCT ON (upload_id) * FROM uploads"
 
 
-def read_uploads(uploads: DataFrame) -> DataFrame:
-    """Uploads in the working form, one row per upload id, nothing filtered.
-
-    Redelivered copies collapse; only the copies move through a shuffle.
+def read_uploads(uploads: DataFrame, filename: str = "filename", content: str = "content",
+                 document_id: str | None = "document_id", path: str | None = "path",
+                 upload_id: str | None = "upload_id") -> DataFrame:
+    """Any table with a name and a bytes column, in the uploads form.
+
+    One row per upload id, nothing filtered. Column names are mapped from
+    the arguments; a missing document id column means "assign one", a
+    missing path is the file name, and a missing upload id is a digest of
+    path and bytes. Redelivered copies collapse; only the copies move
+    through a shuffle.
     """
-    u = uploads.select("upload_id", "filename", "path", "document_id", "content")
+    u = uploads.select(
+        (F.col(upload_id) if upload_id else
+         F.xxhash64(F.col(path) if path else F.col(filename), F.col(content))).alias("upload_id"),
+        F.col(filename).alias("filename"),
+        (F.col(path) if path else F.col(filename)).alias("path"),
+        (F.col(document_id) if document_id else F.lit(None)).cast("string").alias("document_id"),
+        F.col(content).cast("binary").alias("content"))
     return (distinct_by_key(u, "upload_id")
             .withColumn("length", F.octet_length("content").cast("long")))
 

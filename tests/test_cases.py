@@ -236,3 +236,11 @@ def test_python_encoder_ingest_matches_and_encodes_each_page_once(spark, scratch
     assert sorted(map(tuple, py_points.select("point_id", "vector").collect())) == \
         sorted(map(tuple, jvm_points.select("point_id", "vector").collect()))
     assert counter.value == py_points.count()
+
+
+def test_read_uploads_from_any_named_bytes(spark):
+    df = spark.createDataFrame([("x.pdf", b"abc"), ("x.pdf", b"abc"), ("y.png", b"")],
+                               "name string, bytes binary")
+    out = uploads.read_uploads(df, filename="name", content="bytes", document_id=None, path=None,
+                               upload_id=None).collect()
+    assert sorted((r.filename, r.length, r.document_id) for r in out) == [("x.pdf", 3, None), ("y.png", 0, None)]
