@@ -1,18 +1,9 @@
-import os
-import posixpath
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.01") -> str:
-    return posixpath.join(data_root(), scale)
+from oracle import tables_dir
 
 
 @pytest.fixture(scope="session")

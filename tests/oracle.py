@@ -11,6 +11,15 @@ from collections import Counter
 import duckdb
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(data_root(), scale)
+
+
 def duck_connection(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

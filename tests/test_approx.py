@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from oracle import tables_dir
 from pagevec.functions import tokens as tk
 from pagevec.operators import catalog, search
 from pagevec.sources.tables import read_table

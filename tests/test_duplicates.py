@@ -4,8 +4,7 @@ import math
 
 import pytest
 
-from conftest import tables_dir
-from oracle import assert_same, duck_connection
+from oracle import assert_same, duck_connection, tables_dir
 from pagevec.operators import duplicates as D
 from pagevec.sources.tables import PAYLOAD_TYPE, read_table
 

@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import tables_dir
-from oracle import assert_same, duck_connection
+from oracle import assert_same, duck_connection, tables_dir
 from pagevec.operators import catalog as C
 from pagevec.operators import collection as K
 from pagevec.operators import duplicates as D

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import tables_dir
+from oracle import tables_dir
 from pagevec.functions.matrices import page_facts
 from pagevec.operators import catalog, collection, vectors
 from pagevec.sources.tables import read_table
