@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import (bounded_broadcast, distinct_by_key, latest_writes)
-from pagevec.operators.vectors import COLUMN_MEAN_SQL, VALID_MATRIX_SQL
+from pagevec.operators.vectors import COLUMN_MEAN_SQL
 from pagevec.session import job_path
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
@@ -216,4 +216,4 @@ SELECT r.collection_name, r.vector_dimension, r.distance_metric,
 FROM req r LEFT JOIN collection_specs s USING (collection_name)"""
 
 __all__ = ["ensure_collection", "delete_documents", "compact", "upsert_points", "replace_documents",
-           "incoming_points", "VALID_MATRIX_SQL"]
+           "incoming_points"]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import FACT_FIELDS, with_page_facts
-from pagevec.operators.common import (bounded_broadcast, distinct_by_key, distinct_points,
-                                      specs_side, superseded_writes)
+from pagevec.operators.common import (bounded_broadcast, distinct_points, specs_side,
+                                      superseded_writes)
 from pagevec.session import job_path
 from pagevec.sources.tables import read_table
 
@@ -155,7 +155,7 @@ def check_dimension(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
                        .alias("reason"))
                .withColumn("ok", F.col("reason").isNull()))
     # Each row is reduced to a few scalars before copies are dropped.
-    return (distinct_by_key(checked, "point_id")
+    return (checked.dropDuplicates(["point_id"])
             .select("point_id", "collection_name", "length", "ok", "reason"))
 
 
@@ -190,7 +190,7 @@ def validate_points(page_vectors: DataFrame) -> DataFrame:
                F.lit("zero_vector"))))
     checked = (page_vectors.select("point_id", "collection_name", reasons.alias("reasons"))
                .where(F.array_size("reasons") > 0))
-    return distinct_by_key(checked, "point_id")
+    return checked.dropDuplicates(["point_id"])
 
 
 VALIDATE_POINTS_SQL = """
@@ -301,7 +301,7 @@ def vector_norm_summary(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
     """Per collection: valid points, zero vectors, and the spread of norms."""
     norms = (valid_points(page_vectors, specs)
              .select("point_id", "collection_name", tk.norm("vector").alias("norm")))
-    return (distinct_by_key(norms, "point_id")
+    return (norms.dropDuplicates(["point_id"])
             .groupBy("collection_name")
             .agg(F.count("*").alias("points"),
                  F.count(F.when(F.col("norm") == 0, 1)).alias("zero_vectors"),
