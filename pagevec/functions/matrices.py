@@ -98,6 +98,39 @@ def _page_facts(tokens: pa.Array) -> dict[str, pa.Array]:
     }
 
 
+def matrices_from_arrow(tokens: pa.Array) -> list[np.ndarray | None]:
+    """One float32 matrix per row of a ``list<list<float>>`` array.
+
+    Rectangular rows become (T, D) views over the Arrow buffer without a
+    copy through Python lists; ragged rows become lists of row arrays; a null
+    matrix is None.
+    """
+    if isinstance(tokens, pa.ChunkedArray):
+        tokens = tokens.combine_chunks()
+    null = ~np.asarray(tokens.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    outer = tokens.offsets.to_numpy()
+    outer = outer - outer[0]
+    inner = tokens.flatten()
+    inner_off = inner.offsets.to_numpy()
+    inner_off = inner_off - inner_off[0]
+    values = inner.flatten().to_numpy(zero_copy_only=False)
+    out: list[np.ndarray | None] = []
+    for i in range(len(tokens)):
+        if null[i]:
+            out.append(None)
+            continue
+        r0, r1 = outer[i], outer[i + 1]
+        starts, ends = inner_off[r0:r1], inner_off[r0 + 1:r1 + 1]
+        lengths = ends - starts
+        if len(lengths) and (lengths == lengths[0]).all():
+            out.append(values[starts[0]:ends[-1]].reshape(len(lengths), lengths[0]))
+        elif len(lengths) == 0:
+            out.append(np.zeros((0, 0), dtype=values.dtype))
+        else:
+            out.append([values[a:b] for a, b in zip(starts, ends)])
+    return out
+
+
 def with_page_facts(df: DataFrame, tokens: str = "tokens", keep_tokens: bool = False) -> DataFrame:
     """``df`` with rows, cols, valid, min, max, mean and std of each matrix."""
     ship_library(df.sparkSession)

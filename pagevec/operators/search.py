@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
+from pagevec.functions.matrices import matrices_from_arrow
 from pagevec.operators.common import bounded_broadcast, distinct_points, specs_side
 from pagevec.operators.vectors import document_vectors
 from pagevec.session import job_path, ship_library
@@ -254,9 +255,9 @@ def maxsim_scores(pages: DataFrame, queries: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_dim = shipped.value
         for batch in batches:
-            cols = batch.to_pydict()
+            cols = batch.drop_columns(["tokens"]).to_pydict()
             out = {name: [] for name in _MAXSIM_SCHEMA.names}
-            for i, m in enumerate(cols["tokens"]):
+            for i, m in enumerate(matrices_from_arrow(batch.column("tokens"))):
                 page = np.asarray(m, dtype=np.float64)
                 g = by_dim.get(page.shape[1])
                 if g is None:
