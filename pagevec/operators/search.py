@@ -242,13 +242,24 @@ def maxsim_scores(pages: DataFrame, queries: DataFrame) -> DataFrame:
 
     Pages stream through Arrow batches. For each page, one matrix product
     with the stacked rows of all queries of its dimension gives every token
-    pair's dot product; row maxima are summed per query in double. The
-    query set is counted before it is broadcast to the executors.
+    pair's dot product; row maxima are summed per query in double. Queries
+    are shipped to the executors as a broadcast variable, at most
+    ``QUERY_CHUNK`` of them per pass; a larger set is scored chunk by chunk.
     """
     qrows = queries.select("query_id", "k", "filter_document_id", "filter_file_type",
                            "query_tokens")
-    if qrows.count() > QUERY_CHUNK:
-        raise ValueError("query set too large for one MaxSim pass; split it by query_id")
+    n = qrows.count()
+    parts = max(1, math.ceil(n / QUERY_CHUNK))
+    out = None
+    for i in range(parts):
+        chunk = qrows if parts == 1 else qrows.where(
+            F.pmod(F.hash("query_id"), F.lit(parts)) == i)
+        scored = _maxsim_pass(pages, chunk)
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def _maxsim_pass(pages: DataFrame, qrows: DataFrame) -> DataFrame:
     ship_library(pages.sparkSession)
     shipped = pages.sparkSession.sparkContext.broadcast(_stack_queries(qrows.collect()))
 
