@@ -22,6 +22,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     small = small.persist()
     if small.count() <= max_rows:
         return F.broadcast(small)
+    small.unpersist()
     return small
 
 

@@ -61,12 +61,17 @@ def collection_dimension(specs: DataFrame, collection: str) -> int:
 
 def page_rows(uploads: DataFrame, run_id: str, dimension: int,
               renderer=None, decoder=None, encoder=None,
-              accept: tuple[str, ...] | None = None) -> DataFrame:
+              accept: tuple[str, ...] | None = None,
+              spread_pages: int | None = None) -> DataFrame:
     """One row per encoded page, plus one row per upload that has no pages.
 
     ``accept`` limits the file types in scope ('pdf', 'image'); out-of-scope
     uploads give no rows. With ``accept=None`` every upload gets an outcome,
-    unsupported ones with status 400.
+    unsupported ones with status 400. Pages are encoded in the task that
+    read their file; ``spread_pages=n`` instead hashes page payloads by
+    (upload, page) into n partitions first, so a very long PDF or an input
+    stored as few large row groups does not leave one task with the
+    encoder work (at the price of shuffling page payloads).
     """
     renderer = renderer or TextRenderer()
     decoder = decoder or TextDecoder()
@@ -83,6 +88,8 @@ def page_rows(uploads: DataFrame, run_id: str, dimension: int,
     exploded = docs.select("upload_id", "filename", "file_type", "document_id",
                            F.array_size("pages").alias("total_pages"),
                            F.posexplode_outer("pages").alias("pos", "page_bytes"))
+    if spread_pages:
+        exploded = exploded.repartition(spread_pages, "upload_id", "pos")
     encoded = encoder.encode_pages(exploded, "page_bytes", "tokens")
     pooled = encoded.select(
         "upload_id", "filename", "file_type", "document_id", "total_pages",
@@ -152,7 +159,8 @@ def stored_points(points: DataFrame, collection: str) -> DataFrame:
 
 def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
            collection: str = MAIN_COLLECTION, renderer=None, decoder=None, encoder=None,
-           accept: tuple[str, ...] | None = None, batch_id: str | None = None) -> DataFrame:
+           accept: tuple[str, ...] | None = None, batch_id: str | None = None,
+           spread_pages: int | None = None) -> DataFrame:
     """Ingest uploads into ``collection`` under ``store_root``; return outcomes.
 
     ``run_id`` seeds the generated ids; ``batch_id`` (default: the run id)
@@ -165,8 +173,8 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
     dimension = collection_dimension(specs, collection)
     batch = batch_id or run_id
     stage_dir = store.batch_path(posixpath.join(store_root, "_stage"), batch)
-    store.write_once(page_rows(uploads, run_id, dimension, renderer, decoder, encoder, accept),
-                     stage_dir)
+    store.write_once(page_rows(uploads, run_id, dimension, renderer, decoder, encoder, accept,
+                               spread_pages), stage_dir)
     staged = spark.read.parquet(stage_dir)
     points, outcomes = outcomes_from_pages(staged)
     outcome_dir = store.batch_path(posixpath.join(store_root, "_outcomes"), batch)

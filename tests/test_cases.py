@@ -244,3 +244,10 @@ def test_read_uploads_from_any_named_bytes(spark):
     out = uploads.read_uploads(df, filename="name", content="bytes", document_id=None, path=None,
                                upload_id=None).collect()
     assert sorted((r.filename, r.length, r.document_id) for r in out) == [("x.pdf", 3, None), ("y.png", 0, None)]
+
+
+def test_spreading_pages_changes_nothing_but_placement(spark, scratch):
+    up, specs = _uploads(spark), _specs(spark)
+    a = ingest.ingest(up, specs, os.path.join(scratch, "a"), "run-s")
+    b = ingest.ingest(up, specs, os.path.join(scratch, "b"), "run-s", spread_pages=5)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
