@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
-from pagevec.functions.matrices import FACT_FIELDS, with_page_facts
+from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_points, specs_side,
                                       superseded_writes)
 from pagevec.session import job_path
@@ -226,23 +226,26 @@ def validate_page_tokens(page_tokens: DataFrame, dims: dict[str, int] | None = N
 
     Rules: null, empty, ragged, dimension, non_finite, and duplicate (another
     passing row of the same run, document and page has a higher page_id).
+    Matrices go one way through the Arrow pass that measures them; the
+    quarantine is built from those narrow facts, and the clean table is the
+    original rows minus quarantined ids, so no matrix is shuffled.
     """
-    facts = with_page_facts(page_tokens, "tokens", keep_tokens=True)
-    t = F.col("tokens")
-    reason = (F.when(t.isNull(), "null")
+    keys = ["page_id", "run_id", "document_id", "page_number", "encoder_id"]
+    facts = with_page_facts(page_tokens.select(*keys, "tokens",
+                                               F.col("tokens").isNull().alias("is_null")), "tokens")
+    reason = (F.when(F.col("is_null"), "null")
               .when((F.col("rows") == 0) | (F.coalesce(F.col("cols"), F.lit(0)) == 0), "empty")
               .when(~F.col("rectangular"), "ragged")
               .when(F.col("cols") != expected_dimension(F.col("encoder_id"), dims), "dimension")
               .when(~F.col("finite"), "non_finite"))
-    marked = facts.withColumn("reason", reason).drop(*[f for f, _, _ in FACT_FIELDS])
+    marked = facts.select(*keys, reason.alias("reason")).persist()
     passing = marked.where(F.col("reason").isNull())
     dup = superseded_writes(passing).withColumn("is_dup", F.lit(True))
-    marked = (marked.join(bounded_broadcast(dup), "page_id", "left")
-              .withColumn("reason", F.coalesce("reason", F.when(F.col("is_dup"), "duplicate")))
-              .drop("is_dup"))
-    clean = marked.where(F.col("reason").isNull()).drop("reason")
-    quarantine = (marked.where(F.col("reason").isNotNull())
+    quarantine = (marked.join(bounded_broadcast(dup), "page_id", "left")
+                  .withColumn("reason", F.coalesce("reason", F.when(F.col("is_dup"), "duplicate")))
+                  .where(F.col("reason").isNotNull())
                   .select("page_id", "run_id", "document_id", "page_number", "reason"))
+    clean = page_tokens.join(bounded_broadcast(quarantine.select("page_id")), "page_id", "left_anti")
     return clean, quarantine
 
 

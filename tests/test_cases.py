@@ -251,3 +251,14 @@ def test_spreading_pages_changes_nothing_but_placement(spark, scratch):
     a = ingest.ingest(up, specs, os.path.join(scratch, "a"), "run-s")
     b = ingest.ingest(up, specs, os.path.join(scratch, "b"), "run-s", spread_pages=5)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_clean_and_quarantine_split_every_page_once(spark, sf001):
+    from pagevec.sources.tables import read_table
+    pages = read_table(spark, sf001, "page_tokens")
+    clean, quarantine = vectors.validate_page_tokens(pages)
+    c = {r.page_id for r in clean.select("page_id").collect()}
+    q = {r.page_id for r in quarantine.select("page_id").collect()}
+    assert not (c & q) and c | q == {r.page_id for r in pages.select("page_id").collect()}
+    assert {r.reason for r in quarantine.collect()} <= {
+        "null", "empty", "ragged", "dimension", "non_finite", "duplicate"}
