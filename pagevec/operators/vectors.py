@@ -16,6 +16,7 @@ from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_points, specs_side,
                                       superseded_writes)
 from pagevec.session import job_path
+from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
 # ---------------------------------------------------------------- SQL pieces
@@ -405,10 +406,9 @@ def check_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = check_dimension(read_table(spark, tables_dir, "page_vectors"),
                              read_table(spark, tables_dir, "collection_specs"))
     path = job_path(spark, "check_dimension", tables_dir)
-    result.write.mode("ignore").parquet(path)
+    store.write_once(result, path)
     written = spark.read.parquet(path)
-    rejects = job_path(spark, "check_dimension_rejects", tables_dir)
-    written.where(~F.col("ok")).write.mode("ignore").parquet(rejects)
+    store.write_once(written.where(~F.col("ok")), job_path(spark, "check_dimension_rejects", tables_dir))
     return written
 
 
@@ -416,7 +416,7 @@ def validate_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit points; failing points are written to a quarantine table."""
     result = validate_points(read_table(spark, tables_dir, "page_vectors"))
     path = job_path(spark, "validate_points_quarantine", tables_dir)
-    result.write.mode("ignore").parquet(path)
+    store.write_once(result, path)
     return spark.read.parquet(path)
 
 
@@ -425,8 +425,8 @@ def validate_page_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean, quarantine = validate_page_tokens(read_table(spark, tables_dir, "page_tokens"))
     qpath = job_path(spark, "validate_page_tokens_quarantine", tables_dir)
     cpath = job_path(spark, "validate_page_tokens_clean", tables_dir)
-    quarantine.write.mode("ignore").parquet(qpath)
-    clean.write.mode("ignore").parquet(cpath)
+    store.write_once(quarantine, qpath)
+    store.write_once(clean, cpath)
     return spark.read.parquet(qpath)
 
 
