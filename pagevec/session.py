@@ -8,9 +8,9 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import posixpath
-import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -87,26 +87,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def _package_archive() -> bytes:
+    """This package's source files as a zip archive, built in memory."""
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    return buf.getvalue()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
     Operators that run Python on executors (Arrow batches, grouped pandas)
-    call this first. The package is zipped once per application on the
-    driver and handed to ``SparkContext.addPyFile``, which copies it to
-    every executor, as ``--py-files`` would. Nothing is done when the
-    package is already installed as a wheel on the cluster and the session
-    says so (``spark.pagevec.installed=true``).
+    call this first. The package is zipped in memory, written once per
+    application into the shared folder named by ``spark.checkpoint.dir``
+    and handed to ``SparkContext.addPyFile``, which fetches it on every
+    executor, as ``--py-files`` would. Nothing is done when the package is
+    installed on every node and the session says so
+    (``spark.pagevec.installed=true``).
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED or spark.conf.get("spark.pagevec.installed", "false") == "true":
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="pagevec-lib-"), "pagevec.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    data = _package_archive()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = work_path(spark, "_lib", digest, "pagevec.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
