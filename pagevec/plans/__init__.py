@@ -1,0 +1 @@
+"""End-to-end jobs composed from the operators: ingest and batch export."""

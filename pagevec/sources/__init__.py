@@ -1,0 +1 @@
+"""Where rows come from and go to: stored tables, files on disk, collection folders."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingest, deletions, upload volume, search."""
