@@ -262,3 +262,26 @@ def test_clean_and_quarantine_split_every_page_once(spark, sf001):
     assert not (c & q) and c | q == {r.page_id for r in pages.select("page_id").collect()}
     assert {r.reason for r in quarantine.collect()} <= {
         "null", "empty", "ragged", "dimension", "non_finite", "duplicate"}
+
+
+def test_lifecycle_ingest_list_stats_delete(spark, scratch):
+    from pagevec.streaming.deletes import current_version
+    up, specs = _uploads(spark), _specs(spark)
+    ingest.ingest(up, specs, scratch, "life")
+    coll = store.collection_url(scratch, "pages-main")
+    points = store.read_points(spark, coll)
+    docs = {r.document_id: r.total_pages for r in catalog.list_documents(points).collect()}
+    assert len(docs) == 2 and docs["doc-a"] == 3
+    assert catalog.collection_stats(points, specs).first().total_vectors == 4
+    reqs = "collection_name string, document_id string, request_id long"
+    store.add_tombstones(spark.createDataFrame([("pages-main", "unknown", 1)], reqs), coll, "t1")
+    assert current_version(points, coll).count() == 4
+    store.add_tombstones(spark.createDataFrame([("pages-main", "doc-a", 2)], reqs), coll, "t2")
+    left = current_version(points, coll)
+    assert {r.document_id for r in catalog.list_documents(left).collect()} == set(docs) - {"doc-a"}
+    last = [d for d in docs if d != "doc-a"][0]
+    store.add_tombstones(spark.createDataFrame([("pages-main", last, 3)], reqs), coll, "t3")
+    empty = current_version(points, coll)
+    assert catalog.list_documents(empty).count() == 0
+    stats = catalog.collection_stats(empty, specs).first()
+    assert (stats.total_vectors, stats.vector_dimension, stats.distance_metric) == (0, 16, "COSINE")
