@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
+from pagevec.session import work_path
 
 # Largest number of rows a join side may have to be broadcast. Sides are
 # counted before the join; a larger side takes the shuffle join instead.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder
+    and return it read back.
+
+    Used for intermediate results that are read more than once. Unlike an
+    in-memory cache, the written copy survives the loss of an executor, is
+    never matched to an older result over the same input folder, and holds
+    no executor memory after use.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "_intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast-hint ``small`` only when a count proves it fits.
 
-    The side is persisted and counted, so the join reuses what the count
-    computed. When it is larger than ``max_rows`` it is returned unhinted and
-    Spark shuffles both sides, with adaptive skew-join splitting on.
+    The side is materialized once and counted from the written copy, so the
+    join reads what the count saw. When it is larger than ``max_rows`` it is
+    returned unhinted and Spark shuffles both sides, with adaptive skew-join
+    splitting on.
     """
-    small = small.persist()
+    small = materialize(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
-    small.unpersist()
     return small
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import matrices_from_arrow
-from pagevec.operators.common import bounded_broadcast, distinct_points, specs_side
+from pagevec.operators.common import bounded_broadcast, distinct_points, materialize, specs_side
 from pagevec.operators.vectors import document_vectors
 from pagevec.session import job_path, ship_library
 from pagevec.sources import store
@@ -114,7 +114,7 @@ def search_pages(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
 
     Ties break on the lower point id; ranks count from 1.
     """
-    queries = query_vectors(requests).persist()
+    queries = query_vectors(requests)
     scored = score_points(page_vectors, queries)
     best = top_k(scored, [F.col("score").desc(), F.col("point_id")], _max_k(queries), "point_id")
     return best.select("query_id", F.col("rank").cast("int"), "point_id", "document_id",
@@ -161,7 +161,7 @@ def search_candidate_counts(page_vectors: DataFrame, requests: DataFrame) -> Dat
     Candidates are distinct point ids, counted per request after a
     partial aggregate; the request set is counted before it is broadcast.
     """
-    queries = query_vectors(requests).persist()
+    queries = query_vectors(requests)
     scored = None
     for chunk in _chunks(queries.drop("query_tokens", "qvec")):
         cands = candidate_points(page_vectors).drop("vector")
@@ -194,7 +194,7 @@ def search_documents(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
     Each (query, document) keeps its best page with a partial aggregate
     before the shuffle; a document with many pages is reduced in place.
     """
-    queries = query_vectors(requests).persist()
+    queries = query_vectors(requests)
     scored = score_points(page_vectors, queries).where(F.col("document_id").isNotNull())
     best = (scored.groupBy("query_id", "k", "document_id")
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("point_id"))).alias("b"))
@@ -301,7 +301,7 @@ _MAXSIM_SCHEMA = pa.schema([("query_id", pa.int64()), ("k", pa.int32()), ("page_
 
 def maxsim_search(page_tokens: DataFrame, requests: DataFrame) -> DataFrame:
     """Exact late-interaction top-k pages per multi-token query."""
-    queries = query_vectors_any(requests).persist()
+    queries = query_vectors_any(requests)
     scored = maxsim_scores(page_tokens, queries)
     best = top_k(scored, [F.col("score").desc(), F.col("page_id")], _max_k(queries), "page_id")
     return best.select("query_id", F.col("rank").cast("int"), "page_id", "document_id",
@@ -333,7 +333,7 @@ def maxsim_rerank(page_tokens: DataFrame, requests: DataFrame,
     stage two reads only those pages' matrices back (a broadcast semi-join
     on the shortlisted ids) and scores them with late interaction.
     """
-    queries = query_vectors_any(requests).persist()
+    queries = query_vectors_any(requests)
     pooled = _page_pooled(page_tokens)
     cos = F.try_divide(tk.dot("qvec", "pvec"), F.col("qnorm") * F.col("pnorm"))
     ranked = None
@@ -429,7 +429,7 @@ def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: Dat
     score, whose error is below 1% of a unit cosine; only shortlisted points'
     float vectors are read back and ranked by their exact cosine.
     """
-    queries = query_vectors(requests).persist()
+    queries = query_vectors(requests)
     maxk = _max_k(queries)
     approx = None
     for q in _chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
@@ -501,7 +501,7 @@ def similar_documents(page_vectors: DataFrame, specs: DataFrame, top: int = 5,
     """
     pv = page_vectors.where(F.col("collection_name") == collection)
     docs = document_vectors(pv, specs).where(F.exists("vector", lambda x: x != 0))
-    docs = docs.select("document_id", tk.unit("vector").alias("unit")).persist()
+    docs = materialize(docs.select("document_id", tk.unit("vector").alias("unit")))
     n = docs.count()
     ship_library(page_vectors.sparkSession)
     blocks = max(1, math.ceil(n / block_rows))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import with_page_facts
-from pagevec.operators.common import (bounded_broadcast, distinct_points, specs_side,
-                                      superseded_writes)
+from pagevec.operators.common import (bounded_broadcast, distinct_points, materialize,
+                                      specs_side, superseded_writes)
 from pagevec.session import job_path
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
@@ -239,7 +239,7 @@ def validate_page_tokens(page_tokens: DataFrame, dims: dict[str, int] | None = N
               .when(~F.col("rectangular"), "ragged")
               .when(F.col("cols") != expected_dimension(F.col("encoder_id"), dims), "dimension")
               .when(~F.col("finite"), "non_finite"))
-    marked = facts.select(*keys, reason.alias("reason")).persist()
+    marked = materialize(facts.select(*keys, reason.alias("reason")))
     passing = marked.where(F.col("reason").isNull())
     dup = superseded_writes(passing).withColumn("is_dup", F.lit(True))
     quarantine = (marked.join(bounded_broadcast(dup), "page_id", "left")

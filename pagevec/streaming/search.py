@@ -23,7 +23,7 @@ from pagevec.sources import store
 
 def search_as_of(points: DataFrame, requests: DataFrame, deletions: DataFrame) -> DataFrame:
     """Exact cosine top-k per request over points not deleted before it."""
-    queries = query_vectors(requests).persist()
+    queries = query_vectors(requests)
     issued = bounded_broadcast(requests.select("query_id", F.col("collection_name").alias("__q"),
                                                F.col("issued_at").alias("__t")))
     scored = score_points(points, queries).join(issued, "query_id")
