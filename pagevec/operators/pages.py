@@ -31,9 +31,6 @@ from pagevec.operators.common import distinct_by_key
 from pagevec.operators.uploads import DISTINCT_UPLOADS_SQL, FILE_TYPE_SQL
 from pagevec.sources.tables import read_table
 
-PAGE_IMAGE_COLUMNS = ("upload_id", "page_number", "total_pages", "width", "height", "data")
-
-
 def raster_from_bytes(b: Column) -> Column:
     """A 1 × n RGB raster: each byte repeated in the three channels."""
     return F.unhex(F.regexp_replace(F.hex(b), "(..)", "$1$1$1"))
@@ -224,6 +221,62 @@ def byte_raster(page: bytes) -> np.ndarray:
     return _raster(page)
 
 
+def npy_image(page: bytes) -> np.ndarray:
+    """A page payload written by ``PythonRenderer``: an ``.npy`` RGB array."""
+    import io
+    return np.load(io.BytesIO(page), allow_pickle=False)
+
+
+class PythonRenderer:
+    """Give a Python PDF renderer the frame face used by the ingest plan.
+
+    ``renderer.render(content, dpi)`` returns the page rasters of one file
+    (H × W × 3 uint8) or raises. Files are rendered on the executors in
+    Arrow batches; each page travels as ``.npy`` bytes, to be turned back
+    into an array by the encoder's ``to_image`` (``npy_image``). A file that
+    fails to render gets null pages and is rejected with stage 'render'.
+    """
+
+    def __init__(self, renderer, dpi: int = 200):
+        self.renderer = renderer
+        self.dpi = dpi
+
+    def render_frame(self, df: DataFrame, content_col: str, type_col: str, out_col: str) -> DataFrame:
+        ship_library(df.sparkSession)
+        renderer, dpi = self.renderer, self.dpi
+        names = [n for n in df.columns if n != out_col]
+        out_type = pa.list_(pa.binary())
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import io
+            for batch in batches:
+                contents = batch.column(content_col).to_pylist()
+                kinds = batch.column(type_col).to_pylist()
+                pages: list = []
+                for content, kind in zip(contents, kinds):
+                    if kind != "pdf" or content is None:
+                        pages.append(None)
+                        continue
+                    try:
+                        rendered = renderer.render(bytes(content), dpi)
+                    except Exception:  # the file is rejected, the batch goes on
+                        pages.append(None)
+                        continue
+                    payloads = []
+                    for img in rendered:
+                        buf = io.BytesIO()
+                        np.save(buf, np.ascontiguousarray(img, dtype=np.uint8), allow_pickle=False)
+                        payloads.append(buf.getvalue())
+                    pages.append(payloads or None)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(n) for n in names] + [pa.array(pages, type=out_type)],
+                    names=names + [out_col])
+
+        fields = [f for f in df.schema.fields if f.name != out_col]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        return df.mapInArrow(run, f"{ddl}, `{out_col}` array<binary>")
+
+
 class PythonPageEncoder:
     """Give a Python encoder the ``encode_pages`` face used by the ingest plan.
 

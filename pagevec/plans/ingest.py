@@ -81,7 +81,12 @@ def page_rows(uploads: DataFrame, run_id: str, dimension: int,
     u = u.withColumn("file_type", fl.file_type("filename"))
     if accept is not None:
         u = u.where(F.col("file_type").isin(*accept))
-    pages = (F.when(F.col("file_type") == "pdf", renderer.page_bytes(F.col("content")))
+    if hasattr(renderer, "render_frame"):
+        u = renderer.render_frame(u, "content", "file_type", "pdf_pages")
+        pdf_pages = F.col("pdf_pages")
+    else:
+        pdf_pages = renderer.page_bytes(F.col("content"))
+    pages = (F.when(F.col("file_type") == "pdf", pdf_pages)
              .when(F.col("file_type") == "image", decoder.page_bytes(F.col("content"))))
     docs = u.select("upload_id", "filename", "file_type",
                     document_id_for(run_id).alias("document_id"), pages.alias("pages"))

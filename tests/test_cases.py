@@ -285,3 +285,27 @@ def test_lifecycle_ingest_list_stats_delete(spark, scratch):
     assert catalog.list_documents(empty).count() == 0
     stats = catalog.collection_stats(empty, specs).first()
     assert (stats.total_vectors, stats.vector_dimension, stats.distance_metric) == (0, 16, "COSINE")
+
+
+def test_python_renderer_and_encoder_ingest_like_the_jvm_stand_ins(spark, scratch):
+    from pagevec.operators.pages import PythonPageEncoder, PythonRenderer, TextRenderer, npy_image
+
+    class _Codec:
+        """Decodes the stand-in rasters (PDF pages as .npy, images as raw bytes)."""
+
+        def __call__(self, payload):
+            return npy_image(payload) if payload[:6] == b"\x93NUMPY" else np.frombuffer(
+                payload, dtype=np.uint8).reshape(1, -1, 1).repeat(3, axis=2)
+
+    up, specs = _uploads(spark), _specs(spark)
+    enc = PythonPageEncoder(lambda: HashEncoder(dim=16), to_image=_Codec())
+    py = ingest.ingest(up, specs, os.path.join(scratch, "py"), "run-r",
+                       renderer=PythonRenderer(TextRenderer()), encoder=enc)
+    jvm = ingest.ingest(up, specs, os.path.join(scratch, "jvm"), "run-r")
+    assert sorted(map(tuple, py.collect())) == sorted(map(tuple, jvm.collect()))
+
+    def stored(root):
+        pts = store.read_points(spark, store.collection_url(os.path.join(scratch, root), "pages-main"))
+        return sorted(map(tuple, pts.select("point_id", "vector").collect()))
+
+    assert stored("py") == stored("jvm") and len(stored("py")) == 4
