@@ -83,6 +83,11 @@ def glob_to_regex(glob: str) -> str:
     return "".join(out)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utf8_text(content: Column | str) -> Column:
     """The content as text when it is non-empty, strictly valid UTF-8; else null."""
     c = _col(content)

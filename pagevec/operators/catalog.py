@@ -387,7 +387,7 @@ def encoder_daily_volume(page_tokens: DataFrame) -> DataFrame:
     it is usable. Matrices are reduced to shape and validity where read.
     """
     facts = with_page_facts(page_tokens.select("encoder_id", "written_at", "tokens"), "tokens")
-    return (facts.select("encoder_id", F.to_date("written_at").alias("day"), "valid", "rows")
+    return (facts.select("encoder_id", fl.utc_day("written_at").alias("day"), "valid", "rows")
             .groupBy("encoder_id", "day")
             .agg(F.count("*").alias("pages"),
                  F.count(F.when(F.col("valid"), 1)).alias("valid_pages"),

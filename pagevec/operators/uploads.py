@@ -231,7 +231,7 @@ SELECT * FROM w WHERE received_at < max_earlier"""
 
 def ingest_volume_by_day(uploads: DataFrame) -> DataFrame:
     """Uploads, bytes and counts by file class per UTC day of arrival."""
-    facts = (uploads.select("upload_id", F.to_date("received_at").alias("day"),
+    facts = (uploads.select("upload_id", fl.utc_day("received_at").alias("day"),
                             fl.file_type("filename").alias("t"),
                             F.octet_length("content").cast("long").alias("bytes"))
              .dropDuplicates(["upload_id"]))

@@ -309,3 +309,16 @@ def test_python_renderer_and_encoder_ingest_like_the_jvm_stand_ins(spark, scratc
         return sorted(map(tuple, pts.select("point_id", "vector").collect()))
 
     assert stored("py") == stored("jvm") and len(stored("py")) == 4
+
+
+def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
+    from pagevec.sources.tables import read_table
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = sorted(map(tuple, uploads.ingest_volume_by_day(read_table(spark, sf001, "uploads")).collect()))
+        daily = sorted(map(tuple, catalog.encoder_daily_volume(read_table(spark, sf001, "page_tokens")).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shifted == sorted(map(tuple, uploads.ingest_volume_by_day(read_table(spark, sf001, "uploads")).collect()))
+    assert daily == sorted(map(tuple, catalog.encoder_daily_volume(read_table(spark, sf001, "page_tokens")).collect()))
