@@ -49,3 +49,12 @@ def test_scroll_is_a_bounded_top_k(spark):
     plan = _plan(catalog.scan_points(read_table(spark, tables_dir(), "page_vectors"), limit=50))
     assert "TakeOrderedAndProject" in plan
     assert "Window" not in plan
+
+
+def test_ingest_moves_file_bytes_only_for_redelivered_uploads(spark):
+    from pagevec.plans import ingest
+    plan = _plan(ingest.page_rows(read_table(spark, tables_dir(), "uploads"), "r", 128))
+    exchanges = re.findall(r"Exchange hashpartitioning", plan)
+    assert len(exchanges) == 1
+    below = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "LeftSemi" in below and "LeftAnti" in plan.split("Exchange hashpartitioning", 1)[0]
