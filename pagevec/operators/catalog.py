@@ -239,7 +239,7 @@ def build_manifests(page_tokens: DataFrame, runs: DataFrame) -> DataFrame:
     grouped = (pages.groupBy("run_id", "document_id")
                .agg(F.count("*").cast("int").alias("total_pages"), first.alias("f"),
                     F.array_sort(F.collect_list(page_entry)).alias("pages")))
-    devices = bounded_broadcast(runs.select("run_id", "device"))
+    devices = bounded_broadcast(runs.select("run_id", "device"), cheap=True)
     return (grouped.join(devices, "run_id", "left")
             .select("run_id", "document_id", fl.stem(F.col("f.filename")).alias("pdf_name"),
                     "total_pages", F.array(F.col("f.rows"), F.col("f.cols")).alias("embedding_shape"),
@@ -495,7 +495,7 @@ FROM s GROUP BY run_id, stem HAVING count(*) >= 2"""
 
 def restart_stopped_runs(page_tokens: DataFrame, runs: DataFrame) -> DataFrame:
     """Documents whose latest run did not store all their pages."""
-    run_info = bounded_broadcast(runs.select("run_id", "started_at", "status"))
+    run_info = bounded_broadcast(runs.select("run_id", "started_at", "status"), cheap=True)
     facts = (with_page_facts(page_tokens.select("document_id", "run_id", "page_number",
                                                 "total_pages", "tokens"), "tokens")
              .select("document_id", "run_id", "page_number", "total_pages",

@@ -131,7 +131,7 @@ UNION ALL SELECT * FROM inc"""
 
 def latest_run_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Each document's rows from its latest run (start time, then run id)."""
-    run_times = bounded_broadcast(runs.select("run_id", "started_at"))
+    run_times = bounded_broadcast(runs.select("run_id", "started_at"), cheap=True)
     doc_runs = pages.select("document_id", "run_id").distinct().join(run_times, "run_id")
     latest = (doc_runs.withColumn("__r", F.row_number().over(
         Window.partitionBy("document_id").orderBy(F.col("started_at").desc(), F.col("run_id").desc())))

@@ -30,15 +30,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      cheap: bool = False) -> DataFrame:
     """Broadcast-hint ``small`` only when a count proves it fits.
 
-    The side is materialized once and counted from the written copy, so the
-    join reads what the count saw. When it is larger than ``max_rows`` it is
-    returned unhinted and Spark shuffles both sides, with adaptive skew-join
-    splitting on.
+    A side derived by real work (an aggregate over a large table, a scored
+    shortlist) is materialized once and counted from the written copy, so
+    the join reads what the count saw. A ``cheap`` side, a projection of a
+    small stored table, is counted and then read again by the join. When it
+    is larger than ``max_rows`` it is returned unhinted and Spark shuffles
+    both sides, with adaptive skew-join splitting on.
     """
-    small = materialize(small)
+    if not cheap:
+        small = materialize(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
@@ -57,7 +61,7 @@ def specs_side(specs: DataFrame) -> DataFrame:
     before it is broadcast.
     """
     return bounded_broadcast(specs.select("collection_name", "vector_dimension",
-                                          "distance_metric"), max_rows=100_000)
+                                          "distance_metric"), max_rows=100_000, cheap=True)
 
 
 def valid_pages(page_tokens: DataFrame) -> DataFrame:
