@@ -533,77 +533,114 @@ def _t(spark, d, name):
 
 
 def list_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalog entry per document id, over the whole collection. Reads ``page_vectors``
+    from ``tables_dir``."""
     return list_documents(_t(spark, tables_dir, "page_vectors"))
 
 
 def list_documents_capped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing as the upload service produced it: only the first ``cap`` points in id order
+    are read, so later documents are left out. Reads ``page_vectors`` from ``tables_dir``."""
     return list_documents_capped(_t(spark, tables_dir, "page_vectors"))
 
 
 def scan_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page of a scroll: point ids above ``after`` in ascending order. Reads
+    ``page_vectors`` from ``tables_dir``."""
     return scan_points(_t(spark, tables_dir, "page_vectors"))
 
 
 def collection_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured collection: distinct stored points, dimension, metric. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return collection_stats(_t(spark, tables_dir, "page_vectors"),
                             _t(spark, tables_dir, "collection_specs"))
 
 
 def approx_distinct_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct documents and points per collection (HLL sketches). Reads
+    ``page_vectors`` from ``tables_dir``."""
     return approx_distinct_documents(_t(spark, tables_dir, "page_vectors"))
 
 
 def ingest_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One receipt per (run, document); fields come from the last page. Reads ``page_tokens``
+    from ``tables_dir``."""
     return ingest_receipts(_t(spark, tables_dir, "page_tokens"))
 
 
 def embedding_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run, document): pages, first page's shape, reported and true tokens. Reads
+    ``page_tokens`` from ``tables_dir``."""
     return embedding_summary(_t(spark, tables_dir, "page_tokens"))
 
 
 def build_manifests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per PDF and run: the export manifest with per-page cell statistics. Reads
+    ``page_tokens``, ``ingest_runs`` from ``tables_dir``."""
     return build_manifests(_t(spark, tables_dir, "page_tokens"), _t(spark, tables_dir, "ingest_runs"))
 
 
 def encoder_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encoder: pages, documents, row lengths seen, mean tokens per page. Reads
+    ``page_tokens`` from ``tables_dir``."""
     return encoder_usage(_t(spark, tables_dir, "page_tokens"))
 
 
 def token_count_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages per (encoder, tokens per page). Reads ``page_tokens`` from ``tables_dir``."""
     return token_count_histogram(_t(spark, tables_dir, "page_tokens"))
 
 
 def approx_token_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of tokens per page for each encoder. Reads ``page_tokens``
+    from ``tables_dir``."""
     return approx_token_quantiles(_t(spark, tables_dir, "page_tokens"))
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encode run: documents, pages, valid pages, tokens, duration, rate. Reads
+    ``ingest_runs``, ``page_tokens`` from ``tables_dir``."""
     return run_summary(_t(spark, tables_dir, "ingest_runs"), _t(spark, tables_dir, "page_tokens"))
 
 
 def page_stats_by_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell statistics over all valid pages of each document, all runs. Reads ``page_tokens``
+    from ``tables_dir``."""
     return page_stats_by_document(_t(spark, tables_dir, "page_tokens"))
 
 
 def reingested_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose pages are stored more than once (the id was ingested again). Reads
+    ``page_vectors`` from ``tables_dir``."""
     return reingested_documents(_t(spark, tables_dir, "page_vectors"))
 
 
 def incomplete_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with fewer stored page numbers than their stored page count. Reads
+    ``page_vectors`` from ``tables_dir``."""
     return incomplete_documents(_t(spark, tables_dir, "page_vectors"))
 
 
 def duplicate_page_writes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written more than once by the same run, with their ids. Reads ``page_tokens`` from
+    ``tables_dir``."""
     return duplicate_page_writes(_t(spark, tables_dir, "page_tokens"))
 
 
 def stem_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run, stem) pairs used by two or more documents in that run. Reads ``page_tokens`` from
+    ``tables_dir``."""
     return stem_collisions(_t(spark, tables_dir, "page_tokens"))
 
 
 def encoder_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, valid pages and token rows per encoder and UTC day of writing. Reads
+    ``page_tokens`` from ``tables_dir``."""
     return encoder_daily_volume(_t(spark, tables_dir, "page_tokens"))
 
 
 def restart_stopped_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose latest run did not store all their pages. Reads ``page_tokens``,
+    ``ingest_runs`` from ``tables_dir``."""
     return restart_stopped_runs(_t(spark, tables_dir, "page_tokens"), _t(spark, tables_dir, "ingest_runs"))

@@ -176,6 +176,8 @@ UNION ALL SELECT * FROM inc"""
 
 # ---------------------------------------------------------------- jobs
 def ensure_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare requested collections with the configured ones. Reads ``collection_specs`` from
+    ``tables_dir``."""
     root = job_path(spark, "collections", tables_dir)
     return ensure_collection(spark, read_table(spark, tables_dir, "collection_specs"),
                              DEFAULT_REQUESTS, root)
@@ -189,17 +191,24 @@ def delete_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the points once per point id as a new version and return it. Reads ``page_vectors``."""
     out = compact(read_table(spark, tables_dir, "page_vectors"))
     return store.write_version(out, job_path(spark, "compact_collection", tables_dir))
 
 
 def upsert_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge by point id: an incoming point replaces an existing one; the rest is appended.
+    Existing copies of a point appear once. Reads ``page_vectors``, ``page_tokens`` from
+    ``tables_dir``."""
     out = upsert_points(read_table(spark, tables_dir, "page_vectors"),
                         incoming_points(read_table(spark, tables_dir, "page_tokens")))
     return store.write_version(out, job_path(spark, "upsert_points", tables_dir))
 
 
 def replace_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-ingest by document: each document's stored points in the main collection give way to
+    the pages of its latest encode run. Reads ``page_vectors``, ``page_tokens``,
+    ``ingest_runs`` from ``tables_dir``."""
     out = replace_documents(read_table(spark, tables_dir, "page_vectors"),
                             read_table(spark, tables_dir, "page_tokens"),
                             read_table(spark, tables_dir, "ingest_runs"))

@@ -257,16 +257,22 @@ def approx_near_duplicate_pairs(page_vectors: DataFrame, specs: DataFrame,
 
 # ---------------------------------------------------------------- jobs
 def near_duplicate_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact near-duplicate page pairs (cosine >= 0.999) per collection. Reads ``page_vectors``,
+    ``collection_specs`` from ``tables_dir``."""
     return near_duplicate_pairs(read_table(spark, tables_dir, "page_vectors"),
                                 read_table(spark, tables_dir, "collection_specs"))
 
 
 def duplicate_page_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of near-duplicate pages: connected components of the pairs. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return duplicate_page_groups(read_table(spark, tables_dir, "page_vectors"),
                                  read_table(spark, tables_dir, "collection_specs"))
 
 
 def approx_near_duplicate_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate page pairs found by SimHash bands, each verified exactly. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return approx_near_duplicate_pairs(read_table(spark, tables_dir, "page_vectors"),
                                        read_table(spark, tables_dir, "collection_specs"))
 

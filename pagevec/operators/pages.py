@@ -408,14 +408,20 @@ FROM ({IMAGE_PAGES_SQL}) WHERE txt IS NOT NULL"""
 
 # ---------------------------------------------------------------- jobs
 def explode_pages_job(spark, tables_dir: str) -> DataFrame:
+    """One RGB page image per PDF page, numbered from 1, with the page count. Reads ``uploads``
+    from ``tables_dir``."""
     return explode_pages(read_table(spark, tables_dir, "uploads"))
 
 
 def load_images_job(spark, tables_dir: str) -> DataFrame:
+    """Each image upload as page 1 of 1 in RGB; undecodable files give no row. Reads
+    ``uploads`` from ``tables_dir``."""
     return load_images(read_table(spark, tables_dir, "uploads"))
 
 
 def embed_pages_job(spark, tables_dir: str) -> DataFrame:
+    """A token matrix per page image, computed once per page. Reads ``uploads`` from
+    ``tables_dir``."""
     uploads = read_table(spark, tables_dir, "uploads")
     pages = explode_pages(uploads).unionByName(load_images(uploads))
     return embed_pages(pages, HashEncoder(dim=16))

@@ -540,26 +540,37 @@ SELECT document_id, rank::INT AS rank, other_document_id, score FROM (
 
 # ---------------------------------------------------------------- jobs
 def search_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact top-k pages per query by cosine of pooled vectors. Reads ``page_vectors``,
+    ``search_requests`` from ``tables_dir``."""
     return search_pages(read_table(spark, tables_dir, "page_vectors"),
                         read_table(spark, tables_dir, "search_requests"))
 
 
 def search_candidate_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search request: whether it can be answered and how many stored points its
+    collection, dimension and payload filters leave. Reads ``page_vectors``,
+    ``search_requests`` from ``tables_dir``."""
     return search_candidate_counts(read_table(spark, tables_dir, "page_vectors"),
                                    read_table(spark, tables_dir, "search_requests"))
 
 
 def search_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-k documents per query, scored by their best page's cosine. Reads ``page_vectors``,
+    ``search_requests`` from ``tables_dir``."""
     return search_documents(read_table(spark, tables_dir, "page_vectors"),
                             read_table(spark, tables_dir, "search_requests"))
 
 
 def maxsim_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact late-interaction top-k pages per multi-token query. Reads ``page_tokens``,
+    ``search_requests`` from ``tables_dir``."""
     return maxsim_search(read_table(spark, tables_dir, "page_tokens"),
                          read_table(spark, tables_dir, "search_requests"))
 
 
 def maxsim_rerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortlist by cosine of pooled vectors, then rerank by MaxSim. Reads ``page_tokens``,
+    ``search_requests`` from ``tables_dir``."""
     return maxsim_rerank(read_table(spark, tables_dir, "page_tokens"),
                          read_table(spark, tables_dir, "search_requests"))
 
@@ -574,5 +585,7 @@ def approx_search_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, its ``top`` most similar other documents by cosine. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return similar_documents(read_table(spark, tables_dir, "page_vectors"),
                              read_table(spark, tables_dir, "collection_specs"))

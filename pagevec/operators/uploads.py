@@ -96,6 +96,7 @@ def document_id_for(run_id: str) -> F.Column:
 
 
 def assign_ids(uploads: DataFrame, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Each upload's document id: the supplied one exactly, else a new id stable for the run."""
     return (uploads.select("upload_id", document_id_for(run_id).alias("document_id"),
                            F.col("document_id").isNotNull().alias("supplied"))
             .dropDuplicates(["upload_id"]))
@@ -307,44 +308,65 @@ def _u(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any table with a name and a bytes column, in the uploads form. Reads ``uploads`` from
+    ``tables_dir``."""
     return read_uploads(_u(spark, tables_dir))
 
 
 def dedupe_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per upload id with its number of deliveries. Reads ``uploads`` from
+    ``tables_dir``."""
     return dedupe_uploads(_u(spark, tables_dir))
 
 
 def classify_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File type from the name's suffix, case-insensitive; 400 when unsupported. Reads
+    ``uploads`` from ``tables_dir``."""
     return classify_files(_u(spark, tables_dir))
 
 
 def assign_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document ids for every upload with the default run id. Reads ``uploads`` from ``tables_dir``."""
     return assign_ids(_u(spark, tables_dir), DEFAULT_RUN_ID)
 
 
 def route_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split uploads into (accepted, rejects); every upload is in exactly one. Reads
+    ``uploads`` from ``tables_dir``."""
     return route_rejects(_u(spark, tables_dir))[1]
 
 
 def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads and bytes per (stage, status) of the ingest outcome. Reads ``uploads`` from
+    ``tables_dir``."""
     return reject_summary(_u(spark, tables_dir))
 
 
 def late_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that arrived more than ``max_lag_seconds`` after modification. Reads ``uploads``
+    from ``tables_dir``."""
     return late_uploads(_u(spark, tables_dir))
 
 
 def out_of_order_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that arrived before an upload delivered ahead of them. Reads ``uploads`` from
+    ``tables_dir``."""
     return out_of_order_uploads(_u(spark, tables_dir))
 
 
 def ingest_volume_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, bytes and counts by file class per UTC day of arrival. Reads ``uploads`` from
+    ``tables_dir``."""
     return ingest_volume_by_day(_u(spark, tables_dir))
 
 
 def duplicate_uploads_by_content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-identical contents uploaded under two or more upload ids. Reads ``uploads`` from
+    ``tables_dir``."""
     return duplicate_uploads_by_content(_u(spark, tables_dir))
 
 
 def scan_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files in each inbox folder whose name matches ``glob``, case-sensitive. Reads
+    ``uploads`` from ``tables_dir``."""
     return scan_files(_u(spark, tables_dir))

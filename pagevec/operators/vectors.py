@@ -382,22 +382,32 @@ FROM d GROUP BY collection_name, document_id"""
 
 # ---------------------------------------------------------------- jobs
 def token_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and dimension of each page; ragged rows are not checked. Reads
+    ``page_tokens`` from ``tables_dir``."""
     return token_shape(read_table(spark, tables_dir, "page_tokens"))
 
 
 def mean_pool_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column mean of each non-empty rectangular matrix, in double. Reads ``page_tokens`` from
+    ``tables_dir``."""
     return mean_pool(read_table(spark, tables_dir, "page_tokens"))
 
 
 def page_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """min, max, mean and population std over all cells of each page. Reads ``page_tokens``
+    from ``tables_dir``."""
     return page_stats(read_table(spark, tables_dir, "page_tokens"))
 
 
 def preview_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first token rows cut short, and the first pooled values. Reads ``page_tokens`` from
+    ``tables_dir``."""
     return preview_embeddings(read_table(spark, tables_dir, "page_tokens"))
 
 
 def build_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One storable point per valid page: id, pooled vector, payload fields. Reads
+    ``page_tokens`` from ``tables_dir``."""
     return build_points(read_table(spark, tables_dir, "page_tokens"))
 
 
@@ -431,21 +441,29 @@ def validate_page_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length copies of valid, non-zero stored vectors, in double. Reads ``page_vectors``,
+    ``collection_specs`` from ``tables_dir``."""
     return normalize_vectors(read_table(spark, tables_dir, "page_vectors"),
                              read_table(spark, tables_dir, "collection_specs"))
 
 
 def vector_norm_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection: valid points, zero vectors, and the spread of norms. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return vector_norm_summary(read_table(spark, tables_dir, "page_vectors"),
                                read_table(spark, tables_dir, "collection_specs"))
 
 
 def collection_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection and dimension: the mean cell over valid points. Reads ``page_vectors``,
+    ``collection_specs`` from ``tables_dir``."""
     return collection_centroid(read_table(spark, tables_dir, "page_vectors"),
                                read_table(spark, tables_dir, "collection_specs"))
 
 
 def document_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One mean vector per (collection, document) over its valid points. Reads
+    ``page_vectors``, ``collection_specs`` from ``tables_dir``."""
     return document_vectors(read_table(spark, tables_dir, "page_vectors"),
                             read_table(spark, tables_dir, "collection_specs"))
 
