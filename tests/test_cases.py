@@ -322,3 +322,14 @@ def test_days_are_utc_days_in_any_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert shifted == sorted(map(tuple, uploads.ingest_volume_by_day(read_table(spark, sf001, "uploads")).collect()))
     assert daily == sorted(map(tuple, catalog.encoder_daily_volume(read_table(spark, sf001, "page_tokens")).collect()))
+
+
+def test_python_rendering_matches_the_jvm_pages(spark):
+    from pagevec.operators.pages import TextRenderer, render_with_python
+    up = _uploads(spark)
+    cols = ["upload_id", "page_number", "total_pages", "width", "height", "data"]
+    py = render_with_python(up, TextRenderer())
+    good = sorted(map(tuple, py.where("page_number IS NOT NULL").select(*cols).collect()))
+    assert good == sorted(map(tuple, explode_pages(up).select(*cols).collect()))
+    failed = py.where("page_number IS NULL").collect()
+    assert [r.upload_id for r in failed] == [3] and failed[0].detail
