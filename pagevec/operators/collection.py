@@ -71,7 +71,7 @@ def delete_documents(points: DataFrame, requests: DataFrame) -> DataFrame:
     keys = (requests.select(F.col("collection_name").alias("__c"),
                             F.col("document_id").alias("__d"))
             .where(F.col("__d").isNotNull()).distinct())
-    keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(keys, cheap=True)
     cond = ((points["collection_name"] == keys["__c"])
             & (points["payload.document_id"] == keys["__d"]))
     return points.join(keys, cond, "left_anti")

@@ -25,11 +25,11 @@ def search_as_of(points: DataFrame, requests: DataFrame, deletions: DataFrame) -
     """Exact cosine top-k per request over points not deleted before it."""
     queries = query_vectors(requests)
     issued = bounded_broadcast(requests.select("query_id", F.col("collection_name").alias("__q"),
-                                               F.col("issued_at").alias("__t")))
+                                               F.col("issued_at").alias("__t")), cheap=True)
     scored = score_points(points, queries).join(issued, "query_id")
     gone = bounded_broadcast(deletions.select(F.col("collection_name").alias("__c"),
                                               F.col("document_id").alias("__d"),
-                                              F.col("requested_at").alias("__r")))
+                                              F.col("requested_at").alias("__r")), cheap=True)
     alive = scored.join(gone, (F.col("__q") == F.col("__c"))
                         & (F.col("document_id") == F.col("__d"))
                         & (F.col("__r") <= F.col("__t")), "left_anti")
