@@ -202,8 +202,8 @@ def out_of_order_uploads(uploads: DataFrame, buckets: int | None = None) -> Data
     spark = uploads.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     u = uploads.select("upload_id", "received_at")
-    cuts = sorted(set(u.approxQuantile("upload_id",
-                                       [i / buckets for i in range(1, buckets)], 0.001)))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(u.approxQuantile("upload_id", probabilities, 0.001))) if probabilities else []
     bucket = F.lit(0)
     for i, c in enumerate(cuts):
         bucket = F.when(F.col("upload_id") > F.lit(int(c)), F.lit(i + 1)).otherwise(bucket)

@@ -60,3 +60,25 @@ def test_strict_creation_refuses_a_mismatch(spark):
         collection.ensure_collection(spark, specs, [("pages-main", 128, "COSINE")], strict=True)
     out = collection.ensure_collection(spark, specs, [("pages-main", 64, "COSINE")], strict=True)
     assert out.first().action == "exists"
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 60), st.integers(0, 10_000)), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_out_of_order_matches_brute_force(spark, rows, buckets):
+    import datetime as dt
+
+    from pagevec.operators import uploads
+    base = dt.datetime(2026, 10, 1)
+    first = {}
+    for uid, sec in rows:                  # equal ids are copies: keep one time per id
+        first.setdefault(uid, base + dt.timedelta(seconds=sec))
+    data = [(uid, first[uid]) for uid, _ in rows]
+    df = spark.createDataFrame(data, "upload_id long, received_at timestamp")
+    got = {(r.upload_id, r.max_earlier) for r in uploads.out_of_order_uploads(df, buckets).collect()}
+    want, best = set(), None
+    for uid in sorted(first):
+        if best is not None and first[uid] < best:
+            want.add((uid, best))
+        best = first[uid] if best is None else max(best, first[uid])
+    assert got == want
