@@ -82,3 +82,79 @@ def test_out_of_order_matches_brute_force(spark, rows, buckets):
             want.add((uid, best))
         best = first[uid] if best is None else max(best, first[uid])
     assert got == want
+
+
+POINTS = ("point_id string, collection_name string, vector array<float>, payload struct<document_id:"
+          "string,filename:string,page_number:int,total_pages:int,file_type:string,"
+          "tokens_per_page:int,embedding_dimension:int>")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=60), st.integers(1, 30))
+def test_scroll_matches_brute_force(spark, ids, limit):
+    rows = [(f"p{i:03d}", "c", [1.0], (f"d{i}", "f", 1, 1, "pdf", 1, 1)) for i in ids]
+    got = [r.point_id for r in catalog.scan_points(spark.createDataFrame(rows, POINTS), "c", limit)
+           .collect()]
+    assert got == sorted({f"p{i:03d}" for i in ids})[:limit]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)), min_size=1, max_size=40))
+def test_components_match_union_find(spark, edges):
+    from pagevec.operators.duplicates import connected_components
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(f"n{a:02d}"), find(f"n{b:02d}")
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {n: find(n) for n in parent}
+    df = spark.createDataFrame([(f"n{a:02d}", f"n{b:02d}") for a, b in edges], "src string, dst string")
+    got = {r.node: r.label for r in connected_components(df).collect()}
+    assert got == want
+
+
+def test_similar_documents_in_many_blocks_match_brute_force(spark):
+    from pagevec.operators import search
+    rng = np.random.default_rng(11)
+    vecs = rng.standard_normal((23, 4)).astype(np.float32)
+    rows = [(f"p{i}", "pages-main", vecs[i].tolist(), (f"d{i:02d}", "f", 1, 1, "pdf", 1, 4))
+            for i in range(23)]
+    points = spark.createDataFrame(rows, POINTS)
+    specs = spark.createDataFrame([("pages-main", 4, "COSINE")],
+                                  "collection_name string, vector_dimension int, distance_metric string")
+    got = {(r.document_id, r.rank): r.other_document_id
+           for r in search.similar_documents(points, specs, block_rows=4).collect()}
+    u = vecs.astype(np.float64) / np.linalg.norm(vecs.astype(np.float64), axis=1, keepdims=True)
+    sims = u @ u.T
+    for i in range(23):
+        order = sorted((j for j in range(23) if j != i), key=lambda j: (-sims[i, j], j))[:5]
+        for rank, j in enumerate(order, start=1):
+            assert got[(f"d{i:02d}", rank)] == f"d{j:02d}"
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000))
+def test_grid_pairs_match_brute_force(spark, seed):
+    from pagevec.operators.duplicates import near_duplicate_pairs
+    rng = np.random.default_rng(seed)
+    centers = rng.standard_normal((4, 16))
+    # Noise levels put some pairs just above and some just below the threshold.
+    vecs = np.vstack([c + rng.normal(0, s, (6, 16)) for c, s in zip(centers, (0.005, 0.03, 0.03, 0.06))])
+    rows = [(f"p{i:02d}", "c", vecs[i].astype(np.float32).tolist(), (f"d{i}", "f", 1, 1, "pdf", 1, 16))
+            for i in range(len(vecs))]
+    points = spark.createDataFrame(rows, POINTS)
+    specs = spark.createDataFrame([("c", 16, "COSINE")],
+                                  "collection_name string, vector_dimension int, distance_metric string")
+    got = {(r.point_a, r.point_b) for r in near_duplicate_pairs(points, specs, threshold=0.999).collect()}
+    v = vecs.astype(np.float32).astype(np.float64)
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    want = {(f"p{i:02d}", f"p{j:02d}") for i in range(len(u)) for j in range(i + 1, len(u))
+            if u[i] @ u[j] >= 0.999}
+    assert want and got == want
