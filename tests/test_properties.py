@@ -158,3 +158,31 @@ def test_grid_pairs_match_brute_force(spark, seed):
     want = {(f"p{i:02d}", f"p{j:02d}") for i in range(len(u)) for j in range(i + 1, len(u))
             if u[i] @ u[j] >= 0.999}
     assert want and got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 10_000), st.integers(1, 12), st.integers(1, 7))
+def test_top_k_with_copies_across_partitions_matches_brute_force(spark, seed, k, parts):
+    from pagevec.operators import search
+    rng = np.random.default_rng(seed)
+    vecs = rng.integers(-3, 4, (30, 3)).astype(np.float32)      # small integers: exact ties occur
+    rows = []
+    for i, v in enumerate(vecs):
+        if not v.any():
+            continue
+        copies = 1 + (i % 3)                                    # replayed writes repeat a point
+        rows += [(f"p{i:02d}", "c", v.tolist(), (f"d{i}", "f", 1, 1, "pdf", 1, 3))] * copies
+    points = spark.createDataFrame(rows, POINTS).repartition(parts)
+    schema = ("query_id long, collection_name string, query_text string, "
+              "query_tokens array<array<float>>, k int, filter_document_id string, "
+              "filter_file_type string, issued_at timestamp")
+    q = rng.integers(1, 4, (1, 3)).astype(np.float32)
+    requests = spark.createDataFrame([(1, "c", "q", q.tolist(), k, None, None, None)], schema)
+    got = [r.point_id for r in search.search_pages(points, requests).orderBy("rank").collect()]
+    scored = {}
+    for pid, _, v, _ in rows:
+        a, b = np.asarray(v, dtype=np.float64), q[0].astype(np.float64)
+        scored[pid] = float(a @ b) / (np.sqrt(a @ a) * np.sqrt(b @ b))
+    want = sorted(scored, key=lambda p: (-scored[p], p))[:k]
+    assert [round(scored[p], 9) for p in got] == [round(scored[p], 9) for p in want]
+    assert len(got) == len(set(got)) == min(k, len(scored))
