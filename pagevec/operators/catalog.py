@@ -62,6 +62,35 @@ SELECT DISTINCT m.document_id, p.payload.filename AS filename, p.payload.total_p
 FROM m JOIN p ON p.point_id = m.first_id"""
 
 
+def conflicting_document_metadata(page_vectors: DataFrame,
+                                  collection: str = MAIN_COLLECTION) -> DataFrame:
+    """Documents whose stored points disagree on file name or page count.
+
+    These are the entries where the catalog has to choose (it takes the
+    lowest point id); the distinct values are listed so the disagreement can
+    be resolved. Sets are built with partial aggregates and hold only the
+    distinct values, however many points a document has.
+    """
+    pts = _listable(page_vectors, collection)
+    return (pts.groupBy(F.col("payload.document_id").alias("document_id"))
+            .agg(F.array_sort(F.collect_set("payload.filename")).alias("filenames"),
+                 F.array_sort(F.collect_set("payload.total_pages")).alias("page_counts"),
+                 F.count_distinct("point_id").alias("points"))
+            .where((F.array_size("filenames") > 1) | (F.array_size("page_counts") > 1)))
+
+
+CONFLICTING_DOCUMENT_METADATA_SQL = """
+WITH p AS (SELECT point_id, payload FROM page_vectors
+           WHERE collection_name = 'pages-main' AND payload IS NOT NULL AND payload.document_id IS NOT NULL),
+d AS (SELECT payload.document_id AS document_id,
+             list_sort(list(DISTINCT payload.filename) FILTER (WHERE payload.filename IS NOT NULL)) AS filenames,
+             list_sort(list(DISTINCT payload.total_pages) FILTER (WHERE payload.total_pages IS NOT NULL))
+               AS page_counts,
+             count(DISTINCT point_id)::BIGINT AS points
+      FROM p GROUP BY 1)
+SELECT * FROM d WHERE len(filenames) > 1 OR len(page_counts) > 1"""
+
+
 def lowest_points(points: DataFrame, limit: int, after: str | None = None) -> DataFrame:
     """The ``limit`` lowest distinct point ids (binary text order) above ``after``.
 
@@ -634,6 +663,12 @@ def stem_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stem_collisions(_t(spark, tables_dir, "page_tokens"))
 
 
+def conflicting_document_metadata_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of pages-main whose points disagree on file name or page count. Reads
+    ``page_vectors`` from ``tables_dir``."""
+    return conflicting_document_metadata(_t(spark, tables_dir, "page_vectors"))
+
+
 def encoder_daily_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages, valid pages and token rows per encoder and UTC day of writing. Reads
     ``page_tokens`` from ``tables_dir``."""

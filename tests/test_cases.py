@@ -333,3 +333,15 @@ def test_python_rendering_matches_the_jvm_pages(spark):
     assert good == sorted(map(tuple, explode_pages(up).select(*cols).collect()))
     failed = py.where("page_number IS NULL").collect()
     assert [r.upload_id for r in failed] == [3] and failed[0].detail
+
+
+def test_conflicting_metadata_lists_the_disagreeing_values(spark):
+    pts = spark.createDataFrame(
+        [("p1", "pages-main", [1.0], ("d1", "scan.pdf", 1, 3, "pdf", 1, 1)),
+         ("p2", "pages-main", [1.0], ("d1", "document.pdf", 2, 4, "pdf", 1, 1)),
+         ("p3", "pages-main", [1.0], ("d2", "a.pdf", 1, 2, "pdf", 1, 1)),
+         ("p4", "pages-main", [1.0], ("d2", "a.pdf", 2, 2, "pdf", 1, 1)),
+         ("p5", "pages-mini", [1.0], ("d3", "x.pdf", 1, 1, "pdf", 1, 1)),
+         ("p6", "pages-mini", [1.0], ("d3", "y.pdf", 1, 1, "pdf", 1, 1))], POINTS)
+    got = [tuple(r) for r in catalog.conflicting_document_metadata(pts).collect()]
+    assert got == [("d1", ["document.pdf", "scan.pdf"], [3, 4], 2)]

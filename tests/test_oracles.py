@@ -41,6 +41,8 @@ CASES = [
     ("stem_collisions", C.stem_collisions_job, C.STEM_COLLISIONS_SQL),
     ("restart_stopped_runs", C.restart_stopped_runs_job, C.RESTART_STOPPED_RUNS_SQL),
     ("encoder_daily_volume", C.encoder_daily_volume_job, C.ENCODER_DAILY_VOLUME_SQL),
+    ("conflicting_document_metadata", C.conflicting_document_metadata_job,
+     C.CONFLICTING_DOCUMENT_METADATA_SQL),
     ("search_candidate_counts", S.search_candidate_counts_job, S.SEARCH_CANDIDATE_COUNTS_SQL),
     ("read_uploads", U.read_uploads_job, U.READ_UPLOADS_SQL),
     ("dedupe_uploads", U.dedupe_uploads_job, U.DEDUPE_UPLOADS_SQL),
