@@ -458,34 +458,57 @@ def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: Dat
 
 
 # ---------------------------------------------------------------- all pairs
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 16_384
+SLICE_ROWS = 2048
 
 
-def _block_top(pdf: pd.DataFrame, top: int) -> pd.DataFrame:
-    """Within one pair of blocks: each document's best others, exactly."""
+def _best_per_row(sims: np.ndarray, dst_ids: np.ndarray, top: int, exclude: np.ndarray | None):
+    """Indices of each row's ``top`` best columns by (score desc, id asc).
+
+    Ties at the cut are kept exact: every column scoring at least the
+    row's top-th value is a candidate before the final ordering.
+    """
+    if exclude is not None:
+        sims = sims.copy()
+        sims[np.arange(len(exclude)), exclude] = -np.inf
+    n = sims.shape[1] - (1 if exclude is not None else 0)
+    keep = min(top, n)
+    if keep <= 0:
+        return [np.zeros(0, dtype=int) for _ in range(len(sims))]
+    cut = np.partition(sims, -keep, axis=1)[:, -keep]
+    out = []
+    for row, threshold in zip(sims, cut):
+        cand = np.nonzero(row >= threshold)[0]
+        order = cand[np.lexsort((dst_ids[cand], -row[cand]))]
+        out.append(order[:keep])
+    return out
+
+
+def _block_top(pdf: pd.DataFrame, top: int, slice_rows: int = SLICE_ROWS) -> pd.DataFrame:
+    """Within one pair of blocks: each document's best others, exactly.
+
+    Similarities are computed ``slice_rows`` documents at a time, so a
+    group of two large blocks never holds its whole similarity matrix.
+    """
     lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
     a = pdf[pdf["block"] == lo].drop_duplicates("document_id")
     b = pdf[pdf["block"] == hi].drop_duplicates("document_id")
-    va = np.stack(a["unit"].to_numpy()) if len(a) else np.zeros((0, 1))
-    vb = np.stack(b["unit"].to_numpy()) if len(b) else np.zeros((0, 1))
+    rows: list = []
+    if not len(a) or not len(b):
+        return pd.DataFrame(rows, columns=["document_id", "other_document_id", "score"])
+    va, vb = np.stack(a["unit"].to_numpy()), np.stack(b["unit"].to_numpy())
     ida, idb = a["document_id"].to_numpy(), b["document_id"].to_numpy()
-    rows = []
-
-    def best(src_ids, dst_ids, sims, same):
-        for i, sid in enumerate(src_ids):
-            s = sims[i]
-            keep = np.ones(len(dst_ids), dtype=bool)
-            if same:
-                keep[i] = False
-            cand = np.nonzero(keep)[0]
-            order = cand[np.lexsort((dst_ids[cand], -s[cand]))][:top]
-            rows.extend((sid, dst_ids[j], float(s[j])) for j in order)
-
-    if len(a) and len(b):
-        sims = va @ vb.T
-        best(ida, idb, sims, lo == hi)
-        if lo != hi:
-            best(idb, ida, sims.T, False)
+
+    def emit(src_vecs, src_ids, dst_vecs, dst_ids, same):
+        for s0 in range(0, len(src_vecs), slice_rows):
+            sims = src_vecs[s0:s0 + slice_rows] @ dst_vecs.T
+            exclude = np.arange(s0, s0 + len(sims)) if same else None
+            for i, best in enumerate(_best_per_row(sims, dst_ids, top, exclude)):
+                rows.extend((src_ids[s0 + i], dst_ids[j], float(sims[i, j])) for j in best)
+
+    emit(va, ida, vb, idb, lo == hi)
+    if lo != hi:
+        emit(vb, idb, va, ida, False)
     return pd.DataFrame(rows, columns=["document_id", "other_document_id", "score"])
 
 
@@ -495,9 +518,10 @@ def similar_documents(page_vectors: DataFrame, specs: DataFrame, top: int = 5,
 
     Exact all-pairs without a cross join: documents are hashed into blocks
     of about ``block_rows``; each pair of blocks is one group whose cosines
-    are one matrix product, and only each document's best ``top`` per block
-    pair leave the group. A group holds at most two blocks, whatever the
-    corpus size.
+    are matrix products over slices of ``SLICE_ROWS`` documents, and only
+    each document's best ``top`` per block pair leave the group. A group
+    holds at most two blocks, whatever the corpus size; each document is
+    copied into one group per block, so larger blocks mean fewer copies.
     """
     pv = page_vectors.where(F.col("collection_name") == collection)
     docs = document_vectors(pv, specs).where(F.exists("vector", lambda x: x != 0))

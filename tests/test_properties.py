@@ -186,3 +186,20 @@ def test_top_k_with_copies_across_partitions_matches_brute_force(spark, seed, k,
     want = sorted(scored, key=lambda p: (-scored[p], p))[:k]
     assert [round(scored[p], 9) for p in got] == [round(scored[p], 9) for p in want]
     assert len(got) == len(set(got)) == min(k, len(scored))
+
+
+def test_sliced_block_top_is_exact_under_ties():
+    import pandas as pd
+
+    from pagevec.operators.search import _block_top
+    rng = np.random.default_rng(3)
+    u = rng.integers(-2, 3, (40, 3)).astype(float)          # few distinct directions: many ties
+    u = u[np.abs(u).sum(axis=1) > 0]
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    ids = np.array([f"d{i:02d}" for i in range(len(u))])
+    pdf = pd.DataFrame({"document_id": ids, "unit": list(u), "block": 0, "lo": 0, "hi": 0})
+    got = _block_top(pdf, 5, slice_rows=7)
+    sims = u @ u.T
+    for i in range(len(u)):
+        want = sorted((j for j in range(len(u)) if j != i), key=lambda j: (-sims[i, j], ids[j]))[:5]
+        assert got[got.document_id == ids[i]].other_document_id.tolist() == [ids[j] for j in want]
