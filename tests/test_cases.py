@@ -109,6 +109,7 @@ def _specs(spark, dim=16):
 
 
 def _uploads(spark):
+    # Uploads made up for the tests, including a deliberately corrupt file (leading 0xFF byte).
     text = ("Seite " * 700).encode()     # about 4,200 characters: three pages
     rows = [(1, "/in/a.pdf", "a.pdf", None, "doc-a", text),
             (2, "/in/b.png", "b.png", None, None, b"tiny image"),

@@ -44,7 +44,7 @@ def test_images_come_out_rgb(spark, scratch):
     _png(os.path.join(scratch, "rgba.png"), 1, 1, 6, (10, 20, 30, 40))
     _png(os.path.join(scratch, "grey.png"), 1, 2, 0, (100,))
     with open(os.path.join(scratch, "broken.png"), "wb") as fh:
-        fh.write(b"this is not an image")
+        fh.write(b"this is not an image")      # a deliberately broken file, made up for the test
     pages, rejects = read_images(spark, scratch)
     got = {r.filename: (r.width, r.height, bytes(r.data)) for r in pages.collect()}
     assert got == {"rgb.png": (2, 1, bytes([10, 20, 30, 10, 20, 30])),

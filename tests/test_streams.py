@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
 
 def _rows(ids, hours=0):
+    """Uploads made up for the tests; every fifth one is deliberately corrupt (0xFF)."""
     out = []
     for i in ids:
         name = f"f{i}.pdf" if i % 3 else f"f{i}.png"
