@@ -24,6 +24,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A token matrix of 1024 x 128 floats is 512 KiB: the reader's default of
+    # 4,096 rows per batch would hold 2 GiB, 256 rows hold 128 MiB. Arrow
+    # batches to Python workers are already capped at 64 MiB by Spark.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streaming dedupe keeps one key per upload id; RocksDB keeps that state
     # off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
