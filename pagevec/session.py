@@ -81,13 +81,6 @@ def job_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return work_path(spark, job, tag)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(posixpath.join(checkpoint_root(spark), "rdd"))
-
-
 _SHIPPED: set[str] = set()
 
 
