@@ -346,3 +346,15 @@ def test_conflicting_metadata_lists_the_disagreeing_values(spark):
          ("p6", "pages-mini", [1.0], ("d3", "y.pdf", 1, 1, "pdf", 1, 1))], POINTS)
     got = [tuple(r) for r in catalog.conflicting_document_metadata(pts).collect()]
     assert got == [("d1", ["document.pdf", "scan.pdf"], [3, 4], 2)]
+
+
+def test_created_collection_carries_its_spec(spark, scratch):
+    specs = spark.createDataFrame([("pages-main", 128, "COSINE")], SPECS)
+    out = {r.collection_name: r.action for r in collection.ensure_collection(
+        spark, specs, [("pages-main", 128, "COSINE"), ("pages-new", 64, "COSINE")], scratch).collect()}
+    assert out == {"pages-main": "exists", "pages-new": "created"}
+    created = spark.read.parquet(os.path.join(scratch, "pages-new", "batch=init"))
+    meta = created.schema["vector"].metadata
+    assert (meta["vector_dimension"], meta["distance_metric"]) == (64, "COSINE")
+    assert store.read_points(spark, store.collection_url(scratch, "pages-new")).count() == 0
+    assert not os.path.exists(os.path.join(scratch, "pages-main"))
