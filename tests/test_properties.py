@@ -203,3 +203,13 @@ def test_sliced_block_top_is_exact_under_ties():
     for i in range(len(u)):
         want = sorted((j for j in range(len(u)) if j != i), key=lambda j: (-sims[i, j], ids[j]))[:5]
         assert got[got.document_id == ids[i]].other_document_id.tolist() == [ids[j] for j in want]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=50), st.integers(1, 6))
+def test_distinct_by_key_equals_distinct(spark, keys, parts):
+    from pagevec.operators.common import distinct_by_key
+    rows = [(k, f"value-{k}", bytes([k]) * (k + 1)) for k in keys]     # equal keys are copies
+    df = spark.createDataFrame(rows, "k long, v string, b binary").repartition(parts)
+    got = sorted((r.k, r.v, bytes(r.b)) for r in distinct_by_key(df, "k").collect())
+    assert got == sorted(set(rows))
