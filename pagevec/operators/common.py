@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
@@ -14,6 +14,27 @@ from pagevec.session import work_path
 # counted before the join; a larger side takes the shuffle join instead.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Folders written by this process and not deleted yet.
+_WRITTEN: set[str] = set()
+
+
+def write_intermediate(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder under the shared checkpoint folder; returns
+    it read back, and the folder for ``delete_intermediate``."""
+    spark = df.sparkSession
+    path = work_path(spark, "_intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    _WRITTEN.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def delete_intermediate(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_intermediate`` made in this process."""
+    if path in _WRITTEN:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        _WRITTEN.discard(path)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder
@@ -24,10 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     never matched to an older result over the same input folder, and holds
     no executor memory after use.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "_intermediate", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_intermediate(df)[0]
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
-from pagevec.operators.common import distinct_points, materialize
+from pagevec.operators.common import distinct_points
+from pagevec.operators.graph import connected_components
 from pagevec.operators.vectors import valid_points
 from pagevec.session import ship_library
 from pagevec.sources.tables import read_table
@@ -166,33 +167,6 @@ NEAR_PAIRS_SQL = """
 NEAR_DUPLICATE_PAGES_SQL = NEAR_PAIRS_SQL
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for an undirected edge list ``(src, dst)``.
-
-    Labels start as the node itself and each round takes the smallest label
-    among a node and its neighbours, until no label changes. Rounds are
-    bounded by the graph's diameter; each round's labels are written once to
-    the shared checkpoint folder and read back, so lineage stays short and a
-    lost executor costs at most one round.
-    """
-    both = materialize(edges.select(F.col("src"), F.col("dst"))
-                       .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                       .distinct())
-    labels = materialize(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), F.col("label")))
-        updated = materialize(labels.unionByName(offered).groupBy("node")
-                              .agg(F.min("label").alias("label")))
-        changed = (updated.alias("u").join(labels.alias("l"), "node")
-                   .where(F.col("u.label") != F.col("l.label")).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def duplicate_page_groups(page_vectors: DataFrame, specs: DataFrame,
                           threshold: float = THRESHOLD) -> DataFrame:
     """Clusters of near-duplicate pages: connected components of the pairs.

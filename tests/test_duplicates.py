@@ -78,3 +78,12 @@ def test_hashed_pairs_are_true_and_recall_exact_pairs(spark):
     assert len(got) == len(approx)
     assert got <= exact
     assert len(got) >= 0.95 * len(exact)
+
+
+def test_long_chain_is_one_component(spark):
+    """A chain far longer than any fixed number of hops, a self-loop and a null end."""
+    from pagevec.operators.graph import connected_components
+    edges = [(i + 1, i) for i in range(200)] + [(500, 500), (None, 3)]
+    got = {r.node: r.label for r in
+           connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{i: 0 for i in range(201)}, 500: 500}

@@ -101,7 +101,7 @@ def test_scroll_matches_brute_force(spark, ids, limit):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)), min_size=1, max_size=40))
 def test_components_match_union_find(spark, edges):
-    from pagevec.operators.duplicates import connected_components
+    from pagevec.operators.graph import connected_components
     parent = {}
 
     def find(x):
