@@ -11,6 +11,8 @@ import hashlib
 import io
 import os
 import posixpath
+import re
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -49,12 +51,16 @@ def build_session(master: str | None = None, app_name: str = "pagevec",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session; a job cannot run without it,
-    because its outputs must survive the loss of any executor.
+    On a cluster a job cannot run without it, because its outputs must
+    survive the loss of any executor. In local mode, where driver and tasks
+    are one process, a new temporary folder serves if none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagevec-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
