@@ -123,19 +123,33 @@ def forest(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[
     return edges
 
 
-def _edge_frame(ids: np.ndarray, edges: list[tuple[int, int]]) -> pd.DataFrame:
+def _edge_frame(ids: np.ndarray, edges: list[tuple[int, int]] | np.ndarray) -> pd.DataFrame:
     pairs = np.asarray(edges, np.int64).reshape(-1, 2)
     return pd.DataFrame({"src": ids[pairs[:, 0]], "dst": ids[pairs[:, 1]]})
 
 
 def possible_links(percent: int) -> Callable:
-    """Grouped function: a forest over the pairs of a bucket whose odd sketches are close enough."""
+    """Grouped function over the rows of many buckets: for each, a forest over the pairs whose
+    odd sketches are close enough."""
     most = most_differing_bits(percent)
 
-    def run(bucket: pd.DataFrame) -> pd.DataFrame:
-        bits = np.frombuffer(b"".join(bucket["sketch"]), np.uint64).reshape(len(bucket), -1)
-        near = lambda i, others: np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64) <= most
-        return _edge_frame(bucket["node"].to_numpy(), forest(len(bucket), near))
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["band", "key"], kind="stable")
+        nodes, keys = rows["node"].to_numpy(), rows[["band", "key"]].to_numpy()
+        bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        starts = np.nonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))[0]
+        sizes = np.diff([*starts, len(rows)])
+
+        def close(i, j):
+            return np.bitwise_count(bits[i] ^ bits[j]).sum(axis=-1, dtype=np.int64) <= most
+
+        pairs = starts[sizes == 2]  # Most buckets are pairs, judged all at once.
+        pairs = pairs[close(pairs, pairs + 1)]
+        edges = [np.stack([pairs, pairs + 1], axis=1)]
+        for at, n in zip(starts[sizes > 2], sizes[sizes > 2]):
+            edges.append(np.asarray(forest(n, lambda i, others: close(at + i, at + others)),
+                                    np.int64).reshape(-1, 2) + at)
+        return _edge_frame(nodes, np.concatenate(edges))
     return run
 
 
@@ -198,7 +212,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     # Sets alone in their band leave before sketches travel.
     met = (nodes.select("node", F.posexplode("bands").alias("band", "key"))
            .withColumn("met", F.count("*").over(Window.partitionBy("band", "key"))).where("met > 1"))
-    maybe = (met.join(nodes.select("node", "sketch"), "node").groupBy("band", "key")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    maybe = (met.join(nodes.select("node", "sketch"), "node")
+             .groupBy(F.pmod(F.xxhash64("band", "key"), F.lit(8 * tasks)).alias("chunk"))
              .applyInPandas(possible_links(percent), "src long, dst long"))
     groups = connected_components(maybe).join(nodes.select("node", "n_shingles", *prints), "node")
     members = docs.join(_blocks(groups).hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
