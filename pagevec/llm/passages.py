@@ -165,6 +165,18 @@ def _members(parts: list[bytes] | None) -> np.ndarray:
     return np.frombuffer(b"".join(parts or []), np.uint64)
 
 
+def _region(words: np.ndarray, window: int, starts: np.ndarray) -> np.ndarray:
+    """The smallest hash of a short run in each window that begins at ``starts``.
+
+    Equal windows have the same one, and so have most neighbours: a passage's
+    windows go to few buckets, and few replies come back for it.
+    """
+    run = max(window // 10, 1)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    return np.lib.stride_tricks.sliding_window_view(window_hashes(words, run), window - run + 1)[starts].min(axis=1)
+
+
 def extend_hits(window: int, buckets: int) -> Callable:
     """Arrow-batch function from (doc_id, text, hits) to the full windows around the hits.
 
@@ -178,7 +190,7 @@ def extend_hits(window: int, buckets: int) -> Callable:
         for batch in batches:
             hits = iter(batch.column(2).to_pylist())
             for docs in _slices(batch):
-                ids, keys, checks = [], [], []
+                ids, keys, checks, regions = [], [], [], []
                 for doc, words in docs:
                     hit = np.isin(_keys(window_hashes(words, block), buckets), _members(next(hits)))
                     before = np.concatenate([[0], np.cumsum(hit)])
@@ -187,14 +199,15 @@ def extend_hits(window: int, buckets: int) -> Callable:
                     at = np.nonzero(before[starts + window - block + 1] > before[starts])[0]
                     keys.append(window_hashes(words, window)[at])
                     checks.append(window_hashes(mix(words ^ salt), window)[at])
+                    regions.append(_region(words, window, at))
                     ids.append(np.full(len(at), doc, np.int64))
-                ids, keys, checks = map(np.concatenate, (ids, keys, checks))
+                ids, keys, checks, regions = map(np.concatenate, (ids, keys, checks, regions))
                 order = np.lexsort((ids, keys))
-                ids, keys, checks = ids[order], keys[order], checks[order]
+                ids, keys, checks, regions = ids[order], keys[order], checks[order], regions[order]
                 first = _groups(keys)
                 smallest = np.repeat(ids[first], np.diff([*first, len(keys)]))
                 later = ids != smallest
-                bucket = keys[first] % np.uint64(buckets)
+                bucket = regions[first] % np.uint64(buckets)
                 out = [(int(b), 0, *(x[first][bucket == b].tobytes() for x in (keys, ids, checks)))
                        for b in np.unique(bucket)]
                 order = np.argsort(ids[later], kind="stable")
