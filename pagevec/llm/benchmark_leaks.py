@@ -87,12 +87,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
                        .join(bounded_broadcast(anchors.distinct()), "shingle")
                        .groupBy("doc_id", "version")
                        .agg(F.collect_set(F.struct("start", "length")).alias("hits")))
-    touched = (docs.join(hits.hint("shuffle_hash"), "doc_id").where(F.xxhash64("text") == F.col("version"))
-               .select("doc_id", "hits", shingles("text").alias("all")))
     # Each window is cut out where its document's shingles are; only windows go on.
-    cut = F.transform("hits", lambda h: F.struct(h["start"].alias("start"),
-                                                 F.slice("all", h["start"] + 1, h["length"]).alias("window")))
-    windows = materialize(touched.select("doc_id", cut.alias("cut")).select("doc_id", F.inline("cut"))
+    cut = let(shingles("text"), lambda all: F.transform("hits", lambda h: F.struct(
+        h["start"].alias("start"), F.slice(all, h["start"] + 1, h["length"]).alias("window"))))
+    touched = (docs.join(hits.hint("shuffle_hash"), "doc_id").where(F.xxhash64("text") == F.col("version"))
+               .select("doc_id", cut.alias("cut")))
+    windows = materialize(touched.select("doc_id", F.inline("cut"))
                           .withColumn("print", simhash(F.col("window"))))
     index = bounded_broadcast(known.select("item_id", "item", "item_print", F.explode(F.array_distinct("item")).alias(
         "shingle"), bit_blocks("item_print").alias("blocks")).withColumn("block", F.explode("blocks")).drop("blocks"))
