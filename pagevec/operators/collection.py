@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import (bounded_broadcast, distinct_by_key, latest_writes)
 from pagevec.operators.vectors import COLUMN_MEAN_SQL
-from pagevec.session import job_path
+from pagevec.session import job_path, run_path
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
@@ -187,13 +187,13 @@ def delete_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all deletion requests; write and return the new version."""
     out = delete_documents(read_table(spark, tables_dir, "page_vectors"),
                            read_table(spark, tables_dir, "delete_requests"))
-    return store.write_version(out, job_path(spark, "delete_documents", tables_dir))
+    return store.write_version(out, run_path(spark, "delete_documents"))
 
 
 def compact_collection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the points once per point id as a new version and return it. Reads ``page_vectors``."""
     out = compact(read_table(spark, tables_dir, "page_vectors"))
-    return store.write_version(out, job_path(spark, "compact_collection", tables_dir))
+    return store.write_version(out, run_path(spark, "compact_collection"))
 
 
 def upsert_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def upsert_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``tables_dir``."""
     out = upsert_points(read_table(spark, tables_dir, "page_vectors"),
                         incoming_points(read_table(spark, tables_dir, "page_tokens")))
-    return store.write_version(out, job_path(spark, "upsert_points", tables_dir))
+    return store.write_version(out, run_path(spark, "upsert_points"))
 
 
 def replace_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +212,7 @@ def replace_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = replace_documents(read_table(spark, tables_dir, "page_vectors"),
                             read_table(spark, tables_dir, "page_tokens"),
                             read_table(spark, tables_dir, "ingest_runs"))
-    return store.write_version(out, job_path(spark, "replace_documents", tables_dir))
+    return store.write_version(out, run_path(spark, "replace_documents"))
 
 
 ENSURE_COLLECTION_SQL = """

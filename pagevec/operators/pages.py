@@ -348,7 +348,7 @@ def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFram
                 except Exception as exc:  # a bad file rejects only itself
                     yield pd.DataFrame({"upload_id": [uid], "page_number": [None],
                                         "total_pages": [None], "width": [None], "height": [None],
-                                        "data": [None], "detail": [str(exc)[:200]]})
+                                        "data": [None], "detail": [str(exc)]})
                     continue
                 yield pd.DataFrame({
                     "upload_id": [uid] * len(pages),

@@ -22,7 +22,7 @@ from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import matrices_from_arrow
 from pagevec.operators.common import bounded_broadcast, distinct_points, materialize, specs_side
 from pagevec.operators.vectors import document_vectors
-from pagevec.session import job_path, ship_library
+from pagevec.session import run_path, ship_library
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
@@ -602,7 +602,7 @@ def maxsim_rerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_search_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the 8-bit index (written once), then search it."""
     points = read_table(spark, tables_dir, "page_vectors")
-    path = job_path(spark, "quantized_index", tables_dir)
+    path = run_path(spark, "quantized_index")
     index = store.write_version(quantized_index(points, read_table(spark, tables_dir,
                                                                    "collection_specs")), path)
     return approx_search_pages(index, points, read_table(spark, tables_dir, "search_requests"))

@@ -15,7 +15,7 @@ from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import with_page_facts
 from pagevec.operators.common import (bounded_broadcast, distinct_points, materialize,
                                       specs_side, superseded_writes)
-from pagevec.session import job_path
+from pagevec.session import run_path
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
@@ -415,17 +415,17 @@ def check_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every point; failing points are written to a rejects table."""
     result = check_dimension(read_table(spark, tables_dir, "page_vectors"),
                              read_table(spark, tables_dir, "collection_specs"))
-    path = job_path(spark, "check_dimension", tables_dir)
+    path = run_path(spark, "check_dimension")
     store.write_once(result, path)
     written = spark.read.parquet(path)
-    store.write_once(written.where(~F.col("ok")), job_path(spark, "check_dimension_rejects", tables_dir))
+    store.write_once(written.where(~F.col("ok")), run_path(spark, "check_dimension_rejects"))
     return written
 
 
 def validate_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit points; failing points are written to a quarantine table."""
     result = validate_points(read_table(spark, tables_dir, "page_vectors"))
-    path = job_path(spark, "validate_points_quarantine", tables_dir)
+    path = run_path(spark, "validate_points_quarantine")
     store.write_once(result, path)
     return spark.read.parquet(path)
 
@@ -433,8 +433,8 @@ def validate_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_page_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate pages; write the clean and quarantine tables, return the latter."""
     clean, quarantine = validate_page_tokens(read_table(spark, tables_dir, "page_tokens"))
-    qpath = job_path(spark, "validate_page_tokens_quarantine", tables_dir)
-    cpath = job_path(spark, "validate_page_tokens_clean", tables_dir)
+    qpath = run_path(spark, "validate_page_tokens_quarantine")
+    cpath = run_path(spark, "validate_page_tokens_clean")
     store.write_once(quarantine, qpath)
     store.write_once(clean, cpath)
     return spark.read.parquet(qpath)

@@ -26,7 +26,7 @@ from pagevec.operators.common import bounded_broadcast, distinct_by_key
 from pagevec.operators.exports import write_manifests, write_matrices
 from pagevec.operators.pages import HashEncoder, TextRenderer, hash_tokens_sql
 from pagevec.operators.uploads import latest_per_path
-from pagevec.session import job_path
+from pagevec.session import run_path
 from pagevec.sources import store
 from pagevec.sources.tables import read_table
 
@@ -112,5 +112,5 @@ FROM s GROUP BY path, pdf_name, total_pages"""
 def export_pdf_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the inbox PDFs; return one manifest row per exported file."""
     manifests, _ = export_pdf_embeddings(read_table(spark, tables_dir, "uploads"),
-                                         job_path(spark, "export_pdf_embeddings", tables_dir))
+                                         run_path(spark, "export_pdf_embeddings"))
     return manifests

@@ -13,6 +13,7 @@ import os
 import posixpath
 import re
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -87,6 +88,12 @@ def job_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return work_path(spark, job, tag)
 
 
+def run_path(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of ``job``, so that a rerun over changed tables
+    never meets an earlier result."""
+    return work_path(spark, job, uuid.uuid4().hex)
+
+
 _SHIPPED: set[str] = set()
 
 
