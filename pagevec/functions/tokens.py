@@ -87,10 +87,6 @@ def column_mean(tokens: Column | str) -> Column:
     return F.when(t.isNotNull() & (n > 0) & (dim > 0), pooled)
 
 
-def to_double_array(vector: Column | str) -> Column:
-    return F.transform(_col(vector), lambda x: x.cast("double"))
-
-
 def to_float_array(vector: Column | str) -> Column:
     return F.transform(_col(vector), lambda x: x.cast("float"))
 

@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevec.functions import tokens as tk
 from pagevec.session import work_path
 
 # Largest number of rows a join side may have to be broadcast. Sides are
@@ -82,11 +81,6 @@ def specs_side(specs: DataFrame) -> DataFrame:
                                           "distance_metric"), max_rows=100_000, cheap=True)
 
 
-def valid_pages(page_tokens: DataFrame) -> DataFrame:
-    """Rows whose matrix is non-null, non-empty, rectangular and finite."""
-    return page_tokens.where(tk.is_valid_matrix("tokens"))
-
-
 def superseded_writes(pages: DataFrame) -> DataFrame:
     """Keys of rows that another row of the same run, document and page
     number replaces because it has a higher ``page_id``.

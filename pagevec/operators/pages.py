@@ -5,7 +5,7 @@ The renderer, decoder and encoder are injected. Each has two faces:
 * a Column face (``page_bytes`` / ``encode_pages``) that Spark evaluates in
   the JVM, used by the text stand-ins below; and
 * a Python face (``render`` / ``decode`` / ``encode``) for real libraries,
-  run on executors through Arrow batches (``mapInPandas``), with the model
+  run on executors through Arrow batches, page by page, with the model
   built once per Python worker.
 
 The stand-ins make the jobs testable without a PDF renderer or a model:
@@ -16,7 +16,9 @@ derives token cells from MD5 digests. Their vectors carry no meaning.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+import io
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -160,8 +162,10 @@ def explode_pages(uploads: DataFrame, renderer: TextRenderer | None = None,
                         raster_from_bytes(F.col("b")).alias("data"))
 
 
-def load_images(uploads: DataFrame, decoder: TextDecoder | None = None) -> DataFrame:
+def load_images(uploads: DataFrame, decoder: TextDecoder | PythonPages | None = None) -> DataFrame:
     """Each image upload as page 1 of 1 in RGB; undecodable files give no row."""
+    if isinstance(decoder, PythonPages):
+        return read_rasters(uploads, decoder).where("detail is null").drop("detail")
     decoder = decoder or TextDecoder()
     imgs = _in_scope(uploads, ("image",)).select(
         "upload_id", F.get(decoder.page_bytes(F.col("content")), 0).alias("b"))
@@ -179,7 +183,14 @@ def embed_pages(page_images: DataFrame, encoder: HashEncoder | None = None) -> D
 
 
 # ---------------------------------------------------------------- Python path
-_ENCODERS: dict[int, object] = {}
+_ENCODERS: dict[str, object] = {}
+
+
+def worker_encoder(key: str, factory: Callable[[], object]):
+    """The encoder of this Python worker, built by the first task that asks for it."""
+    if key not in _ENCODERS:
+        _ENCODERS[key] = factory()
+    return _ENCODERS[key]
 
 
 def encode_with_python(page_images: DataFrame, encoder_factory: Callable[[], object],
@@ -191,13 +202,11 @@ def encode_with_python(page_images: DataFrame, encoder_factory: Callable[[], obj
     encoder is built once per Python worker and fed ``batch_size`` pages at
     a time; a factory that fails fails the job.
     """
-    key = id(encoder_factory)
+    key = uuid.uuid4().hex
     ship_library(page_images.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        enc = _ENCODERS.get(key)
-        if enc is None:
-            enc = _ENCODERS[key] = encoder_factory()
+        enc = worker_encoder(key, encoder_factory)
         for pdf in batches:
             out = []
             for start in range(0, len(pdf), batch_size):
@@ -222,146 +231,182 @@ def byte_raster(page: bytes) -> np.ndarray:
 
 
 def npy_image(page: bytes) -> np.ndarray:
-    """A page payload written by ``PythonRenderer``: an ``.npy`` RGB array."""
-    import io
+    """A page payload written by ``PythonRenderer`` or ``PythonDecoder``: an ``.npy`` RGB array."""
     return np.load(io.BytesIO(page), allow_pickle=False)
 
 
-class PythonRenderer:
-    """Give a Python PDF renderer the frame face used by the ingest plan.
+def page_image(page: bytes) -> np.ndarray:
+    """A page payload of either kind: an ``.npy`` array, or the stand-in's bytes as a raster."""
+    return npy_image(page) if page[:6] == b"\x93NUMPY" else byte_raster(page)
+
+
+class PythonPages:
+    """Files of one type turned into page images by a Python library, on the executors.
 
-    ``renderer.render(content, dpi)`` returns the page rasters of one file
-    (H × W × 3 uint8) or raises. Files are rendered on the executors in
-    Arrow batches; each page travels as ``.npy`` bytes, to be turned back
-    into an array by the encoder's ``to_image`` (``npy_image``). A file that
-    fails to render gets null pages and is rejected with stage 'render'.
+    ``load(content)`` returns the rasters (H × W × 3 uint8) of one file, as a
+    list or as a sequence that makes each page when it is asked for. Every page
+    leaves at once as a row of its own, as ``.npy`` bytes. A file that ``load``
+    fails on is left without pages, with the error's text.
     """
 
-    def __init__(self, renderer, dpi: int = 200):
-        self.renderer = renderer
-        self.dpi = dpi
+    def __init__(self, file_type: str, load: Callable[[bytes], Sequence[np.ndarray]]):
+        self.file_type = file_type
+        self.load = load
 
-    def render_frame(self, df: DataFrame, content_col: str, type_col: str, out_col: str) -> DataFrame:
-        ship_library(df.sparkSession)
-        renderer, dpi = self.renderer, self.dpi
-        names = [n for n in df.columns if n != out_col]
-        out_type = pa.list_(pa.binary())
+    def read_pages(self, files: DataFrame, content: str) -> DataFrame:
+        """``files`` (file_type, the column ``content`` with the bytes, total_pages int, pos int, page_bytes,
+        error and any other columns) with each file of this type replaced by its pages."""
+        ship_library(files.sparkSession)
+        file_type, load = self.file_type, self.load
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import io
             for batch in batches:
-                contents = batch.column(content_col).to_pylist()
-                kinds = batch.column(type_col).to_pylist()
-                pages: list = []
-                for content, kind in zip(contents, kinds):
-                    if kind != "pdf" or content is None:
-                        pages.append(None)
-                        continue
-                    try:
-                        rendered = renderer.render(bytes(content), dpi)
-                    except Exception:  # the file is rejected, the batch goes on
-                        pages.append(None)
-                        continue
-                    payloads = []
-                    for img in rendered:
-                        buf = io.BytesIO()
-                        np.save(buf, np.ascontiguousarray(img, dtype=np.uint8), allow_pickle=False)
-                        payloads.append(buf.getvalue())
-                    pages.append(payloads or None)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(n) for n in names] + [pa.array(pages, type=out_type)],
-                    names=names + [out_col])
+                mine = np.array([t == file_type for t in batch.column("file_type").to_pylist()], bool)
+                if not mine.all():
+                    yield batch.filter(pa.array(~mine))
+                for row in np.nonzero(mine)[0]:
+                    yield from file_pages(batch.slice(int(row), 1), content, load)
+
+        return files.mapInArrow(run, files.schema)
+
+
+def file_pages(file: pa.RecordBatch, content: str,
+               load: Callable[[bytes], Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The rows of one file's pages, or one row with the error."""
+    def row(**values) -> pa.RecordBatch:
+        values = {content: None, "total_pages": None, "pos": None, "page_bytes": None, "error": None} | values
+        return pa.RecordBatch.from_arrays(
+            [pa.array([values[f.name]], f.type) if f.name in values else file.column(f.name) for f in file.schema],
+            schema=file.schema)
+
+    try:
+        images = load(file.column(content)[0].as_py() or b"")
+        if not len(images):
+            raise ValueError("no pages")
+        for at in range(len(images)):
+            payload = io.BytesIO()
+            np.save(payload, np.ascontiguousarray(images[at], dtype=np.uint8), allow_pickle=False)
+            yield row(total_pages=len(images), pos=at, page_bytes=payload.getvalue())
+    except Exception as exc:  # The file is rejected, the others go on.
+        yield row(error=str(exc) or type(exc).__name__)
+
+
+class PythonRenderer(PythonPages):
+    """PDF pages from a Python renderer whose ``render(content, dpi)`` returns the rasters."""
+
+    def __init__(self, renderer, dpi: int = 200):
+        super().__init__("pdf", lambda content: renderer.render(content, dpi))
 
-        fields = [f for f in df.schema.fields if f.name != out_col]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        return df.mapInArrow(run, f"{ddl}, `{out_col}` array<binary>")
+
+class PythonDecoder(PythonPages):
+    """Images from a Python codec whose ``decode(content)`` returns one raster."""
+
+    def __init__(self, decoder):
+        super().__init__("image", lambda content: [decoder.decode(content)])
 
 
 class PythonPageEncoder:
     """Give a Python encoder the ``encode_pages`` face used by the ingest plan.
 
-    ``encoder_factory()`` builds the encoder once per Python worker; its
-    ``encode(images)`` maps RGB arrays to float32 T × D matrices. Page
-    payloads become images through ``to_image`` (by default the stand-in
-    1 × n raster). Pages go through in Arrow batches of ``batch_size``;
-    every other column passes through untouched. ``counter``, a Spark
-    accumulator, if given, counts encoded pages.
+    ``encoder_factory()`` builds the encoder once per Python worker; one that
+    fails fails the job. Its ``encode(images)`` maps RGB arrays to float32
+    T × D matrices. Page payloads become images through ``to_image``. Pages go
+    through in batches of ``batch_size``; every other column passes through
+    untouched. If a batch fails, its pages are tried one by one, and a page that
+    fails has no matrix, and the error's text in the column ``error`` if there
+    is one. ``counter``, a Spark accumulator, if given, counts encoded pages.
     """
 
     def __init__(self, encoder_factory: Callable[[], object], batch_size: int = 8,
-                 to_image: Callable[[bytes], np.ndarray] = byte_raster, counter=None):
+                 to_image: Callable[[bytes], np.ndarray] = page_image, counter=None):
         self.encoder_factory = encoder_factory
         self.batch_size = batch_size
         self.to_image = to_image
         self.counter = counter
+        self.key = uuid.uuid4().hex
 
     def encode_pages(self, df: DataFrame, page_col: str, out_col: str) -> DataFrame:
         ship_library(df.sparkSession)
-        factory, size, to_image, counter = (self.encoder_factory, self.batch_size,
-                                            self.to_image, self.counter)
-        key = id(factory)
-        names = df.columns
-        out_type = pa.list_(pa.list_(pa.float32()))
+        key, factory, size, to_image, counter = (self.key, self.encoder_factory, self.batch_size,
+                                                 self.to_image, self.counter)
+        fields = [f for f in df.schema.fields if f.name != out_col]
+        names = [f.name for f in fields]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            enc = _ENCODERS.get(key)
-            if enc is None:
-                enc = _ENCODERS[key] = factory()
+            enc = worker_encoder(key, factory)
             for batch in batches:
                 pages = batch.column(page_col).to_pylist()
-                tokens: list = [None] * len(pages)
-                todo = [i for i, p in enumerate(pages) if p is not None]
-                for start in range(0, len(todo), size):
-                    chunk = todo[start:start + size]
-                    mats = enc.encode([to_image(pages[i]) for i in chunk])
-                    for i, m in zip(chunk, mats):
-                        tokens[i] = np.asarray(m, dtype=np.float32).tolist()
+                matrices, errors = encode_each(enc, pages, to_image, size)
                 if counter is not None:
-                    counter.add(len(todo))
-                cols = [batch.column(n) for n in names if n != out_col]
-                yield pa.RecordBatch.from_arrays(
-                    cols + [pa.array(tokens, type=out_type)],
-                    names=[n for n in names if n != out_col] + [out_col])
+                    counter.add(sum(m is not None for m in matrices))
+                columns = {n: batch.column(n) for n in names}
+                if "error" in columns:
+                    columns["error"] = pa.array([new or old for new, old in zip(errors, columns["error"].to_pylist())],
+                                                pa.string())
+                columns[out_col] = pa.array(matrices, pa.list_(pa.list_(pa.float32())))
+                yield pa.RecordBatch.from_pydict(columns)
 
-        fields = [f for f in df.schema.fields if f.name != out_col]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         return df.mapInArrow(run, f"{ddl}, `{out_col}` array<array<float>>")
 
 
-def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFrame:
-    """Render PDF uploads with a Python renderer on the executors.
+def encode_each(encoder, pages: list[bytes | None], to_image: Callable[[bytes], np.ndarray],
+                size: int) -> tuple[list, list]:
+    """Each page's matrix and error; both None for a page without a payload."""
+    matrices, errors = [None] * len(pages), [None] * len(pages)
+
+    def encode(some: list[int]) -> None:
+        for i, m in zip(some, encoder.encode([to_image(pages[i]) for i in some]), strict=True):
+            matrices[i] = np.asarray(m, dtype=np.float32).tolist()
+
+    todo = [i for i, page in enumerate(pages) if page is not None]
+    for start in range(0, len(todo), size):
+        chunk = todo[start:start + size]
+        try:
+            encode(chunk)
+        except Exception:  # One page may spoil the batch: find out which.
+            for i in chunk:
+                try:
+                    encode([i])
+                except Exception as exc:
+                    matrices[i], errors[i] = None, str(exc) or type(exc).__name__
+    return matrices, errors
+
 
-    ``renderer.render(content, dpi)`` returns the page rasters. Pages are
-    yielded one file at a time, so a long PDF never sits whole in a batch.
-    Files that fail to render are returned with ``page_number`` null and the
-    error text in ``detail``.
+def read_rasters(uploads: DataFrame, reader: PythonPages) -> DataFrame:
+    """Page images of the uploads of ``reader``'s type, made on the executors.
+
+    Every page leaves as soon as it is made, so a long PDF never sits whole in
+    a batch. A file that fails has a row with the error in ``detail``
+    and no page number.
     """
     ship_library(uploads.sparkSession)
+    load = reader.load
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for uid, content in zip(pdf["upload_id"], pdf["content"]):
+        for files in batches:
+            for upload, content in zip(files["upload_id"], files["content"]):
+                row = dict.fromkeys(("page_number", "total_pages", "width", "height", "data", "detail"))
                 try:
-                    pages = renderer.render(bytes(content), dpi)
-                    if not pages:
+                    images = load(bytes(content or b""))
+                    if not len(images):
                         raise ValueError("no pages")
-                except Exception as exc:  # a bad file rejects only itself
-                    yield pd.DataFrame({"upload_id": [uid], "page_number": [None],
-                                        "total_pages": [None], "width": [None], "height": [None],
-                                        "data": [None], "detail": [str(exc)]})
-                    continue
-                yield pd.DataFrame({
-                    "upload_id": [uid] * len(pages),
-                    "page_number": list(range(1, len(pages) + 1)),
-                    "total_pages": [len(pages)] * len(pages),
-                    "width": [p.shape[1] for p in pages], "height": [p.shape[0] for p in pages],
-                    "data": [np.ascontiguousarray(p, dtype=np.uint8).tobytes() for p in pages],
-                    "detail": [None] * len(pages)})
-
-    schema = ("upload_id long, page_number int, total_pages int, width int, height int, "
-              "data binary, detail string")
-    return (_in_scope(uploads, ("pdf",)).select("upload_id", "content")
-            .mapInPandas(run, schema))
+                    for at in range(len(images)):
+                        image = np.ascontiguousarray(images[at], dtype=np.uint8)
+                        yield pd.DataFrame([{"upload_id": upload, **row, "page_number": at + 1,
+                                             "total_pages": len(images), "width": image.shape[1],
+                                             "height": image.shape[0], "data": image.tobytes()}])
+                except Exception as exc:  # A bad file rejects only itself.
+                    yield pd.DataFrame([{"upload_id": upload, **row, "detail": str(exc) or type(exc).__name__}])
+
+    return (_in_scope(uploads, (reader.file_type,)).select("upload_id", "content")
+            .mapInPandas(run, "upload_id long, page_number int, total_pages int, width int, height int, "
+                              "data binary, detail string"))
+
+
+def render_with_python(uploads: DataFrame, renderer, dpi: int = 200) -> DataFrame:
+    """Render PDF uploads with a Python renderer, whose ``render(content, dpi)`` returns the rasters."""
+    return read_rasters(uploads, PythonRenderer(renderer, dpi))
 
 
 # ---------------------------------------------------------------- DuckDB SQL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagevec.functions import files as fl
 from pagevec.functions import ids
-from pagevec.operators.common import distinct_by_key
+from pagevec.operators.common import distinct_by_key, materialize
 from pagevec.sources.tables import read_table
 
 # Run id used by the registered jobs; a different run id generates new ids.
@@ -195,23 +195,15 @@ def out_of_order_uploads(uploads: DataFrame, buckets: int | None = None) -> Data
     """Uploads that arrived before an upload delivered ahead of them.
 
     A running maximum over all uploads in id order is computed without a
-    single-partition window: ids are cut into ranges at approximate
-    quantiles, each range runs its own window, and the maxima of earlier
-    ranges (one row per range) are added back with a broadcast join.
+    single-partition window: rows are written once in ranges of ids, each range
+    runs its own window, and the maxima of earlier ranges (one row per range)
+    are added back with a broadcast join. Copies of an upload share its range
+    and don't count as delivered ahead of it.
     """
-    spark = uploads.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    u = uploads.select("upload_id", "received_at")
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(u.approxQuantile("upload_id", probabilities, 0.001))) if probabilities else []
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col("upload_id") > F.lit(int(c)), F.lit(i + 1)).otherwise(bucket)
-    keyed = (u.withColumn("bucket", bucket)
-             .repartition(buckets, "bucket")
-             .dropDuplicates(["bucket", "upload_id"]))
-    in_range = Window.partitionBy("bucket").orderBy("upload_id").rowsBetween(
-        Window.unboundedPreceding, -1)
+    buckets = buckets or int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = materialize(uploads.select("upload_id", "received_at").repartitionByRange(buckets, "upload_id")
+                        .withColumn("bucket", F.spark_partition_id()))
+    in_range = Window.partitionBy("bucket").orderBy("upload_id").rangeBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("local_max", F.max("received_at").over(in_range))
     range_max = keyed.groupBy("bucket").agg(F.max("received_at").alias("range_max"))
     earlier = (range_max.withColumn("prior_max", F.max("range_max").over(
@@ -220,7 +212,7 @@ def out_of_order_uploads(uploads: DataFrame, buckets: int | None = None) -> Data
     out = (local.join(F.broadcast(earlier), "bucket")
            .withColumn("max_earlier", F.greatest("local_max", "prior_max")))
     return (out.where(F.col("received_at") < F.col("max_earlier"))
-            .select("upload_id", "received_at", "max_earlier"))
+            .select("upload_id", "received_at", "max_earlier").dropDuplicates(["upload_id"]))
 
 
 OUT_OF_ORDER_UPLOADS_SQL = f"""

@@ -134,14 +134,6 @@ SELECT page_id, {_uuid_sql("concat_ws(chr(31), 'page', page_id::VARCHAR)")} AS p
 FROM page_tokens WHERE {VALID_MATRIX_SQL}"""
 
 
-def as_stored_points(points: DataFrame, collection: str) -> DataFrame:
-    """Shape built points as collection rows: id, collection, vector, payload."""
-    return points.select(
-        "point_id", F.lit(collection).alias("collection_name"), "vector",
-        F.struct("document_id", "filename", "page_number", "total_pages", "file_type",
-                 "tokens_per_page", "embedding_dimension").alias("payload"))
-
-
 # ---------------------------------------------------------------- points
 def check_dimension(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
     """Check each point against its collection; the first failed rule wins."""
@@ -417,7 +409,7 @@ def check_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "collection_specs"))
     path = run_path(spark, "check_dimension")
     store.write_once(result, path)
-    written = spark.read.parquet(path)
+    written = store.read_written(spark, path)
     store.write_once(written.where(~F.col("ok")), run_path(spark, "check_dimension_rejects"))
     return written
 
@@ -427,7 +419,7 @@ def validate_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = validate_points(read_table(spark, tables_dir, "page_vectors"))
     path = run_path(spark, "validate_points_quarantine")
     store.write_once(result, path)
-    return spark.read.parquet(path)
+    return store.read_written(spark, path)
 
 
 def validate_page_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,7 +429,7 @@ def validate_page_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cpath = run_path(spark, "validate_page_tokens_clean")
     store.write_once(quarantine, qpath)
     store.write_once(clean, cpath)
-    return spark.read.parquet(qpath)
+    return store.read_written(spark, qpath)
 
 
 def normalize_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,6 +461,6 @@ def document_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["token_shape", "mean_pool", "page_stats", "preview_embeddings", "build_points",
-           "as_stored_points", "check_dimension", "validate_points", "validate_page_tokens",
+           "check_dimension", "validate_points", "validate_page_tokens",
            "valid_points", "normalize_vectors", "vector_norm_summary", "collection_centroid",
            "document_vectors"]

@@ -69,7 +69,7 @@ def export_pdf_embeddings(uploads: DataFrame, out_root: str, renderer=None, enco
     encoded = encoder.encode_pages(pages, "b", "tokens").drop("b", "pos")
     stage = posixpath.join(out_root, "_pages")
     store.write_once(with_page_facts(encoded, "tokens", keep_tokens=True), stage)
-    staged = spark.read.parquet(stage)
+    staged = store.read_written(spark, stage)
 
     store.write_once(write_matrices(staged, out_root, ("path",)),
                      posixpath.join(out_root, "_files"))
@@ -86,7 +86,7 @@ def export_pdf_embeddings(uploads: DataFrame, out_root: str, renderer=None, enco
                      posixpath.join(out_root, "_manifests"))
     skipped_path = posixpath.join(out_root, "_skipped")
     store.write_once(skipped, skipped_path)
-    return manifests.drop("folder"), spark.read.parquet(skipped_path)
+    return manifests.drop("folder"), store.read_written(spark, skipped_path)
 
 
 EXPORT_PDF_EMBEDDINGS_SQL = f"""

@@ -26,7 +26,7 @@ from pagevec.functions import ids
 from pagevec.functions import tokens as tk
 from pagevec.operators.common import bounded_broadcast, distinct_by_key
 from pagevec.functions.tokens import let
-from pagevec.operators.pages import HashEncoder, TextDecoder, TextRenderer, hash_tokens_sql
+from pagevec.operators.pages import HashEncoder, PythonPages, TextDecoder, TextRenderer, hash_tokens_sql
 from pagevec.operators.uploads import (DEFAULT_RUN_ID, DISTINCT_UPLOADS_SQL, FILE_TYPE_SQL,
                                        GENERATED_DOCUMENT_ID_SQL, UTF8_TEXT_SQL, document_id_for)
 from pagevec.session import job_path
@@ -42,6 +42,7 @@ REJECT_MESSAGES = {
     "classify": "Unsupported file type",
     "render": "Could not render PDF",
     "decode": "Could not decode image",
+    "encode": "Could not encode page",
     "store": "Vector length differs from the collection dimension",
 }
 
@@ -81,23 +82,25 @@ def page_rows(uploads: DataFrame, run_id: str, dimension: int,
     u = u.withColumn("file_type", fl.file_type("filename"))
     if accept is not None:
         u = u.where(F.col("file_type").isin(*accept))
-    if hasattr(renderer, "render_frame"):
-        u = renderer.render_frame(u, "content", "file_type", "pdf_pages")
-        pdf_pages = F.col("pdf_pages")
-    else:
-        pdf_pages = renderer.page_bytes(F.col("content"))
-    pages = (F.when(F.col("file_type") == "pdf", pdf_pages)
-             .when(F.col("file_type") == "image", decoder.page_bytes(F.col("content"))))
-    docs = u.select("upload_id", "filename", "file_type",
-                    document_id_for(run_id).alias("document_id"), pages.alias("pages"))
-    exploded = docs.select("upload_id", "filename", "file_type", "document_id",
-                           F.array_size("pages").alias("total_pages"),
-                           F.posexplode_outer("pages").alias("pos", "page_bytes"))
+    in_python = [r for r in (renderer, decoder) if isinstance(r, PythonPages)]
+    pages = F.coalesce(F.lit(None).cast("array<binary>"), *[
+        F.when(F.col("file_type") == file_type, reader.page_bytes(F.col("content")))
+        for file_type, reader in (("pdf", renderer), ("image", decoder)) if reader not in in_python])
+    # Only files that Python reads carry their bytes past this point.
+    unread = [F.when(F.col("file_type").isin([r.file_type for r in in_python]), F.col("content")).alias("unread")]
+    docs = u.select("upload_id", "filename", "file_type", document_id_for(run_id).alias("document_id"),
+                    pages.alias("pages"), *(unread if in_python else []))
+    exploded = docs.select("*", F.array_size("pages").alias("total_pages"),
+                           F.posexplode_outer("pages").alias("pos", "page_bytes")).drop("pages")
+    exploded = exploded.withColumn("error", F.lit(None).cast("string"))
+    for reader in in_python:
+        exploded = reader.read_pages(exploded, "unread")
+    exploded = exploded.drop("unread")
     if spread_pages:
         exploded = exploded.repartition(spread_pages, "upload_id", "pos")
     encoded = encoder.encode_pages(exploded, "page_bytes", "tokens")
     pooled = encoded.select(
-        "upload_id", "filename", "file_type", "document_id", "total_pages",
+        "upload_id", "filename", "file_type", "document_id", "total_pages", "error",
         (F.col("pos") + 1).alias("page_number"),
         let(F.col("tokens"), lambda m: F.struct(
             tk.to_float_array(tk.column_mean(m)).alias("vector"),
@@ -109,6 +112,7 @@ def page_rows(uploads: DataFrame, run_id: str, dimension: int,
     vector_ok = v.isNotNull() & (F.array_size(v) == dimension) & tk.all_finite_vector(v)
     stage = (F.when(t.isNull(), "classify")
              .when(~has_pages, F.when(t == "pdf", "render").otherwise("decode"))
+             .when(F.col("error").isNotNull(), "encode")
              .when(~vector_ok, "store"))
     return (pooled
             .withColumn("stage", stage)
@@ -116,7 +120,7 @@ def page_rows(uploads: DataFrame, run_id: str, dimension: int,
                         .when(F.col("stage") == "classify", F.lit(fl.STATUS_UNSUPPORTED))
                         .otherwise(F.lit(fl.STATUS_FAILED)))
             .select("upload_id", "filename", "file_type", "document_id", "total_pages",
-                    "page_number", "stage", "status",
+                    "page_number", "stage", "status", "error",
                     F.when(has_pages, ids.uuid_text(F.lit("point"), F.lit(run_id), F.col("upload_id"),
                                                     F.col("page_number"))).alias("point_id"),
                     F.col("p.vector").alias("vector"),
@@ -128,23 +132,24 @@ def outcomes_from_pages(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(points, outcomes) from staged page rows.
 
     An upload with any failed page stores nothing; its outcome carries the
-    failing stage. Fields of a stored upload come from its last page.
+    stage and error of the first one. Fields of a stored upload come from its
+    last page.
     """
-    failed = staged.where(F.col("stage") == "store").select("upload_id").distinct()
-    failed = bounded_broadcast(failed.withColumn("page_failed", F.lit(True)))
-    points = (staged.where(F.col("status") == fl.STATUS_OK)
-              .join(failed, "upload_id", "left_anti"))
+    failed = (staged.where(F.col("status") != fl.STATUS_OK).groupBy("upload_id")
+              .agg(F.min_by(F.struct("stage", "status", "error"), F.coalesce("page_number", F.lit(0))).alias("failure")))
+    failed = bounded_broadcast(failed)
+    points = staged.join(failed, "upload_id", "left_anti")
     last = staged.where(F.col("page_number").isNull()
                         | (F.col("page_number") == F.col("total_pages")))
-    last = last.join(failed, "upload_id", "left")
-    ok = F.col("page_failed").isNull() & (F.col("status") == fl.STATUS_OK)
-    stage = F.when(F.col("page_failed"), F.lit("store")).otherwise(F.col("stage"))
-    status = F.when(F.col("page_failed"), F.lit(fl.STATUS_FAILED)).otherwise(F.col("status"))
+    last = last.drop("stage", "status", "error").join(failed, "upload_id", "left")
+    ok = F.col("failure").isNull()
+    stage, error = F.col("failure.stage"), F.col("failure.error")
+    status = F.coalesce("failure.status", F.lit(fl.STATUS_OK))
     message = F.when(ok, F.when(F.col("file_type") == "pdf",
                                 F.format_string(PDF_MESSAGE, F.col("total_pages")))
                      .otherwise(F.lit(IMAGE_MESSAGE)))
     for name, text in REJECT_MESSAGES.items():
-        message = message.when(stage == name, F.lit(text))
+        message = message.when(stage == name, F.coalesce(error, F.lit(text)))
     outcomes = last.select(
         "upload_id", status.alias("status"), "file_type", "document_id", "filename",
         F.when(ok, F.col("total_pages")).alias("total_pages"),
@@ -180,11 +185,11 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
     stage_dir = store.batch_path(posixpath.join(store_root, "_stage"), batch)
     store.write_once(page_rows(uploads, run_id, dimension, renderer, decoder, encoder, accept,
                                spread_pages), stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    staged = store.read_written(spark, stage_dir)
     points, outcomes = outcomes_from_pages(staged)
     outcome_dir = store.batch_path(posixpath.join(store_root, "_outcomes"), batch)
     store.write_once(outcomes, outcome_dir)
-    outcomes = spark.read.parquet(outcome_dir)
+    outcomes = store.read_written(spark, outcome_dir)
     metric = (specs.where(F.col("collection_name") == collection)
               .select("distance_metric").first()[0])
     store.append_batch(store.with_spec(stored_points(points, collection), dimension, metric),
@@ -200,8 +205,7 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
 
 def read_outcomes(spark: SparkSession, store_root: str) -> DataFrame:
     """All committed outcome batches under ``store_root``."""
-    path = posixpath.join(store_root, "_outcomes")
-    return spark.read.option("basePath", path).parquet(path).drop("batch")
+    return store.read_batches(spark, posixpath.join(store_root, "_outcomes"))
 
 
 # ---------------------------------------------------------------- DuckDB SQL

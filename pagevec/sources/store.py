@@ -6,16 +6,17 @@ A collection is a folder. Every write goes to its own batch folder,
 stream batch adds nothing. Readers take the union of committed batches.
 
 A deletion writes a small tombstone batch instead of rewriting the points;
-readers apply the tombstones with an anti-join
-(``pagevec.streaming.deletes.current_version``), and a compacted version
-is written when the tombstones have grown.
+``read_points`` leaves out what was deleted after it was written.
 """
 
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagevec.sources.tables import POINTS_SCHEMA
 
@@ -33,28 +34,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    return [posixpath.join(path, n) for n in names if n.startswith(prefix)]
+
+
+def committed_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished write to ``path`` (Spark left ``_SUCCESS``), or None."""
+    folders = [path, *_children(spark, path, "attempt=")]
+    return next((f for f in folders if path_exists(spark, posixpath.join(f, "_SUCCESS"))), None)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished (Spark left ``_SUCCESS``)."""
-    return path_exists(spark, posixpath.join(path, "_SUCCESS"))
+    """True when a write to ``path`` finished."""
+    return committed_folder(spark, path) is not None
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a committed write is already there.
+    """Write ``df`` to ``path`` unless a finished write is already there.
 
-    Returns True when this call wrote. A folder left by a failed attempt has
-    no marker and is appended to, which Spark's committer makes safe for
-    task retries.
+    Returns True when this call wrote. Every attempt has its own folder, named
+    by its time; what an attempt that died has left is never read.
     """
     spark = df.sparkSession
     if is_committed(spark, path):
         return False
-    writer = df.write.mode("append")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(posixpath.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
     return True
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_once`` wrote to ``path``."""
+    folder = committed_folder(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no finished write in {path}")
+    return spark.read.parquet(folder)
+
+
 def with_spec(points: DataFrame, dimension: int, metric: str) -> DataFrame:
     """Record the collection's dimension and metric on the vector field."""
     return points.withMetadata("vector", {"vector_dimension": dimension,
@@ -71,16 +93,44 @@ def append_batch(points: DataFrame, collection_path: str, batch_id: str) -> bool
                       batch_path(collection_path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Union of all committed batch folders under ``path`` (empty if none)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema + ", batch string").option("basePath", path).parquet(path)
-    return df.drop("batch")
+def _finished_batches(spark: SparkSession, path: str) -> list[str]:
+    folders = (committed_folder(spark, batch) for batch in _children(spark, path, "batch="))
+    return [f for f in folders if f]
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Union of all finished batches under ``path``; with a ``schema``, empty if there are none."""
+    folders = _finished_batches(spark, path)
+    if schema is None:
+        if not folders:
+            raise FileNotFoundError(f"no finished batch in {path}")
+        return spark.read.parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_points(spark: SparkSession, collection_path: str) -> DataFrame:
-    return read_batches(spark, collection_path, POINTS_SCHEMA)
+    """The collection's points without those that were deleted.
+
+    A tombstone hides the points of its document that were written before it;
+    a document ingested again later is there again.
+    """
+    folders = _finished_batches(spark, collection_path)
+    tombstones = _finished_batches(spark, tombstone_path(collection_path))
+    if not folders:
+        return empty_points(spark)
+    points = spark.read.schema(POINTS_SCHEMA).parquet(*folders)
+    if not tombstones:
+        return points
+    stones = spark.read.schema(TOMBSTONE_SCHEMA).parquet(*tombstones)
+    written = F.regexp_extract("_metadata.file_path", "/attempt=([0-9]+)", 1)
+    deleted = (stones.select(F.col("collection_name").alias("__c"), F.col("document_id").alias("__d"),
+                             written.alias("__deleted"))
+               .groupBy("__c", "__d").agg(F.max("__deleted").alias("__deleted")))
+    return (points.withColumn("__written", written)
+            .join(deleted, (F.col("collection_name") == F.col("__c"))
+                  & (F.col("payload.document_id") == F.col("__d"))
+                  & (F.col("__written") < F.col("__deleted")), "left_anti")
+            .drop("__written"))
 
 
 def tombstone_path(collection_path: str) -> str:
@@ -96,7 +146,7 @@ def add_tombstones(requests: DataFrame, collection_path: str, batch_id: str) ->
 def write_version(points: DataFrame, path: str) -> DataFrame:
     """Write a full collection version once and return it read back."""
     write_once(points, path)
-    return points.sparkSession.read.parquet(path)
+    return read_written(points.sparkSession, path)
 
 
 def empty_points(spark: SparkSession) -> DataFrame:
@@ -107,5 +157,5 @@ def collection_url(root: str, name: str) -> str:
     return posixpath.join(root, name)
 
 
-__all__ = ["append_batch", "read_points", "add_tombstones", "write_once",
+__all__ = ["append_batch", "read_points", "read_batches", "read_written", "add_tombstones", "write_once",
            "write_version", "with_spec", "is_committed", "path_exists", "empty_points"]

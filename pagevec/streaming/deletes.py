@@ -37,7 +37,10 @@ def start_delete_stream(spark: SparkSession, requests_inbox: str, schema, collec
 
 
 def current_version(points: DataFrame, collection_path: str) -> DataFrame:
-    """``points`` minus every document named by the recorded tombstones."""
+    """``points``, kept elsewhere than in the collection, minus every document named by its tombstones.
+
+    ``store.read_points`` does this for the collection's own points.
+    """
     spark = points.sparkSession
     stones = store.read_batches(spark, store.tombstone_path(collection_path),
                                 store.TOMBSTONE_SCHEMA)

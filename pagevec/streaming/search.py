@@ -60,4 +60,4 @@ def start_search_stream(spark: SparkSession, requests_inbox: str, schema, points
 
 
 def read_answers(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.option("basePath", sink).parquet(sink).drop("batch")
+    return store.read_batches(spark, sink)

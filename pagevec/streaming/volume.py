@@ -56,7 +56,7 @@ def start_volume_stream(spark: SparkSession, inbox: str, schema, sink: str, chec
 
 def current_volume(spark: SparkSession, sink: str) -> DataFrame:
     """The latest count of every hour written to ``sink``."""
-    rows = spark.read.option("basePath", sink).parquet(sink).drop("batch")
+    rows = store.read_batches(spark, sink)
     latest = Window.partitionBy("hour_start").orderBy(F.col("batch_id").desc())
     return (rows.withColumn("r", F.row_number().over(latest)).where(F.col("r") == 1)
             .select("hour_start", "hour_end", "uploads", "bytes"))

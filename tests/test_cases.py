@@ -152,7 +152,7 @@ def test_one_bad_page_rejects_the_whole_document(spark, scratch):
     out = ingest.ingest(up, _specs(spark), scratch, "run-x", encoder=_BrokenOnSecondPage(dim=16)).collect()
     assert [(r.status, r.stage) for r in out] == [(500, "store")]
     assert store.read_points(spark, store.collection_url(scratch, "pages-main")).count() == 0
-    rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
+    rejects = store.read_batches(spark, os.path.join(scratch, "rejects"))
     assert rejects.count() == 1
 
 
@@ -303,7 +303,10 @@ def test_python_renderer_and_encoder_ingest_like_the_jvm_stand_ins(spark, scratc
     py = ingest.ingest(up, specs, os.path.join(scratch, "py"), "run-r",
                        renderer=PythonRenderer(TextRenderer()), encoder=enc)
     jvm = ingest.ingest(up, specs, os.path.join(scratch, "jvm"), "run-r")
-    assert sorted(map(tuple, py.collect())) == sorted(map(tuple, jvm.collect()))
+    # A Python library's own error text is the message of a file it refuses.
+    same = [c for c in py.columns if c != "message"]
+    assert sorted(map(tuple, py.select(same).collect())) == sorted(map(tuple, jvm.select(same).collect()))
+    assert all(r.message.startswith("Successfully") == (r.status == 200) for r in py.collect())
 
     def stored(root):
         pts = store.read_points(spark, store.collection_url(os.path.join(scratch, root), "pages-main"))
@@ -353,7 +356,7 @@ def test_created_collection_carries_its_spec(spark, scratch):
     out = {r.collection_name: r.action for r in collection.ensure_collection(
         spark, specs, [("pages-main", 128, "COSINE"), ("pages-new", 64, "COSINE")], scratch).collect()}
     assert out == {"pages-main": "exists", "pages-new": "created"}
-    created = spark.read.parquet(os.path.join(scratch, "pages-new", "batch=init"))
+    created = store.read_written(spark, os.path.join(scratch, "pages-new", "batch=init"))
     meta = created.schema["vector"].metadata
     assert (meta["vector_dimension"], meta["distance_metric"]) == (64, "COSINE")
     assert store.read_points(spark, store.collection_url(scratch, "pages-new")).count() == 0
