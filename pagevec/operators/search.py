@@ -1,26 +1,29 @@
 """Search over stored pages: cosine, late interaction, and approximations.
 
-Query sets are small next to the collection. They are counted and then
-broadcast, so the collection is scored where it is read; only each task's
-best ``k`` rows per query leave it (Spark's per-task window group limit).
-Copies of a stored point get the same ``dense_rank``, so a task's limit keeps
-whole ranks and the final result is exact and free of copies.
+Query sets are small next to the collection. They are measured and then
+broadcast in chunks, so the collection is scored where it is read, by matrix
+products (``pagevec.operators.ranking``); only each batch's best ``k`` rows per
+query leave it. Copies of a stored point get the same ``dense_rank``, so the
+final result is exact and free of copies.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import matrices_from_arrow
 from pagevec.operators.common import bounded_broadcast, distinct_points, materialize, specs_side
+from pagevec.operators.ranking import SCORES, best_rows, found_rows, hide_filtered, nearest
 from pagevec.operators.vectors import document_vectors
 from pagevec.session import run_path, ship_library
 from pagevec.sources import store
@@ -28,9 +31,9 @@ from pagevec.sources.tables import read_table
 
 DEFAULT_K = 10
 SHORTLIST = 100
-# Largest query set scored in one broadcast; larger sets are split into
-# chunks of this many queries, each its own broadcast join.
-QUERY_CHUNK = 10_000
+# Queries, and cells of their matrices, that are broadcast at once; a larger
+# set is scored in chunks.
+QUERY_CHUNK, QUERY_CELLS = 10_000, 1 << 24
 
 
 # ---------------------------------------------------------------- queries
@@ -39,14 +42,7 @@ def query_vectors(requests: DataFrame) -> DataFrame:
 
     A query needs non-empty, rectangular, finite tokens and a non-zero mean.
     """
-    q = (requests.where(tk.is_valid_matrix("query_tokens"))
-         .select("query_id", "collection_name",
-                 F.coalesce("k", F.lit(DEFAULT_K)).alias("k"),
-                 "filter_document_id", "filter_file_type", "query_tokens",
-                 tk.column_mean("query_tokens").alias("qvec"))
-         .withColumn("qnorm", tk.norm("qvec"))
-         .withColumn("qdim", F.array_size("qvec")))
-    return q.where(F.col("qnorm") > 0)
+    return query_vectors_any(requests).where(F.col("qnorm") > 0)
 
 
 def _max_k(queries: DataFrame) -> int:
@@ -84,29 +80,25 @@ def candidate_points(page_vectors: DataFrame) -> DataFrame:
                     tk.norm("vector").alias("vnorm")))
 
 
-def _chunks(queries: DataFrame) -> list[DataFrame]:
-    """The query set as broadcastable chunks, after counting it."""
-    n = queries.count()
-    if n <= QUERY_CHUNK:
-        return [F.broadcast(queries)]
-    parts = math.ceil(n / QUERY_CHUNK)
-    return [F.broadcast(queries.where(F.pmod(F.hash("query_id"), F.lit(parts)) == i))
-            for i in range(parts)]
-
-
-def score_points(page_vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, point) rows with their cosine, for every candidate of each query."""
-    cands = candidate_points(page_vectors)
-    out = None
-    for chunk in _chunks(queries.drop("query_tokens")):
-        joined = cands.join(chunk, (cands["collection_name"] == chunk["collection_name"])
-                            & (cands["vdim"] == chunk["qdim"]))
-        joined = joined.where(_filters_pass(F.col("document_id"), F.col("file_type")))
-        scored = joined.select("query_id", "k", "point_id", "document_id", "page_number",
-                               (tk.dot("qvec", "vector") / (F.col("qnorm") * F.col("vnorm")))
-                               .alias("score"))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+def _chunks(queries: DataFrame, cells: F.Column | None = None) -> list[DataFrame]:
+    """The query set in parts small enough to broadcast; ``cells`` is a query's size."""
+    n, total = queries.agg(F.count("*"), F.sum(F.lit(0) if cells is None else cells)).first()
+    parts = max(1, math.ceil(n / QUERY_CHUNK), math.ceil((total or 0) / QUERY_CELLS))
+    return [queries.where(F.pmod(F.hash("query_id"), F.lit(parts)) == i) for i in range(parts)]
+
+
+def nearest_in_chunks(candidates: DataFrame, queries: DataFrame, limit: int, per: str = "id") -> DataFrame:
+    """``nearest`` for a query set of any size."""
+    return reduce(DataFrame.unionByName, [nearest(candidates, part, max(1, limit), per)
+                                          for part in _chunks(queries, F.array_size("qvec"))])
+
+
+def nearest_points(page_vectors: DataFrame, queries: DataFrame, per: str = "id") -> DataFrame:
+    """(query, point) rows with their cosine that may be among a query's best ``k``."""
+    points = candidate_points(page_vectors).withColumnRenamed("point_id", "id")
+    if per != "id":
+        points = points.where(F.col(per).isNotNull())
+    return nearest_in_chunks(points, queries, _max_k(queries), per).withColumnRenamed("id", "point_id")
 
 
 def search_pages(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
@@ -115,7 +107,7 @@ def search_pages(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
     Ties break on the lower point id; ranks count from 1.
     """
     queries = query_vectors(requests)
-    scored = score_points(page_vectors, queries)
+    scored = nearest_points(page_vectors, queries)
     best = top_k(scored, [F.col("score").desc(), F.col("point_id")], _max_k(queries), "point_id")
     return best.select("query_id", F.col("rank").cast("int"), "point_id", "document_id",
                        "page_number", "score")
@@ -158,19 +150,20 @@ def search_candidate_counts(page_vectors: DataFrame, requests: DataFrame) -> Dat
 
     Explains empty or short result lists (an unknown collection, a filter
     that matches nothing, a query of the wrong dimension) without ranking.
-    Candidates are distinct point ids, counted per request after a
-    partial aggregate; the request set is counted before it is broadcast.
+    Points are counted once per document and file type, and requests add up
+    those counts, so no (request, point) pair is made.
     """
     queries = query_vectors(requests)
-    scored = None
+    points = distinct_points(candidate_points(page_vectors).drop("vector"))
+    groups = materialize(points.groupBy("collection_name", "vdim", "document_id", "file_type")
+                         .agg(F.count("*").alias("points")))
+    parts = []
     for chunk in _chunks(queries.drop("query_tokens", "qvec")):
-        cands = candidate_points(page_vectors).drop("vector")
-        part = (cands.join(chunk, (cands["collection_name"] == chunk["collection_name"])
-                           & (cands["vdim"] == chunk["qdim"]))
-                .where(_filters_pass(F.col("document_id"), F.col("file_type")))
-                .select("query_id", "point_id"))
-        scored = part if scored is None else scored.unionByName(part)
-    counts = scored.groupBy("query_id").agg(F.count_distinct("point_id").alias("candidates"))
+        parts.append(groups.join(F.broadcast(chunk), (groups["collection_name"] == chunk["collection_name"])
+                                 & (groups["vdim"] == chunk["qdim"]))
+                     .where(_filters_pass(F.col("document_id"), F.col("file_type")))
+                     .select("query_id", "points"))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("query_id").agg(F.sum("points").alias("candidates"))
     valid = queries.select("query_id", F.lit(True).alias("answerable"))
     return (requests.select("query_id", "collection_name")
             .join(valid, "query_id", "left").join(counts, "query_id", "left")
@@ -191,11 +184,11 @@ FROM search_requests r"""
 def search_documents(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
     """Top-k documents per query, scored by their best page's cosine.
 
-    Each (query, document) keeps its best page with a partial aggregate
-    before the shuffle; a document with many pages is reduced in place.
+    A document with many pages is reduced to its best one in every batch that
+    holds it, and again before the shuffle.
     """
     queries = query_vectors(requests)
-    scored = score_points(page_vectors, queries).where(F.col("document_id").isNotNull())
+    scored = nearest_points(page_vectors, queries, per="document_id")
     best = (scored.groupBy("query_id", "k", "document_id")
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("point_id"))).alias("b"))
             .select("query_id", "k", "document_id", F.col("b.point_id").alias("best_point_id"),
@@ -215,95 +208,65 @@ WHERE rank <= k"""
 
 
 # ---------------------------------------------------------------- late interaction
-def _stack_queries(rows) -> dict[int, dict]:
-    """Group query matrices by dimension and stack their rows.
+def _stack_queries(queries: pd.DataFrame) -> dict[int, tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Per dimension the queries, their matrices stacked, and where each begins.
 
     One product of a page with the stacked rows scores the page against
     every query of that dimension at once.
     """
-    by_dim: dict[int, dict] = {}
-    for r in rows:
-        m = np.asarray(r.query_tokens, dtype=np.float64)
-        g = by_dim.setdefault(m.shape[1], {"mats": [], "ids": [], "k": [], "doc": [], "type": []})
-        g["mats"].append(m)
-        g["ids"].append(r.query_id)
-        g["k"].append(r.k)
-        g["doc"].append(r.filter_document_id)
-        g["type"].append(r.filter_file_type)
-    for g in by_dim.values():
-        g["rows"] = np.vstack(g["mats"])
-        g["starts"] = np.cumsum([0] + [len(m) for m in g["mats"]])[:-1]
-        del g["mats"]
-    return by_dim
-
-
-def maxsim_scores(pages: DataFrame, queries: DataFrame) -> DataFrame:
-    """MaxSim of every (query, candidate page), computed with NumPy.
+    matrices = queries["query_tokens"].map(lambda m: np.asarray(list(m), dtype=np.float64))
+    return {dim: (part.drop(columns="query_tokens"), np.vstack(matrices[part.index]),
+                  np.cumsum([0, *matrices[part.index].map(len)])[:-1])
+            for dim, part in queries.groupby(matrices.map(lambda m: m.shape[1]))}
+
+
+def maxsim_scores(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
+    """MaxSim of the (query, page) rows that may be among a query's ``limit`` best.
 
     Pages stream through Arrow batches. For each page, one matrix product
     with the stacked rows of all queries of its dimension gives every token
-    pair's dot product; row maxima are summed per query in double. Queries
-    are shipped to the executors as a broadcast variable, at most
-    ``QUERY_CHUNK`` of them per pass; a larger set is scored chunk by chunk.
+    pair's dot product; row maxima are summed per query in double. A batch
+    passes on its best pages per query only.
     """
-    qrows = queries.select("query_id", "k", "filter_document_id", "filter_file_type",
-                           "query_tokens")
-    n = qrows.count()
-    parts = max(1, math.ceil(n / QUERY_CHUNK))
-    out = None
-    for i in range(parts):
-        chunk = qrows if parts == 1 else qrows.where(
-            F.pmod(F.hash("query_id"), F.lit(parts)) == i)
-        scored = _maxsim_pass(pages, chunk)
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    cells = F.size("query_tokens") * F.size(F.col("query_tokens")[0])
+    asked = queries.select("query_id", "k", "filter_document_id", "filter_file_type", "query_tokens")
+    return reduce(DataFrame.unionByName, [_maxsim_pass(pages, part, max(1, limit)) for part in _chunks(asked, cells)])
 
 
-def _maxsim_pass(pages: DataFrame, qrows: DataFrame) -> DataFrame:
+def _maxsim_pass(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
     ship_library(pages.sparkSession)
-    shipped = pages.sparkSession.sparkContext.broadcast(_stack_queries(qrows.collect()))
+    shipped = pages.sparkSession.sparkContext.broadcast(_stack_queries(queries.toPandas()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_dim = shipped.value
-        for batch in batches:
-            cols = batch.drop_columns(["tokens"]).to_pydict()
-            out = {name: [] for name in _MAXSIM_SCHEMA.names}
-            for i, m in enumerate(matrices_from_arrow(batch.column("tokens"))):
-                page = np.asarray(m, dtype=np.float64)
-                g = by_dim.get(page.shape[1])
-                if g is None:
-                    continue
-                sums = np.add.reduceat((g["rows"] @ page.T).max(axis=1), g["starts"])
-                for j, qid in enumerate(g["ids"]):
-                    fdoc, ftype = g["doc"][j], g["type"][j]
-                    if fdoc is not None and cols["document_id"][i] != fdoc:
+        step = max(1, SCORES // max([1, *(len(asked) for asked, _, _ in shipped.value.values())]))
+        for whole in batches:
+            for batch in (whole.slice(s, step) for s in range(0, len(whole), step)):
+                rows = batch.drop_columns(["tokens"]).to_pandas().sort_values("id").drop_duplicates("id")
+                matrices = matrices_from_arrow(batch.column("tokens"))
+                for dim, some in rows.groupby([matrices[i].shape[1] for i in rows.index]):
+                    if dim not in shipped.value:
                         continue
-                    if ftype is not None and cols["file_type"][i] != ftype:
-                        continue
-                    out["query_id"].append(qid)
-                    out["k"].append(g["k"][j])
-                    out["page_id"].append(cols["page_id"][i])
-                    out["document_id"].append(cols["document_id"][i])
-                    out["page_number"].append(cols["page_number"][i])
-                    out["score"].append(float(sums[j]))
-            yield pa.RecordBatch.from_pydict(out, schema=_MAXSIM_SCHEMA)
+                    asked, stacked, starts = shipped.value[dim]
+                    scores = np.stack([np.add.reduceat((stacked @ matrices[i].astype(np.float64).T).max(axis=1), starts)
+                                       for i in some.index], axis=1)
+                    hide_filtered(scores, asked, some)
+                    query, row = np.nonzero(scores > -np.inf)
+                    kept = best_rows(query, row, scores[query, row], limit)
+                    query, row = query[kept], row[kept]
+                    yield found_rows(batch, asked.iloc[query], some.index.to_numpy()[row], scores[query, row])
 
     cands = (pages.where(tk.is_valid_matrix("tokens"))
-             .select("page_id", "document_id", "page_number", "file_type", "tokens"))
-    return cands.mapInArrow(run, "query_id long, k int, page_id long, document_id string, "
-                                 "page_number int, score double")
-
-
-_MAXSIM_SCHEMA = pa.schema([("query_id", pa.int64()), ("k", pa.int32()), ("page_id", pa.int64()),
-                            ("document_id", pa.string()), ("page_number", pa.int32()),
-                            ("score", pa.float64())])
+             .select(F.col("page_id").alias("id"), "document_id", "page_number", "file_type", "tokens"))
+    return cands.mapInArrow(run, "query_id long, k int, score double, id long, document_id string, "
+                                 "page_number int").withColumnRenamed("id", "page_id")
 
 
 def maxsim_search(page_tokens: DataFrame, requests: DataFrame) -> DataFrame:
     """Exact late-interaction top-k pages per multi-token query."""
     queries = query_vectors_any(requests)
-    scored = maxsim_scores(page_tokens, queries)
-    best = top_k(scored, [F.col("score").desc(), F.col("page_id")], _max_k(queries), "page_id")
+    limit = _max_k(queries)
+    best = top_k(maxsim_scores(page_tokens, queries, limit), [F.col("score").desc(), F.col("page_id")], limit,
+                 "page_id")
     return best.select("query_id", F.col("rank").cast("int"), "page_id", "document_id",
                        "page_number", "score")
 
@@ -318,33 +281,38 @@ def query_vectors_any(requests: DataFrame) -> DataFrame:
             .withColumn("qdim", F.array_size("qvec")))
 
 
-def _page_pooled(page_tokens: DataFrame) -> DataFrame:
-    pooled = (page_tokens.where(tk.is_valid_matrix("tokens"))
-              .select("page_id", "document_id", "page_number", "file_type",
-                      tk.column_mean("tokens").alias("pvec")))
-    return pooled.withColumn("pnorm", tk.norm("pvec")).withColumn("pdim", F.array_size("pvec"))
+def _pair_scores(pairs: DataFrame) -> DataFrame:
+    """MaxSim of every row's ``query_tokens`` and ``tokens``, which give way to ``score``."""
+    ship_library(pairs.sparkSession)
+    rest = pairs.drop("query_tokens", "tokens").schema
+    names = rest.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(matrices_from_arrow(batch.column("query_tokens")), matrices_from_arrow(batch.column("tokens")))
+            scores = [float((q.astype(np.float64) @ p.astype(np.float64).T).max(axis=1).sum()) for q, p in both]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(scores, pa.float64())],
+                                             names=[*names, "score"])
+
+    return pairs.mapInArrow(run, StructType([*rest.fields, StructField("score", DoubleType())]))
 
 
 def maxsim_rerank(page_tokens: DataFrame, requests: DataFrame,
                   shortlist: int = SHORTLIST) -> DataFrame:
     """Shortlist by cosine of pooled vectors, then rerank by MaxSim.
 
-    Stage one keeps ``shortlist`` pages per query with the per-task limit;
+    Stage one keeps each batch's best ``shortlist`` pages per query; those
+    without a cosine (a zero mean) come last.
     stage two reads only those pages' matrices back (a broadcast semi-join
     on the shortlisted ids) and scores them with late interaction.
     """
     queries = query_vectors_any(requests)
-    pooled = _page_pooled(page_tokens)
-    cos = F.try_divide(tk.dot("qvec", "pvec"), F.col("qnorm") * F.col("pnorm"))
-    ranked = None
-    for q in _chunks(queries.select("query_id", "k", "qvec", "qnorm", "qdim",
-                                    "filter_document_id", "filter_file_type")):
-        joined = pooled.join(q, pooled["pdim"] == q["qdim"]).where(
-            _filters_pass(F.col("document_id"), F.col("file_type")))
-        part = joined.select("query_id", "page_id", F.coalesce(cos, F.lit(0.0)).alias("cos"),
-                             F.isnull(cos).alias("no_cos"))
-        ranked = part if ranked is None else ranked.unionByName(part)
-    w = Window.partitionBy("query_id").orderBy(F.col("no_cos"), F.col("cos").desc(), F.col("page_id"))
+    pooled = (page_tokens.where(tk.is_valid_matrix("tokens"))
+              .select(F.col("page_id").alias("id"), F.lit("").alias("collection_name"), "document_id", "page_number",
+                      "file_type", tk.column_mean("tokens").alias("vector")))
+    ranked = (nearest_in_chunks(pooled, queries.withColumn("collection_name", F.lit("")), shortlist)
+              .withColumnRenamed("id", "page_id").dropDuplicates(["query_id", "page_id"]))
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("page_id"))
     short = (ranked.withColumn("r", F.row_number().over(w)).where(F.col("r") <= shortlist)
              .select("query_id", "page_id"))
     short = bounded_broadcast(short)
@@ -352,8 +320,8 @@ def maxsim_rerank(page_tokens: DataFrame, requests: DataFrame,
     pairs = (pages.join(short, "page_id")
              .join(bounded_broadcast(queries.select("query_id", "k", "query_tokens"), QUERY_CHUNK),
                    "query_id"))
-    scored = pairs.select("query_id", "k", "page_id", "document_id", "page_number",
-                          tk.maxsim("query_tokens", "tokens").alias("score"))
+    scored = _pair_scores(pairs.select("query_id", "k", "page_id", "document_id", "page_number", "query_tokens",
+                                       "tokens"))
     best = top_k(scored, [F.col("score").desc(), F.col("page_id")], _max_k(queries), "page_id")
     return best.select("query_id", F.col("rank").cast("int"), "page_id", "document_id",
                        "page_number", "score")
@@ -434,7 +402,7 @@ def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: Dat
     approx = None
     for q in _chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
                                     "filter_document_id", "filter_file_type")):
-        joined = index.join(q, (index["collection_name"] == q["collection_name"])
+        joined = index.join(F.broadcast(q), (index["collection_name"] == q["collection_name"])
                             & (index["vdim"] == q["qdim"])).where(
             _filters_pass(F.col("document_id"), F.col("file_type")))
         part = joined.select("query_id", "k", "point_id",

@@ -27,11 +27,11 @@ def test_pooling_and_statistics_stay_in_the_scan_stage(spark):
         assert "Exchange" not in _plan(df)
 
 
-def test_search_limits_each_task_before_the_shuffle(spark):
+def test_search_limits_each_batch_and_task_before_the_shuffle(spark):
     path = tables_dir()
     plan = _plan(search.search_pages(read_table(spark, path, "page_vectors"),
                                      read_table(spark, path, "search_requests")))
-    assert "BroadcastHashJoin" in plan
+    assert "MapInArrow" in plan.split("Exchange hashpartitioning", 1)[1]
     assert plan.count("WindowGroupLimit") >= 2
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 

@@ -7,7 +7,7 @@ from pagevec.plans import ingest
 from pagevec.sources import store
 from pagevec.streaming.deletes import current_version, start_delete_stream
 from pagevec.streaming.ingest import start_ingest_stream, stream_outcomes
-from pagevec.streaming.search import search_as_of
+from pagevec.streaming.search import read_answers, search_as_of, start_search_stream
 from pagevec.streaming.volume import current_volume, start_volume_stream
 
 UPLOADS = ("upload_id long, path string, filename string, content_type string, document_id string, "
@@ -97,6 +97,39 @@ def test_hourly_volume_drops_rows_behind_the_watermark(spark, scratch):
     assert T0 + dt.timedelta(hours=1) not in got
 
 
+SEARCHES = ("query_id long, collection_name string, query_text string, query_tokens array<array<float>>, k int, "
+            "filter_document_id string, filter_file_type string, issued_at timestamp")
+
+
+def test_search_stream_sees_points_and_deletions_written_after_it_began(spark, scratch):
+    inbox, home, sink, ckpt = (os.path.join(scratch, x) for x in ("inbox", "home", "sink", "ckpt"))
+    schema = spark.createDataFrame([], SEARCHES).schema
+    stones = []
+
+    def search(query_id):
+        spark.createDataFrame([(query_id, "c", "q", [[1.0, 0.0]], None, None, None, T0)], SEARCHES).write.parquet(
+            os.path.join(inbox, f"q{query_id}"))
+        stream.processAllAvailable()
+        return [r.point_id for r in read_answers(spark, sink).where(f"query_id = {query_id}").orderBy("rank").collect()]
+
+    def add(name, x):
+        store.append_batch(spark.createDataFrame([(name, "c", [x, 0.5], (name, "a.pdf", 1, 1, "pdf", 1, 2))], POINTS),
+                           home, name)
+
+    add("p1", 1.0)
+    os.makedirs(inbox)
+    stream = start_search_stream(spark, inbox + "/*", schema, lambda: store.read_points(spark, home),
+                                 lambda: spark.createDataFrame(stones, REQUESTS), sink, ckpt, available_now=False)
+    try:
+        assert search(1) == ["p1"]
+        add("p2", 2.0)
+        assert search(2) == ["p2", "p1"]
+        stones.append((1, "c", "p1", T0))
+        assert search(3) == ["p2"]
+    finally:
+        stream.stop()
+
+
 def test_search_sees_only_deletions_made_before_the_request(spark):
     pts = spark.createDataFrame([("p1", "c", [1.0, 0.0], ("d1", "a.pdf", 1, 1, "pdf", 1, 2)),
                                  ("p2", "c", [0.9, 0.1], ("d2", "b.pdf", 1, 1, "pdf", 1, 2))], POINTS)
