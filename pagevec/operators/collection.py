@@ -88,6 +88,11 @@ def compact(points: DataFrame) -> DataFrame:
     return distinct_by_key(points, "point_id")
 
 
+def compact_stored(spark: SparkSession, collection_path: str) -> None:
+    """Replace a stored collection's batches by one that holds each point once, without deleted documents."""
+    store.replace_batches(spark, collection_path, compact)
+
+
 COMPACT_COLLECTION_SQL = "SELECT DISTINCT * FROM page_vectors"
 
 
@@ -224,5 +229,5 @@ SELECT r.collection_name, r.vector_dimension, r.distance_metric,
             ELSE 'mismatch' END AS action
 FROM req r LEFT JOIN collection_specs s USING (collection_name)"""
 
-__all__ = ["ensure_collection", "delete_documents", "compact", "upsert_points", "replace_documents",
+__all__ = ["ensure_collection", "delete_documents", "compact", "compact_stored", "upsert_points", "replace_documents",
            "incoming_points"]

@@ -187,7 +187,7 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
                                spread_pages), stage_dir)
     staged = store.read_written(spark, stage_dir)
     points, outcomes = outcomes_from_pages(staged)
-    outcome_dir = store.batch_path(posixpath.join(store_root, "_outcomes"), batch)
+    outcome_dir = store.batch_path(outcomes_path(store_root), batch)
     store.write_once(outcomes, outcome_dir)
     outcomes = store.read_written(spark, outcome_dir)
     metric = (specs.where(F.col("collection_name") == collection)
@@ -203,9 +203,13 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
     return outcomes
 
 
+def outcomes_path(store_root: str) -> str:
+    return posixpath.join(store_root, "_outcomes")
+
+
 def read_outcomes(spark: SparkSession, store_root: str) -> DataFrame:
     """All committed outcome batches under ``store_root``."""
-    return store.read_batches(spark, posixpath.join(store_root, "_outcomes"))
+    return store.read_batches(spark, outcomes_path(store_root))
 
 
 # ---------------------------------------------------------------- DuckDB SQL

@@ -6,14 +6,17 @@ A collection is a folder. Every write goes to its own batch folder,
 stream batch adds nothing. Readers take the union of committed batches.
 
 A deletion writes a small tombstone batch instead of rewriting the points;
-``read_points`` leaves out what was deleted after it was written.
+``read_points`` leaves out what was deleted after it was written. A compacted
+batch names the batches it replaces, which readers then skip.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from pagevec.sources.tables import POINTS_SCHEMA
 
 TOMBSTONE_SCHEMA = "collection_name string, document_id string, request_id long"
 
+_COMPACTED = "batch=compacted-"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -65,10 +70,14 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(posixpath.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
+    writer.parquet(_new_attempt(path, time.time_ns()))
     return True
 
 
+def _new_attempt(path: str, began: int) -> str:
+    return posixpath.join(path, f"attempt={began:020d}-{uuid.uuid4().hex[:8]}")
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_once`` wrote to ``path``."""
     folder = committed_folder(spark, path)
@@ -93,14 +102,30 @@ def append_batch(points: DataFrame, collection_path: str, batch_id: str) -> bool
                       batch_path(collection_path, batch_id))
 
 
-def _finished_batches(spark: SparkSession, path: str) -> list[str]:
-    folders = (committed_folder(spark, batch) for batch in _children(spark, path, "batch="))
+def _finished_batches(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    folders = (committed_folder(spark, batch) for batch in _children(spark, path, f"batch={prefix}"))
     return [f for f in folders if f]
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Union of all finished batches under ``path``; with a ``schema``, empty if there are none."""
-    folders = _finished_batches(spark, path)
+def _current_batches(spark: SparkSession, path: str) -> dict[str, str]:
+    """Names and folders of the finished batches that no compacted one replaces."""
+    folders = {posixpath.relpath(f, path).split("/")[0]: f for f in _finished_batches(spark, path)}
+    replaced = {old for name, f in folders.items() if name.startswith(_COMPACTED)
+                for old in spark.read.parquet(f).schema["point_id"].metadata["replaces"]}
+    return {name: f for name, f in folders.items() if name not in replaced}
+
+
+def _began_before(folder: str, moment: int) -> bool:
+    began = re.search("/attempt=([0-9]+)", folder)
+    return began is None or int(began[1]) < moment
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None, prefix: str = "") -> DataFrame:
+    """Union of the finished batches under ``path`` whose ids begin with ``prefix``.
+
+    With a ``schema`` it is empty if there are none.
+    """
+    folders = _finished_batches(spark, path, prefix)
     if schema is None:
         if not folders:
             raise FileNotFoundError(f"no finished batch in {path}")
@@ -114,8 +139,29 @@ def read_points(spark: SparkSession, collection_path: str) -> DataFrame:
     A tombstone hides the points of its document that were written before it;
     a document ingested again later is there again.
     """
-    folders = _finished_batches(spark, collection_path)
-    tombstones = _finished_batches(spark, tombstone_path(collection_path))
+    return _live_points(spark, list(_current_batches(spark, collection_path).values()),
+                        _finished_batches(spark, tombstone_path(collection_path)))
+
+
+def replace_batches(spark: SparkSession, collection_path: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``rewrite`` of the collection's points as one batch in place of those it has.
+
+    Readers switch when the new batch is finished. Batches and deletions that
+    arrive meanwhile stay in force. The files of replaced batches are left alone.
+    """
+    now = time.time_ns()
+    old = {name: f for name, f in _current_batches(spark, collection_path).items() if _began_before(f, now)}
+    if not old:
+        return
+    stones = [f for f in _finished_batches(spark, tombstone_path(collection_path)) if _began_before(f, now)]
+    specs = (spark.read.parquet(f).schema["vector"].metadata for f in old.values())
+    spec = next(filter(None, specs), {})
+    points = rewrite(_live_points(spark, list(old.values()), stones))
+    (points.withMetadata("vector", spec).withMetadata("point_id", {"replaces": list(old)})
+     .write.parquet(_new_attempt(posixpath.join(collection_path, f"{_COMPACTED}{now:020d}"), now)))
+
+
+def _live_points(spark: SparkSession, folders: list[str], tombstones: list[str]) -> DataFrame:
     if not folders:
         return empty_points(spark)
     points = spark.read.schema(POINTS_SCHEMA).parquet(*folders)
@@ -158,4 +204,4 @@ def collection_url(root: str, name: str) -> str:
 
 
 __all__ = ["append_batch", "read_points", "read_batches", "read_written", "add_tombstones", "write_once",
-           "write_version", "with_spec", "is_committed", "path_exists", "empty_points"]
+           "replace_batches", "write_version", "with_spec", "is_committed", "path_exists", "empty_points"]

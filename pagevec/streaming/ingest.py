@@ -1,8 +1,8 @@
 """Continuous ingest of arriving upload files.
 
-New upload files in an inbox folder are read as a stream. Redelivered
-uploads are dropped across micro-batches by streaming deduplication on
-``upload_id`` (the state holds only ids). Each micro-batch runs the batch
+New upload files in an inbox folder are read as a stream. Uploads that an
+earlier micro-batch of the stream has dealt with are dropped by the ids in its
+outcomes, so no state is kept and file bytes are not shuffled. Each micro-batch runs the batch
 ingest with a fixed stream run id, so generated ids match a batch ingest of
 the same uploads, and writes its outputs to folders named by the micro-batch
 id: a replayed micro-batch finds them committed and adds nothing, and a
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pagevec.plans.ingest import MAIN_COLLECTION, OUTCOME_COLUMNS, ingest, read_outcomes
+from pagevec.operators.common import delete_intermediate, join_bounded, write_intermediate
+from pagevec.plans.ingest import MAIN_COLLECTION, OUTCOME_COLUMNS, ingest, outcomes_path, read_outcomes
+from pagevec.sources import store
 
 
 def start_ingest_stream(spark: SparkSession, inbox: str, schema, specs: DataFrame,
@@ -30,11 +32,16 @@ def start_ingest_stream(spark: SparkSession, inbox: str, schema, specs: DataFram
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    uploads = reader.parquet(inbox).dropDuplicates(["upload_id"])
+    uploads = reader.parquet(inbox)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest(batch, specs, store_root, run_id, collection=collection, renderer=renderer,
-               decoder=decoder, encoder=encoder, batch_id=f"{run_id}-{batch_id:09d}")
+        arrived, folder = write_intermediate(batch)
+        done = store.read_batches(batch.sparkSession, outcomes_path(store_root), "upload_id long", f"{run_id}-")
+        again = arrived.select("upload_id").join(done, "upload_id", "left_semi").distinct()
+        ingest(join_bounded(arrived, again, "upload_id", "left_anti"), specs, store_root, run_id,
+               collection=collection, renderer=renderer, decoder=decoder, encoder=encoder,
+               batch_id=f"{run_id}-{batch_id:09d}")
+        delete_intermediate(batch.sparkSession, folder)
 
     writer = (uploads.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

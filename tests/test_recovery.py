@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from pagevec.operators import catalog, uploads
+from pagevec.operators.collection import compact_stored
 from pagevec.operators.pages import PythonDecoder, PythonPageEncoder, PythonRenderer, load_images
 from pagevec.plans import ingest
 from pagevec.sources import store
@@ -149,6 +150,35 @@ def test_deleted_documents_are_gone_until_they_are_ingested_again(spark, scratch
     assert listed() == ["d1", "d2"]
 
 
+def test_compaction_replaces_the_batches_that_readers_see(spark, scratch):
+    specs = spark.createDataFrame([("pages-main", 16, "COSINE")], SPECS)
+    files = _rows(spark, [("a.pdf", b"one"), ("b.pdf", b"two"), ("c.pdf", b"three")])
+    home = store.collection_url(scratch, "pages-main")
+
+    def delete(document_id):
+        store.add_tombstones(spark.createDataFrame([("pages-main", document_id, 1)], store.TOMBSTONE_SCHEMA), home,
+                             document_id)
+
+    def stored():
+        return sorted(r.payload.document_id for r in store.read_points(spark, home).collect())
+
+    compact_stored(spark, home)                                            # nothing there yet
+    ingest.ingest(files, specs, scratch, "r1")
+    store.append_batch(store.read_points(spark, home), home, "replayed")   # every point twice
+    delete("d1")
+    assert stored() == ["d2", "d2", "d3", "d3"]
+    compact_stored(spark, home)
+    assert stored() == ["d2", "d3"]
+    delete("d2")
+    assert stored() == ["d3"]
+    ingest.ingest(files.where("upload_id = 1"), specs, scratch, "r2")
+    assert stored() == ["d1", "d3"]
+    compact_stored(spark, home)
+    assert stored() == ["d1", "d3"]
+    newest = store.read_batches(spark, home, prefix="compacted-").schema["vector"].metadata
+    assert newest == {"vector_dimension": 16, "distance_metric": "COSINE"}
+
+
 def test_arrival_audit_takes_many_ranges(spark):
     rows = spark.range(3000).selectExpr("id as upload_id", "timestamp_seconds(if(id % 1000 = 7, 5, id + 10)) as received_at")
     late = uploads.out_of_order_uploads(rows.union(rows.where("upload_id % 500 = 7")), buckets=2000)
