@@ -125,14 +125,6 @@ def cosine(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(dot(a, b), F.when(denominator > 0, denominator))
 
 
-def maxsim(query: Column | str, page: Column | str) -> Column:
-    """Late-interaction score: for each query row, the best dot product with
-    any page row, summed over the query rows, in double."""
-    q, p = _col(query), _col(page)
-    best = F.transform(q, lambda qr: F.array_max(F.transform(p, lambda pr: dot(qr, pr))))
-    return F.aggregate(best, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def head_rows(tokens: Column | str, rows: int = 3, cells: int = 10) -> Column:
     """The first ``rows`` token rows, each cut to its first ``cells`` values."""
     return F.transform(F.slice(_col(tokens), 1, rows), lambda r: F.slice(r, 1, cells))

@@ -243,7 +243,7 @@ def _maxsim_pass(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
             for batch in (whole.slice(s, step) for s in range(0, len(whole), step)):
                 rows = batch.drop_columns(["tokens"]).to_pandas().sort_values("id").drop_duplicates("id")
                 matrices = matrices_from_arrow(batch.column("tokens"))
-                for dim, some in rows.groupby([matrices[i].shape[1] for i in rows.index]):
+                for dim, some in rows.groupby(np.array([matrices[i].shape[1] for i in rows.index])):
                     if dim not in shipped.value:
                         continue
                     asked, stacked, starts = shipped.value[dim]
