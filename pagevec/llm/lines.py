@@ -1,13 +1,14 @@
 """Repeated runs of lines, by ranking suffixes of line sequences.
 
 Every document is a sequence of line ids, and every position starts a suffix.
-Prefix doubling ranks the suffixes: the rank over 2n lines comes from the ranks
-over n lines at a position and n lines on. Suffixes of equal rank share that
-many lines, which makes them one interval of common prefixes of the suffix
-array. Ranking stops at the length of the shortest run that counts: longer
-common prefixes lie within these intervals and cover the same lines. A rank is
-named by the first position that has it, so every other position is a later
-copy, and overlapping copies add up to the maximal repeated runs.
+The rank over n + 1 lines comes from the ranks over n lines at a position and
+at the next one. Suffixes of equal rank share that many lines, which makes them
+one interval of common prefixes of the suffix array. Ranking stops at the
+number of lines that always counts: longer common prefixes lie within these
+intervals and cover the same lines. Shorter runs count if they have enough
+words, since prose often has a whole paragraph on one line. A rank is named by
+the first position that has it, so every other position is a later copy, and
+overlapping copies add up to the maximal repeated runs.
 
 Only lines that occur more than once take part after the first round. Ranks
 are grouped with partial aggregation, and a line that a third of all documents
@@ -16,18 +17,20 @@ hold is joined in splits.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagevec.llm.text import free_name
+from pagevec.llm.text import free_name, word_count
 from pagevec.operators.common import materialize
 from pagevec.session import ship_library
 from pagevec.sources.tables import read_table
 
-#: The shortest run of lines whose later copies go.
-MIN_LINES = 3
+#: Later copies of a run go if it has this many lines, or this many words on fewer lines.
+MIN_LINES, MIN_WORDS = 3, 50
 
 _PLACE = ["doc_id", "version", "line"]
 
@@ -41,34 +44,44 @@ def _named(keyed: DataFrame, key: list[str]) -> DataFrame:
     """Ranks positions by ``key``: each gets the first position with its key; lone ones leave."""
     firsts = (keyed.groupBy(*key).agg(F.min(F.struct(*_PLACE)).alias("rank"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    return keyed.join(firsts, key).select(*_PLACE, "rank")
+    return keyed.join(firsts, key).select(*_PLACE, "rank", "line_words", "run_words")
 
 
-def _further(ranks: DataFrame, by: int) -> DataFrame:
-    """Ranks of pairs of positions ``by`` lines apart."""
-    later = ranks.select("doc_id", "version", (F.col("line") - by).alias("line"), F.col("rank").alias("next"))
-    return materialize(_named(ranks.withColumnRenamed("rank", "here").join(later, _PLACE), ["here", "next"]))
+def _further(ranks: DataFrame) -> DataFrame:
+    """Ranks over one line more."""
+    later = ranks.select("doc_id", "version", (F.col("line") - 1).alias("line"), F.col("rank").alias("next"),
+                         F.col("run_words").alias("next_words"))
+    longer = (ranks.withColumnRenamed("rank", "here").join(later, _PLACE)
+              .withColumn("run_words", F.col("line_words") + F.col("next_words")))
+    return materialize(_named(longer, ["here", "next"]))
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """(doc_id, version, starts): where, in each text, ``min_lines`` lines start that occur earlier.
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, version, repeated): the lines of each text that lie in a run that occurs earlier.
 
+    A run has ``min_lines`` lines, or fewer with ``min_words`` words together.
     Earlier means in a smaller doc_id, or further up in the same text.
     """
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", _version().alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .select(*_PLACE, F.xxhash64("words").alias("id")))
-    ranks, length = materialize(_named(lines, ["id"])), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ranks, length = _further(ranks, step), length + step
-    return (ranks.where(F.struct(*_PLACE) > F.col("rank")).groupBy("doc_id", "version")
-            .agg(F.collect_set("line").alias("starts")))
-
-
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+             .select(*_PLACE, F.xxhash64("words").alias("id"), word_count("words").alias("line_words")))
+    ranks, found = materialize(_named(lines.withColumn("run_words", F.col("line_words")), ["id"])), []
+    for length in range(1, min_lines + 1):
+        ranks = ranks if length == 1 else _further(ranks)
+        copies = ranks.where(F.struct(*_PLACE) > F.col("rank"))
+        if length < min_lines:
+            copies = copies.where(F.col("run_words") >= min_words)
+        found.append(copies.select("doc_id", "version", F.explode(
+            F.sequence("line", F.col("line") + length - 1)).alias("line")))
+    return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "version")
+            .agg(F.collect_set("line").alias("repeated")))
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``.
 
+    A run counts from ``min_lines`` lines or ``min_words`` words on.
+
     Needs ``doc_id`` and ``text``; all other columns stay. Adds ``n_lines`` and
     ``n_removed`` (under a free name if taken). Rows equal in doc_id and text
     are one document and don't cut each other. Null texts have no lines, and
@@ -77,30 +90,29 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     """
     ship_library(docs.sparkSession)
 
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
-        for text, at in zip(texts, starts):
+        for text, at in zip(texts, repeated):
             lines, n = (text.split("\n") if text is not None else []), 0
             if at is not None and len(at):
                 gone = np.zeros(len(lines), bool)
-                for start in at:
-                    gone[start:start + min_lines] = True
+                gone[at] = True
                 n = int(gone.sum())
                 text = "\n".join(x for x, g in zip(lines, gone) if not g)
             out.append((text, len(lines), n))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
 
-    found = repeated_lines(docs.select("doc_id", "text"), min_lines)
+    found = repeated_lines(docs.select("doc_id", "text"), min_lines, min_words)
     known, version, result = (free_name(docs, c) for c in ("cut_doc", "cut_version", "cut"))
-    found = found.select(F.col("doc_id").alias(known), F.col("version").alias(version), "starts")
+    found = found.select(F.col("doc_id").alias(known), F.col("version").alias(version), "repeated")
     joined = docs.join(found.hint("shuffle_hash"),
                        (docs["doc_id"] == found[known]) & (_version() == found[version]), "left")
     after = joined.withColumn(result, F.pandas_udf(cut, "text string, n_lines long, n_removed long")(
-        docs["text"], found["starts"]))
+        docs["text"], found["repeated"]))
     return after.select(*[F.col(f"{result}.text").alias(c) if c == "text" else docs[c] for c in docs.columns],
                         *[F.col(f"{result}.{c}").alias(free_name(docs, c)) for c in ("n_lines", "n_removed")])
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or more that occur earlier in ``documents``."""
+    """Every document without the runs of three lines, or of 50 words, that occur earlier in ``documents``."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -83,6 +83,17 @@ def test_repeated_lines_match_brute_force(spark):
     assert {(r.starts, r.n_removed) for r in got} == {("kept", 7)}
 
 
+def test_long_runs_of_few_lines_go(spark):
+    one, short = " ".join(made_up_words(50, 1)), " ".join(made_up_words(49, 2))
+    upper, lower = " ".join(made_up_words(30, 3)), " ".join(made_up_words(20, 4))
+    texts = ["\n".join([one, short, "between", upper, lower]), one, short, f"own\n{one}\nend", f"{upper}\n{lower}\nend",
+             f"{lower}\n{upper}", f"new\n{short}\n{short}\nend"]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {
+        0: (texts[0], 0), 1: ("", 1), 2: (short, 0), 3: ("own\nend", 1), 4: ("end", 2), 5: (texts[5], 0),
+        6: (texts[6], 0)}
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal(64)
