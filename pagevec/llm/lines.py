@@ -56,16 +56,28 @@ def _further(ranks: DataFrame) -> DataFrame:
     return materialize(_named(longer, ["here", "next"]))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """A row for every line of every document: its place, hash and number of words.
+
+    Rows equal in doc_id and text are one document. They are merged while a line
+    is still two numbers in an array, so texts don't move.
+    """
+    facts = F.transform(F.split("text", "\n"),
+                        lambda x: F.struct(F.xxhash64(x).alias("id"), word_count(x).alias("line_words")))
+    return (docs.where("doc_id is not null and text is not null")
+            .select("doc_id", _version().alias("version"), facts.alias("facts"))
+            .dropDuplicates(["doc_id", "version"])
+            .select("doc_id", "version", F.posexplode("facts").alias("line", "fact"))
+            .select(*_PLACE, "fact.*", F.col("fact.line_words").alias("run_words")))
+
+
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, version, repeated): the lines of each text that lie in a run that occurs earlier.
 
     A run has ``min_lines`` lines, or fewer with ``min_words`` words together.
     Earlier means in a smaller doc_id, or further up in the same text.
     """
-    lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", _version().alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .select(*_PLACE, F.xxhash64("words").alias("id"), word_count("words").alias("line_words")))
-    ranks, found = materialize(_named(lines.withColumn("run_words", F.col("line_words")), ["id"])), []
+    ranks, found = materialize(_named(_lines(docs), ["id"])), []
     for length in range(1, min_lines + 1):
         ranks = ranks if length == 1 else _further(ranks)
         copies = ranks.where(F.struct(*_PLACE) > F.col("rank"))

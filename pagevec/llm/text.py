@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 
 
-def word_count(text: str) -> Column:
+def word_count(text: str | Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 

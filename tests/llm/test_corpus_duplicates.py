@@ -94,6 +94,13 @@ def test_long_runs_of_few_lines_go(spark):
         6: (texts[6], 0)}
 
 
+def test_a_row_delivered_many_times_is_one_document(spark):
+    text = "a\nb\nc\nd"
+    rows = [(1, text)] * 500 + [(2, f"own\n{text}")] * 500 + [(2, "own")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, DOCS)).groupBy("doc_id", "text", "n_removed").count()
+    assert {tuple(r) for r in got.collect()} == {(1, text, 0, 500), (2, "own", 4, 500), (2, "own", 0, 1)}
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal(64)
