@@ -59,23 +59,24 @@ def scan_unseen(files: DataFrame, ledger: str, rules: str = RULES_VERSION) -> No
     """Scan the blobs of ``files`` (path, text) that the ledger lacks under ``rules``; add them to it.
 
     Of the rows that hold a blob only the one with the smallest path is
-    scanned. Rows are self-contained, so if a write is cut off, the next run
+    scanned; one without a path only if no other row holds the blob. Rows are self-contained, so if a write is cut off, the next run
     scans what is missing.
     """
     spark = files.sparkSession
     ship_library(spark)
     addressed = files.select("path", content_address().alias("blob"))
     seen = read_ledger(spark, ledger).where(F.col("rules") == rules).select("blob")
-    unseen = (addressed.groupBy("blob").agg(F.min("path").alias("path"))
+    unseen = (addressed.groupBy("blob").agg(F.min("path").alias("first_path"))
               .join(seen, "blob", "left_anti"))
 
     def scan(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t or "")])
 
     # A path may come with several texts; the blob's address picks the right one.
-    todo = files.select("path", "text").join(unseen.hint("shuffle_hash"), "path")
-    (todo.where(F.col("blob") == content_address())
-     .select("blob", F.lit(rules).alias("rules"), F.pandas_udf(scan, SPANS)("text").alias("spans"))
+    todo = files.select("path", "text").join(
+        unseen.hint("shuffle_hash"),
+        F.col("path").eqNullSafe(F.col("first_path")) & (F.col("blob") == content_address()))
+    (todo.select("blob", F.lit(rules).alias("rules"), F.pandas_udf(scan, SPANS)("text").alias("spans"))
      .write.mode("append").parquet(ledger))
 
 

@@ -52,6 +52,18 @@ def test_ledger_scans_each_blob_once_per_rules(spark, tmp_path):
     assert spans == {1: (s := [("assign", 2, 22), ("access", 24, 40), ("hex", 41, 73)]), 2: s, 3: [], 4: []}
 
 
+def test_texts_without_a_path_are_scanned(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    # All credentials here are made up for the test.
+    files = spark.createDataFrame([(None, "token: abcdefgh"), (None, "x AKIAABCDEFGHIJKL"), (None, "both"), (1, "both")],
+                                  "path long, text string")
+    secrets.scan_unseen(files, ledger)
+    assert spark.read.parquet(ledger).count() == 3
+    got = secrets.findings_by_path(files, ledger).collect()
+    assert sorted((r.path or 0, [tuple(s) for s in r.spans]) for r in got) == [
+        (0, []), (0, [("access", 2, 18)]), (0, [("assign", 0, 15)]), (1, [])]
+
+
 def test_mix_follows_targets(spark):
     rows = [(i, "a b c d", s) for s, n in (("a", 300), ("b", 3000), (None, 900)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("mix_rate", F.lit("own"))
