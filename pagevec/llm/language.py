@@ -21,7 +21,7 @@ from pagevec.sources.tables import read_table
 
 #: N-grams kept per language and per document.
 PROFILE_SIZE = 300
-#: Profiles are learned from about this many documents, chosen by hash.
+#: A profile is learned from about this many documents of its language, chosen by hash.
 TRAINING_DOCUMENTS = 20_000
 #: Letters counted at a time, so a very long text needs no more memory.
 PIECE = 1 << 20
@@ -49,13 +49,15 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
                    max_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """(lang, gram, rank) from rows with ``text`` and ``lang``; null ones teach nothing.
 
-    About ``max_documents`` rows are used, chosen by the text's hash; their
-    whole texts count. The result has at most ``size`` rows per language.
+    About ``max_documents`` rows of each language are used, chosen by the
+    text's hash, and all rows of a language that has no more; their whole texts
+    count. The result has at most ``size`` rows per language.
     """
     ship_library(docs.sparkSession)
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    share = max_documents / max(labelled.count(), 1)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    shares = labelled.groupBy("lang").agg((F.lit(max_documents) / F.count("*")).alias("share"))
+    sample = (labelled.join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("text", "lang"))
 
     def count(batches):
         for batch in batches:

@@ -24,6 +24,16 @@ def test_language_of_texts(spark):
     assert rows.select(language.language_of(untaught)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rare = [(f"{GERMAN} {i}", "de") for i in range(3)]
+    common = [(f"{ENGLISH} {i}", "en") for i in range(2000)]
+    docs = spark.createDataFrame(rare + common, "text string, lang string")
+    alone = language.learn_profiles(docs.where("lang = 'de'"))
+    among = language.learn_profiles(docs, max_documents=10)
+    assert {r.lang for r in among.select("lang").distinct().collect()} == {"de", "en"}
+    assert set(among.where("lang = 'de'").collect()) == set(alone.collect())
+
+
 def test_quality_rules_hold_out(spark):
     good = [(" ".join(made_up_words(80, i)).capitalize() + ".", 1) for i in range(120)]
     junk = [(" | ".join(made_up_words(40, i)), 0) for i in range(60)]
