@@ -5,7 +5,8 @@
    in which each sample flips one bit. Equal sets are one node from here on.
 2. Sets that share a band meet in a bucket. The bits in which two odd sketches
    differ estimate a high similarity closely; a bucket passes on a forest over
-   the pairs that may reach the threshold, never its pairs.
+   the pairs that may reach the threshold, never its pairs. Crowded buckets are
+   compared in pairs of bounded parts.
 3. The forests' components are small groups of candidates. Their texts are
    fetched, and links are decided on full sets; large groups are compared in
    blocks, so memory stays bounded.
@@ -20,12 +21,12 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pagevec.llm.text import hash_words, mix, utf8_rows, window_hashes
-from pagevec.operators.common import materialize
+from pagevec.operators.common import distinct_by_key, materialize
 from pagevec.operators.graph import connected_components
 from pagevec.session import ship_library
 from pagevec.sources.tables import read_table
@@ -37,6 +38,8 @@ SKETCH_BITS = 512
 MARGIN = 6.0
 #: Shingles in a block of a large group: what one side of a comparison holds in memory.
 BLOCK_SHINGLES = 1_000_000
+#: Sets in a part of a crowded bucket; two parts are in memory at a time.
+BUCKET_ROWS = 100_000
 
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -180,14 +183,18 @@ def confirmed_links(words: int, percent: int) -> Callable:
     return run
 
 
+def _pairs(parts: Column) -> Column:
+    """When nodes are dealt to ``parts``: the comparisons of two parts in which a node takes part."""
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    other = F.filter(F.sequence(F.lit(0), parts - 1), lambda b: (b != own) | (parts == 1))
+    return F.transform(other, lambda b: F.concat_ws("-", F.least(b, own), F.greatest(b, own)))
+
+
 def _blocks(groups: DataFrame) -> DataFrame:
     """Adds ``pair``: the comparisons of two blocks of its group in which a member takes part."""
     total = F.sum("n_shingles").over(Window.partitionBy("label"))
     parts = groups.withColumn("parts", F.ceil(total / BLOCK_SHINGLES).cast("int"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda b: (b != own) | (F.col("parts") == 1))
-    return parts.withColumn("pair", F.transform(other, lambda b: F.concat_ws(
-        "-", F.least(b, own), F.greatest(b, own)))).drop("parts")
+    return parts.withColumn("pair", _pairs(F.col("parts"))).drop("parts")
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -213,11 +220,18 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     met = (nodes.select("node", F.posexplode("bands").alias("band", "key"))
            .withColumn("met", F.count("*").over(Window.partitionBy("band", "key"))).where("met > 1"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Small buckets share a group; each pair of a crowded one's parts is a group of its own.
+    bucket = F.xxhash64("band", "key")
     maybe = (met.join(nodes.select("node", "sketch"), "node")
-             .groupBy(F.pmod(F.xxhash64("band", "key"), F.lit(8 * tasks)).alias("chunk"))
+             .withColumn("parts", F.ceil(F.col("met") / BUCKET_ROWS).cast("int"))
+             .withColumn("chunk", F.when(F.col("parts") == 1, F.pmod(bucket, F.lit(8 * tasks))).otherwise(bucket))
+             .withColumn("pair", F.explode(_pairs(F.col("parts"))))
+             .groupBy("chunk", "pair")
              .applyInPandas(possible_links(percent), "src long, dst long"))
     groups = connected_components(maybe).join(nodes.select("node", "n_shingles", *prints), "node")
-    members = docs.join(_blocks(groups).hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
+    texts = distinct_by_key(docs.where("doc_id is not null")
+                            .withColumn("row", F.struct("doc_id", F.xxhash64("text"))), "row")
+    members = texts.join(_blocks(groups).hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
     links = (members.select("label", "node", *prints, "text", F.explode("pair").alias("pair"))
              .groupBy("label", "pair").applyInPandas(confirmed_links(words, percent), "src long, dst long"))
     classes = connected_components(links)

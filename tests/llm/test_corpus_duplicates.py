@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from corpus_rows import components, made_up_words, near_copy, words_of
+from pagevec.llm import near_duplicates
 from pagevec.llm.embeddings import near_duplicate_vectors
 from pagevec.llm.lines import remove_repeated_lines
 from pagevec.llm.near_duplicates import near_duplicate_classes
@@ -40,6 +41,27 @@ def test_near_duplicates_match_brute_force(spark, words, percent):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_near_duplicates_meet_in_bounded_groups(spark, monkeypatch):
+    base = made_up_words(400, 1)
+    rows = [(i, " ".join(near_copy(base, 1, i))) for i in range(100)]
+
+    def watched(make, most, key):
+        def made(*settings):
+            run = make(*settings)
+
+            def checked(group):
+                assert group.groupby(key).size().max() <= most
+                return run(group)
+            return checked
+        return made
+
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 10)
+    monkeypatch.setattr(near_duplicates, "possible_links", watched(near_duplicates.possible_links, 50, ["band", "key"]))
+    monkeypatch.setattr(near_duplicates, "confirmed_links", watched(near_duplicates.confirmed_links, 1, ["node"]))
+    got = near_duplicate_classes(spark.createDataFrame(rows + [rows[7]] * 50, DOCS)).collect()
+    assert len(got) == 150 and {r.component_id for r in got} == {0}
+
+
 def test_repeated_passages_match_brute_force(spark, tmp_path):
     shared, window = made_up_words(120, 2), 50
     rows = [(i, " ".join(made_up_words(37 * i, i + 50) + shared[i:i + 49 + i] + made_up_words(60, i + 90)))
