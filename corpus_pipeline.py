@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.llm.benchmark_leaks import find_leaks
@@ -18,6 +18,7 @@ from pagevec.llm.lines import remove_repeated_lines
 from pagevec.llm.mixing import mix_sources
 from pagevec.llm.near_duplicates import near_duplicate_classes
 from pagevec.llm.text import free_name
+from pagevec.operators.common import distinct_by_key
 from pagevec.session import ship_library, work_path
 from pagevec.sources.tables import read_table
 
@@ -25,6 +26,12 @@ from pagevec.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.25
 
 
+def document_key() -> Column:
+    """The doc_id; for rows without one a number made from the text, from 2**62 on, so that ids come first."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce("doc_id", made)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that have no letters or resemble no language of the corpus; nulls among them."""
     ship_library(spark)
@@ -36,31 +43,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts later copies of line runs; documents that consist of nothing else go."""
-    cut = remove_repeated_lines(docs)
+    given = free_name(docs, "given_id")
+    cut = remove_repeated_lines(docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", document_key()))
     n_lines, n_removed = cut.columns[-2:]
     kept = cut.where((F.col(n_removed) == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col(n_removed) > 0, F.length("text").cast("long"))
                                .otherwise(F.col("n_chars")))
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+    return kept.withColumn("doc_id", F.col(given)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of every class of near-duplicates the document with the smallest doc_id stays.
 
-    Rows without a doc_id stay; so do all rows that repeat a doc_id that stays.
+    Rows without a doc_id come after those with one. Of rows equal in doc_id and
+    text one stays; other texts under a doc_id that stays do, too.
     """
-    known = free_name(docs, "copy_id")
-    copies = (near_duplicate_classes(docs).groupBy(F.col("doc_id").alias(known))
+    known, row = free_name(docs, "copy_id"), free_name(docs, "row_key")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    copies = (near_duplicate_classes(keyed).groupBy(F.col("doc_id").alias(known))
               .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept")).where("not kept").select(known))
-    return docs.join(copies.hint("shuffle_hash"), docs["doc_id"] == copies[known], "left_anti")
+    once = distinct_by_key(docs.withColumn(row, F.struct(document_key(), F.md5("text"))), row).drop(row)
+    return once.join(copies.hint("shuffle_hash"), document_key() == F.col(known), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or nearly so, go."""
     known = free_name(docs, "leaked_id")
-    leaked = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias(known)).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), docs["doc_id"] == leaked[known], "left_anti")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaked = find_leaks(keyed, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias(known)).distinct()
+    return docs.join(leaked.hint("shuffle_hash"), document_key() == F.col(known), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
