@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.operators.common import materialize
-from pagevec.session import checkpoint_root, ship_library
+from pagevec.session import run_path, ship_library
 from pagevec.sources.store import read_batches, write_once
 from pagevec.sources.tables import read_table
 
@@ -168,10 +168,11 @@ def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str |
     """Bytes and tokens of every document, and whether it exceeds a training context.
 
     The tokenizer is a 50,000-token byte-level one in the folder that
-    TOKENIZER_DIR names, unless given. The cache is kept in the shared
-    checkpoint folder, unless given, and serves later runs there too.
+    TOKENIZER_DIR names, unless given. Name a ``cache`` folder on shared storage
+    to have later runs encode new texts only; without one, a run begins with an
+    empty cache of its own.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    cache = cache or posixpath.join(checkpoint_root(spark), "pagevec", "token_counts")
+    cache = cache or run_path(spark, "token_counts")
     return (count_tokens(read_table(spark, tables_dir, "documents"), tokenizer, cache)
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
