@@ -79,7 +79,8 @@ def best_matches(rows: pd.DataFrame, vectors: np.ndarray, asked: pd.DataFrame, w
         scores = wanted_units[s:s + step] @ units.T
         scores[:, norms == 0] = NO_COSINE
         scores[wanted_norms[s:s + step] == 0] = NO_COSINE
-        scores[rows["gone_at"].to_numpy() <= part["as_of"].to_numpy()[:, None]] = -np.inf
+        as_of = part["as_of"].to_numpy()[:, None]
+        scores[(rows["valid_from"].to_numpy() > as_of) | (rows["gone_at"].to_numpy() <= as_of)] = -np.inf
         hide_filtered(scores, part, rows)
         best = np.maximum.reduceat(scores, starts, axis=1)
         if len(starts) > limit:
@@ -97,14 +98,15 @@ def nearest(candidates: DataFrame, queries: DataFrame, limit: int, per: str = "i
 
     Candidates have id, collection_name, vector, document_id, page_number and
     file_type; ``queries``, few enough to be broadcast, have query_id, k,
-    collection_name, qvec and the two filters. With ``gone_at`` in the one and
-    ``as_of`` in the other (microseconds), a query does not see what was gone by then.
+    collection_name, qvec and the two filters. With ``valid_from`` and ``gone_at`` in the
+    one and ``as_of`` in the other (microseconds), a query sees what was valid then.
     With ``per`` = "document_id" only a document's best page counts. Rows with the same
-    id are copies and count once.
+    id and ``valid_from`` are copies and count once.
     """
     ship_library(candidates.sparkSession)
-    if "gone_at" not in candidates.columns:
-        candidates = candidates.withColumn("gone_at", F.lit(NEVER_GONE))
+    for column, moment in (("valid_from", NEVER_ASKED), ("gone_at", NEVER_GONE)):
+        if column not in candidates.columns:
+            candidates = candidates.withColumn(column, F.lit(moment))
     if "as_of" not in queries.columns:
         queries = queries.withColumn("as_of", F.lit(NEVER_ASKED))
     asked = queries.select("query_id", "k", "collection_name", "qvec", "filter_document_id", "filter_file_type",
@@ -120,7 +122,7 @@ def nearest(candidates: DataFrame, queries: DataFrame, limit: int, per: str = "i
             rows = batch.drop_columns(["vector"]).to_pandas()
             rows["at"], rows["size"] = offsets[:-1], np.diff(offsets)
             rows = (rows.sort_values([per, "id"] if per != "id" else "id", na_position="first")
-                    .drop_duplicates(["collection_name", "id"]))
+                    .drop_duplicates(["collection_name", "id", "valid_from"]))
             for key, some in rows.groupby(["collection_name", "size"]):
                 if key not in shipped.value:
                     continue

@@ -45,7 +45,7 @@ def query_vectors(requests: DataFrame) -> DataFrame:
     return query_vectors_any(requests).where(F.col("qnorm") > 0)
 
 
-def _max_k(queries: DataFrame) -> int:
+def max_k(queries: DataFrame) -> int:
     row = queries.agg(F.max("k")).first()
     return int(row[0] or 0)
 
@@ -67,8 +67,8 @@ def top_k(scored: DataFrame, order: list, limit: int, key: str) -> DataFrame:
             .dropDuplicates(["query_id", key]))
 
 
-def candidate_points(page_vectors: DataFrame) -> DataFrame:
-    """Stored points that can be ranked: payload present, vector finite and non-zero."""
+def candidate_points(page_vectors: DataFrame, *more: str) -> DataFrame:
+    """Stored points that can be ranked: payload present, vector finite and non-zero. Keeps columns named in ``more``."""
     return (page_vectors
             .where(F.col("payload").isNotNull() & F.col("vector").isNotNull()
                    & tk.all_finite_vector("vector") & F.exists("vector", lambda x: x != 0))
@@ -77,7 +77,7 @@ def candidate_points(page_vectors: DataFrame) -> DataFrame:
                     F.col("payload.page_number").alias("page_number"),
                     F.col("payload.file_type").alias("file_type"),
                     F.array_size("vector").alias("vdim"),
-                    tk.norm("vector").alias("vnorm")))
+                    tk.norm("vector").alias("vnorm"), *more))
 
 
 def _chunks(queries: DataFrame, cells: F.Column | None = None) -> list[DataFrame]:
@@ -98,7 +98,7 @@ def nearest_points(page_vectors: DataFrame, queries: DataFrame, per: str = "id")
     points = candidate_points(page_vectors).withColumnRenamed("point_id", "id")
     if per != "id":
         points = points.where(F.col(per).isNotNull())
-    return nearest_in_chunks(points, queries, _max_k(queries), per).withColumnRenamed("id", "point_id")
+    return nearest_in_chunks(points, queries, max_k(queries), per).withColumnRenamed("id", "point_id")
 
 
 def search_pages(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def search_pages(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
     """
     queries = query_vectors(requests)
     scored = nearest_points(page_vectors, queries)
-    best = top_k(scored, [F.col("score").desc(), F.col("point_id")], _max_k(queries), "point_id")
+    best = top_k(scored, [F.col("score").desc(), F.col("point_id")], max_k(queries), "point_id")
     return best.select("query_id", F.col("rank").cast("int"), "point_id", "document_id",
                        "page_number", "score")
 
@@ -193,7 +193,7 @@ def search_documents(page_vectors: DataFrame, requests: DataFrame) -> DataFrame:
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("point_id"))).alias("b"))
             .select("query_id", "k", "document_id", F.col("b.point_id").alias("best_point_id"),
                     (-F.col("b.neg")).alias("score")))
-    top = top_k(best, [F.col("score").desc(), F.col("document_id")], _max_k(queries), "document_id")
+    top = top_k(best, [F.col("score").desc(), F.col("document_id")], max_k(queries), "document_id")
     return top.select("query_id", F.col("rank").cast("int"), "document_id", "best_point_id", "score")
 
 
@@ -264,7 +264,7 @@ def _maxsim_pass(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
 def maxsim_search(page_tokens: DataFrame, requests: DataFrame) -> DataFrame:
     """Exact late-interaction top-k pages per multi-token query."""
     queries = query_vectors_any(requests)
-    limit = _max_k(queries)
+    limit = max_k(queries)
     best = top_k(maxsim_scores(page_tokens, queries, limit), [F.col("score").desc(), F.col("page_id")], limit,
                  "page_id")
     return best.select("query_id", F.col("rank").cast("int"), "page_id", "document_id",
@@ -322,7 +322,7 @@ def maxsim_rerank(page_tokens: DataFrame, requests: DataFrame,
                    "query_id"))
     scored = _pair_scores(pairs.select("query_id", "k", "page_id", "document_id", "page_number", "query_tokens",
                                        "tokens"))
-    best = top_k(scored, [F.col("score").desc(), F.col("page_id")], _max_k(queries), "page_id")
+    best = top_k(scored, [F.col("score").desc(), F.col("page_id")], max_k(queries), "page_id")
     return best.select("query_id", F.col("rank").cast("int"), "page_id", "document_id",
                        "page_number", "score")
 
@@ -398,7 +398,7 @@ def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: Dat
     float vectors are read back and ranked by their exact cosine.
     """
     queries = query_vectors(requests)
-    maxk = _max_k(queries)
+    maxk = max_k(queries)
     approx = None
     for q in _chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
                                     "filter_document_id", "filter_file_type")):

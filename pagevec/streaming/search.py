@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagevec.operators.common import bounded_broadcast
 from pagevec.operators.ranking import NEVER_ASKED, NEVER_GONE
-from pagevec.operators.search import _max_k, candidate_points, nearest_in_chunks, query_vectors, top_k
+from pagevec.operators.search import candidate_points, max_k, nearest_in_chunks, query_vectors, top_k
 from pagevec.sources import store
 
 
@@ -34,7 +34,7 @@ def search_as_of(points: DataFrame, requests: DataFrame, deletions: DataFrame) -
     cands = (cands.join(bounded_broadcast(gone), (F.col("collection_name") == F.col("__c"))
                         & (F.col("document_id") == F.col("__d")), "left")
              .withColumn("gone_at", F.coalesce("__gone", F.lit(NEVER_GONE))).drop("__c", "__d", "__gone"))
-    limit = _max_k(queries)
+    limit = max_k(queries)
     found = nearest_in_chunks(cands, queries, limit).withColumnRenamed("id", "point_id")
     best = top_k(found, [F.col("score").desc(), F.col("point_id")], limit, "point_id")
     return best.select("query_id", F.col("rank").cast("int"), "point_id", "document_id",

@@ -6,6 +6,7 @@ from oracle import assert_same, duck_connection, tables_dir
 from pagevec.operators import catalog as C
 from pagevec.operators import collection as K
 from pagevec.operators import duplicates as D
+from pagevec.operators import history as H
 from pagevec.operators import pages as P
 from pagevec.operators import search as S
 from pagevec.plans import ingest as I
@@ -67,6 +68,11 @@ CASES = [
     ("ingest_uploads", I.ingest_uploads_job, I.INGEST_UPLOADS_SQL),
     ("ingest_pdf_uploads", I.ingest_pdf_uploads_job, I.INGEST_PDF_UPLOADS_SQL),
     ("ingest_image_uploads", I.ingest_image_uploads_job, I.INGEST_IMAGE_UPLOADS_SQL),
+    ("replay_collection", H.replay_collection_job, H.REPLAY_COLLECTION_SQL),
+    ("search_as_of", H.search_as_of_job, H.SEARCH_AS_OF_SQL),
+    ("collection_growth", H.collection_growth_job, H.COLLECTION_GROWTH_SQL),
+    ("deletion_receipts", H.deletion_receipts_job, H.DELETION_RECEIPTS_SQL),
+    ("drop_superseded_copies", H.drop_superseded_copies_job, H.DROP_SUPERSEDED_COPIES_SQL),
     ("search_pages", S.search_pages_job, S.SEARCH_PAGES_SQL),
     ("search_documents", S.search_documents_job, S.SEARCH_DOCUMENTS_SQL),
     ("maxsim_search", S.maxsim_search_job, S.MAXSIM_SEARCH_SQL),

@@ -18,7 +18,7 @@ def _brute_force(rows, vectors, asked, wanted, limit, per):
     for q, (ask, v) in enumerate(zip(asked.itertuples(), wanted)):
         best = {}
         for i, (row, x) in enumerate(zip(rows.itertuples(), vectors)):
-            if row.gone_at <= ask.as_of or ask.filter_document_id not in (None, row.document_id):
+            if not row.valid_from <= ask.as_of < row.gone_at or ask.filter_document_id not in (None, row.document_id):
                 continue
             norms = np.sqrt((v * v).sum() * (x * x).sum())
             score = round((v * x).sum() / norms, 9) if norms else ranking.NO_COSINE
@@ -39,6 +39,7 @@ def test_best_matches_equal_a_plain_loop(per, scores_at_once, monkeypatch):
         vectors = random.integers(-1, 2, (n, 3)).astype(float)        # many equal and some zero vectors
         rows = pd.DataFrame({"id": [f"p{i:03d}" for i in random.permutation(n)],
                              "document_id": [f"d{i}" for i in random.integers(0, 9, n)], "file_type": "pdf",
+                             "valid_from": random.choice([ranking.NEVER_ASKED, 5], n),
                              "gone_at": random.choice([5, ranking.NEVER_GONE], n)})
         rows = rows.sort_values([per, "id"] if per != "id" else "id")
         vectors = vectors[rows.index]
