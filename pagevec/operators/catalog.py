@@ -8,18 +8,21 @@ combined before it moves.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagevec.functions import files as fl
 from pagevec.functions import tokens as tk
 from pagevec.functions.matrices import with_page_facts
-from pagevec.operators.common import bounded_broadcast, latest_writes
-from pagevec.sources.tables import read_table
+from pagevec.operators.common import bounded_broadcast, latest_writes, materialize
+from pagevec.sources.tables import PAYLOAD_FIELDS, read_table
 from pagevec.operators.vectors import VALID_MATRIX_SQL
 
 MAIN_COLLECTION = "pages-main"
 LISTING_CAP = 10_000
+SCROLL_PAGE = 10
 
 # DuckDB: valid pages keeping the highest page_id per (run, document, page).
 LATEST_VALID_PAGES_SQL = f"""
@@ -137,6 +140,44 @@ WHERE collection_name = 'pages-main'
                    ORDER BY point_id LIMIT 10000)"""
 
 
+def scroll_points(page_vectors: DataFrame, collection: str = MAIN_COLLECTION, page_size: int = SCROLL_PAGE) -> DataFrame:
+    """The whole scroll: every point with its page, from 1, and the point id after which that page begins.
+
+    Points are sorted in ranges of ids, one per task. Only the ranges' sizes
+    come to the driver, where they add up to each range's first position. Every
+    page then gets the last id of the page before it. Copies of a point are one point.
+    """
+    spark = page_vectors.sparkSession
+    payload = [F.col(f"payload.{f}").alias(f) for f in PAYLOAD_FIELDS]
+    points = (page_vectors.where(F.col("collection_name") == collection).select("point_id", *payload)
+              .repartitionByRange("point_id").dropDuplicates(["point_id"]).sortWithinPartitions("point_id"))
+    # The id that Spark makes holds the range's number in its upper bits and the row's place in the lower 33.
+    made = materialize(points.withColumn("made", F.monotonically_increasing_id()))
+    placed = made.withColumn("range", F.shiftright("made", 33)).withColumn("place", F.col("made").bitwiseAND((1 << 33) - 1))
+    sizes = sorted(placed.groupBy("range").count().collect())
+    firsts = accumulate((n for _, n in sizes), initial=0)
+    ranges = spark.createDataFrame([(r, first) for (r, _), first in zip(sizes, firsts)], "range long, first long")
+    position = F.col("first") + F.col("place")
+    row = F.struct("point_id", *PAYLOAD_FIELDS)
+    ends = F.when(position % page_size == page_size - 1, F.col("point_id"))
+    page = (F.floor(position / page_size) + 1).alias("page")
+    rows = placed.join(F.broadcast(ranges), "range").select(page, ends.alias("last"), row.alias("row"))
+    own = F.struct("page", "row", F.lit(None).cast("string").alias("after"))
+    next_page = F.struct((F.col("page") + 1).alias("page"), F.lit(None).cast(rows.schema["row"].dataType).alias("row"),
+                         F.col("last").alias("after"))
+    entries = rows.select(F.inline(F.when(F.col("last").isNull(), F.array(own)).otherwise(F.array(own, next_page))))
+    return (entries.withColumn("after", F.max("after").over(Window.partitionBy("page"))).where("row is not null")
+            .select("page", "after", "row.*"))
+
+
+SCROLL_POINTS_SQL = f"""
+WITH c AS (SELECT DISTINCT point_id, payload FROM page_vectors WHERE collection_name = 'pages-main'),
+n AS (SELECT *, (row_number() OVER (ORDER BY point_id) - 1) // {SCROLL_PAGE} + 1 AS page FROM c),
+e AS (SELECT page + 1 AS page, max(point_id) AS after FROM n GROUP BY 1)
+SELECT n.page, e.after, n.point_id, {", ".join(f"payload.{f} AS {f}" for f in PAYLOAD_FIELDS)}
+FROM n LEFT JOIN e USING (page)"""
+
+
 def list_documents_capped(page_vectors: DataFrame, collection: str = MAIN_COLLECTION,
                           cap: int = LISTING_CAP) -> DataFrame:
     """The listing as the upload service produced it: only the first ``cap``
@@ -567,6 +608,11 @@ def list_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_documents(_t(spark, tables_dir, "page_vectors"))
 
 
+def scroll_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scroll through all of pages-main, page by page. Reads ``page_vectors`` from ``tables_dir``."""
+    return scroll_points(read_table(spark, tables_dir, "page_vectors"))
+
+
 def list_documents_capped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listing as the upload service produced it: only the first ``cap`` points in id order
     are read, so later documents are left out. Reads ``page_vectors`` from ``tables_dir``."""

@@ -80,7 +80,7 @@ def candidate_points(page_vectors: DataFrame, *more: str) -> DataFrame:
                     tk.norm("vector").alias("vnorm"), *more))
 
 
-def _chunks(queries: DataFrame, cells: F.Column | None = None) -> list[DataFrame]:
+def query_chunks(queries: DataFrame, cells: F.Column | None = None) -> list[DataFrame]:
     """The query set in parts small enough to broadcast; ``cells`` is a query's size."""
     n, total = queries.agg(F.count("*"), F.sum(F.lit(0) if cells is None else cells)).first()
     parts = max(1, math.ceil(n / QUERY_CHUNK), math.ceil((total or 0) / QUERY_CELLS))
@@ -90,7 +90,7 @@ def _chunks(queries: DataFrame, cells: F.Column | None = None) -> list[DataFrame
 def nearest_in_chunks(candidates: DataFrame, queries: DataFrame, limit: int, per: str = "id") -> DataFrame:
     """``nearest`` for a query set of any size."""
     return reduce(DataFrame.unionByName, [nearest(candidates, part, max(1, limit), per)
-                                          for part in _chunks(queries, F.array_size("qvec"))])
+                                          for part in query_chunks(queries, F.array_size("qvec"))])
 
 
 def nearest_points(page_vectors: DataFrame, queries: DataFrame, per: str = "id") -> DataFrame:
@@ -158,7 +158,7 @@ def search_candidate_counts(page_vectors: DataFrame, requests: DataFrame) -> Dat
     groups = materialize(points.groupBy("collection_name", "vdim", "document_id", "file_type")
                          .agg(F.count("*").alias("points")))
     parts = []
-    for chunk in _chunks(queries.drop("query_tokens", "qvec")):
+    for chunk in query_chunks(queries.drop("query_tokens", "qvec")):
         parts.append(groups.join(F.broadcast(chunk), (groups["collection_name"] == chunk["collection_name"])
                                  & (groups["vdim"] == chunk["qdim"]))
                      .where(_filters_pass(F.col("document_id"), F.col("file_type")))
@@ -230,7 +230,7 @@ def maxsim_scores(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame
     """
     cells = F.size("query_tokens") * F.size(F.col("query_tokens")[0])
     asked = queries.select("query_id", "k", "filter_document_id", "filter_file_type", "query_tokens")
-    return reduce(DataFrame.unionByName, [_maxsim_pass(pages, part, max(1, limit)) for part in _chunks(asked, cells)])
+    return reduce(DataFrame.unionByName, [_maxsim_pass(pages, part, max(1, limit)) for part in query_chunks(asked, cells)])
 
 
 def _maxsim_pass(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
@@ -327,7 +327,7 @@ def maxsim_rerank(page_tokens: DataFrame, requests: DataFrame,
                        "page_number", "score")
 
 
-_MAXSIM_PAIRS_SQL = """
+MAXSIM_PAIRS_SQL = """
     WITH q AS (SELECT query_id, COALESCE(k, 10) AS k, filter_document_id, filter_file_type, query_tokens
                FROM search_requests
                WHERE query_tokens IS NOT NULL AND len(query_tokens) > 0 AND len(query_tokens[1]) > 0
@@ -342,22 +342,22 @@ _MAXSIM_PAIRS_SQL = """
     WHERE (q.filter_document_id IS NULL OR p.document_id = q.filter_document_id)
       AND (q.filter_file_type IS NULL OR p.file_type = q.filter_file_type)"""
 
-_MAXSIM_SCORE_SQL = ("list_sum(list_transform(query_tokens, lambda qr: list_max(list_transform(tokens, "
+MAXSIM_SCORE_SQL = ("list_sum(list_transform(query_tokens, lambda qr: list_max(list_transform(tokens, "
                      "lambda pr: list_sum(list_transform(range(1, len(qr) + 1), "
                      "lambda i: qr[i]::DOUBLE * pr[i]::DOUBLE))))))")
 
 MAXSIM_SEARCH_SQL = f"""
 SELECT query_id, rank::INT AS rank, page_id, document_id, page_number, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, page_id) AS rank
-  FROM (SELECT query_id, k, page_id, document_id, page_number, {_MAXSIM_SCORE_SQL} AS score
-        FROM ({_MAXSIM_PAIRS_SQL}))) WHERE rank <= k"""
+  FROM (SELECT query_id, k, page_id, document_id, page_number, {MAXSIM_SCORE_SQL} AS score
+        FROM ({MAXSIM_PAIRS_SQL}))) WHERE rank <= k"""
 
-_POOLED_SQL = ("list_transform(range(1, len({m}[1]) + 1), lambda d: "
+POOLED_SQL = ("list_transform(range(1, len({m}[1]) + 1), lambda d: "
                "list_sum(list_transform({m}, lambda r: r[d]::DOUBLE)) / len({m}))")
 
 MAXSIM_RERANK_SQL = f"""
-WITH pr AS (SELECT *, {_POOLED_SQL.format(m="query_tokens")} AS qv, {_POOLED_SQL.format(m="tokens")} AS pv
-            FROM ({_MAXSIM_PAIRS_SQL})),
+WITH pr AS (SELECT *, {POOLED_SQL.format(m="query_tokens")} AS qv, {POOLED_SQL.format(m="tokens")} AS pv
+            FROM ({MAXSIM_PAIRS_SQL})),
 c AS (SELECT *, list_sum(list_transform(range(1, len(qv) + 1), lambda i: qv[i] * pv[i]))
                 / (sqrt(list_sum(list_transform(qv, lambda x: x * x))) * sqrt(list_sum(list_transform(pv, lambda x: x * x)))) AS cos
       FROM pr),
@@ -365,7 +365,7 @@ s AS (SELECT * FROM c QUALIFY row_number() OVER (
         PARTITION BY query_id ORDER BY (cos IS NULL OR isnan(cos)), cos DESC, page_id) <= 100)
 SELECT query_id, rank::INT AS rank, page_id, document_id, page_number, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, page_id) AS rank
-  FROM (SELECT query_id, k, page_id, document_id, page_number, {_MAXSIM_SCORE_SQL} AS score FROM s))
+  FROM (SELECT query_id, k, page_id, document_id, page_number, {MAXSIM_SCORE_SQL} AS score FROM s))
 WHERE rank <= k"""
 
 
@@ -400,7 +400,7 @@ def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: Dat
     queries = query_vectors(requests)
     maxk = max_k(queries)
     approx = None
-    for q in _chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
+    for q in query_chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
                                     "filter_document_id", "filter_file_type")):
         joined = index.join(F.broadcast(q), (index["collection_name"] == q["collection_name"])
                             & (index["vdim"] == q["qdim"])).where(

@@ -361,3 +361,16 @@ def test_created_collection_carries_its_spec(spark, scratch):
     assert (meta["vector_dimension"], meta["distance_metric"]) == (64, "COSINE")
     assert store.read_points(spark, store.collection_url(scratch, "pages-new")).count() == 0
     assert not os.path.exists(os.path.join(scratch, "pages-main"))
+
+
+def test_scroll_over_many_ranges(spark):
+    """Pages go on across ranges, copies are one point, and a missing payload still has its place."""
+    rows = [(f"p{i:03d}", "pages-main", None, None if i == 7 else ("d", "f", i, 1, "pdf", 1, 1)) for i in range(95)]
+    rows += rows[:20] + [("p000x", "pages-other", None, None)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = catalog.scroll_points(spark.createDataFrame(rows, POINTS).repartition(4)).orderBy("point_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(r.page, r.after, r.point_id, r.page_number) for r in got] == [
+        (i // 10 + 1, f"p{i // 10 * 10 - 1:03d}" if i > 9 else None, f"p{i:03d}", None if i == 7 else i) for i in range(95)]

@@ -9,7 +9,9 @@ from pagevec.operators import duplicates as D
 from pagevec.operators import history as H
 from pagevec.operators import pages as P
 from pagevec.operators import search as S
+from pagevec.operators import shortlists as L
 from pagevec.plans import ingest as I
+from pagevec.plans import migrate as M
 from pagevec.operators import uploads as U
 from pagevec.operators import vectors as V
 
@@ -28,6 +30,7 @@ CASES = [
     ("list_documents", C.list_documents_job, C.LIST_DOCUMENTS_SQL),
     ("list_documents_capped", C.list_documents_capped_job, C.LIST_DOCUMENTS_CAPPED_SQL),
     ("scan_points", C.scan_points_job, C.SCAN_POINTS_SQL),
+    ("scroll_points", C.scroll_points_job, C.SCROLL_POINTS_SQL),
     ("collection_stats", C.collection_stats_job, C.COLLECTION_STATS_SQL),
     ("ingest_receipts", C.ingest_receipts_job, C.INGEST_RECEIPTS_SQL),
     ("embedding_summary", C.embedding_summary_job, C.EMBEDDING_SUMMARY_SQL),
@@ -77,6 +80,8 @@ CASES = [
     ("search_documents", S.search_documents_job, S.SEARCH_DOCUMENTS_SQL),
     ("maxsim_search", S.maxsim_search_job, S.MAXSIM_SEARCH_SQL),
     ("maxsim_rerank", S.maxsim_rerank_job, S.MAXSIM_RERANK_SQL),
+    ("rerank_shortlist_size", L.rerank_shortlist_size_job, L.RERANK_SHORTLIST_SIZE_SQL),
+    ("migrate_encoder", M.migrate_encoder_job, M.MIGRATE_ENCODER_SQL),
     ("similar_documents", S.similar_documents_job, S.SIMILAR_DOCUMENTS_SQL),
     ("near_duplicate_pages", D.near_duplicate_pages_job, D.NEAR_DUPLICATE_PAGES_SQL),
     ("duplicate_page_groups", D.duplicate_page_groups_job, D.DUPLICATE_PAGE_GROUPS_SQL),
