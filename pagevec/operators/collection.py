@@ -36,8 +36,8 @@ def ensure_collection(spark: SparkSession, specs: DataFrame, requests, store_roo
     'created' (no collection of that name), or 'mismatch' (the name exists
     with another dimension or metric). With a ``store_root``, an empty
     collection carrying its spec is written for each created one; existing
-    and mismatched collections are left untouched. With ``strict`` a
-    mismatch raises instead of being reported, as a service start-up would.
+    and mismatched collections are left untouched: a mismatch fails for its own
+    collection only. With ``strict`` it raises, as a service start-up would.
     """
     req = spark.createDataFrame(list(requests),
                                 "collection_name string, vector_dimension int, distance_metric string")

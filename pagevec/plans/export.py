@@ -32,6 +32,8 @@ from pagevec.sources.tables import read_table
 
 EXPORT_DIM = 16
 DEVICE = "cpu"
+#: A step to the parent folder; in the export it is an ordinary folder with an escaped name.
+PARENT = r"(?<![^/])\.\.(?=/)"
 
 
 def inbox_pdfs(uploads: DataFrame, glob: str = "*.pdf") -> DataFrame:
@@ -56,7 +58,7 @@ def export_pdf_embeddings(uploads: DataFrame, out_root: str, renderer=None, enco
     encoder = encoder or HashEncoder(dim=EXPORT_DIM)
     files = inbox_pdfs(uploads).select(
         "path", fl.stem(fl.base_name("path")).alias("stem"),
-        F.regexp_replace(fl.folder("path"), "^/+", "").alias("folder"),
+        F.regexp_replace(F.regexp_replace(fl.folder("path"), "^/+", ""), PARENT, "%2E%2E").alias("folder"),
         F.octet_length("content").alias("bytes"),
         renderer.page_bytes(F.col("content")).alias("pages"))
     skipped = files.where(F.col("pages").isNull()).select(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pagevec.functions import files as fl
 from pagevec.functions import ids
 from pagevec.functions import tokens as tk
-from pagevec.operators.common import bounded_broadcast, distinct_by_key
+from pagevec.operators.common import bounded_broadcast, distinct_by_key, join_bounded
 from pagevec.functions.tokens import let
 from pagevec.operators.pages import HashEncoder, PythonPages, TextDecoder, TextRenderer, hash_tokens_sql
 from pagevec.operators.uploads import (DEFAULT_RUN_ID, DISTINCT_UPLOADS_SQL, FILE_TYPE_SQL,
@@ -185,11 +185,7 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
     stage_dir = store.batch_path(posixpath.join(store_root, "_stage"), batch)
     store.write_once(page_rows(uploads, run_id, dimension, renderer, decoder, encoder, accept,
                                spread_pages), stage_dir)
-    staged = store.read_written(spark, stage_dir)
-    points, outcomes = outcomes_from_pages(staged)
-    outcome_dir = store.batch_path(outcomes_path(store_root), batch)
-    store.write_once(outcomes, outcome_dir)
-    outcomes = store.read_written(spark, outcome_dir)
+    points, outcomes = outcomes_from_pages(store.read_written(spark, stage_dir))
     metric = (specs.where(F.col("collection_name") == collection)
               .select("distance_metric").first()[0])
     store.append_batch(store.with_spec(stored_points(points, collection), dimension, metric),
@@ -200,7 +196,28 @@ def ingest(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str,
                      .select("upload_id", "filename", "document_id", "stage", "status",
                              F.col("message").alias("detail")),
                      store.batch_path(posixpath.join(store_root, "rejects"), batch))
-    return outcomes
+    outcome_dir = store.batch_path(outcomes_path(store_root), batch)
+    store.write_once(outcomes, outcome_dir)  # Last, so an upload with an outcome is finished.
+    return store.read_written(spark, outcome_dir)
+
+
+def ingest_new(uploads: DataFrame, specs: DataFrame, store_root: str, run_id: str, batch_id: str | None = None,
+               **options) -> None:
+    """``ingest`` the uploads that have no outcome of this run yet.
+
+    Without a ``batch_id`` the batch is named by its uploads, so a run that died
+    is taken up again where it stopped. ``options`` are those of ``ingest``.
+    """
+    spark = uploads.sparkSession
+    done = store.read_batches(spark, outcomes_path(store_root), "upload_id long", f"{run_id}-")
+    again = uploads.select("upload_id").join(done, "upload_id", "left_semi").distinct()
+    new = join_bounded(uploads, again, "upload_id", "left_anti")
+    if batch_id is None:
+        n, mixed = new.select("upload_id").distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("upload_id"))).first()
+        if not n:
+            return
+        batch_id = f"{run_id}-{n}-{mixed & (1 << 64) - 1:016x}"
+    ingest(new, specs, store_root, run_id, batch_id=batch_id, **options)
 
 
 def outcomes_path(store_root: str) -> str:
@@ -255,10 +272,11 @@ FROM t"""
 
 # ---------------------------------------------------------------- jobs
 def _ingest_job(spark: SparkSession, tables_dir: str, accept, name: str) -> DataFrame:
-    root = job_path(spark, name, tables_dir)
-    return ingest(read_table(spark, tables_dir, "uploads"),
-                  read_table(spark, tables_dir, "collection_specs"),
-                  root, DEFAULT_RUN_ID, accept=accept)
+    """Outcomes of the uploads that ``tables_dir`` holds now; only those that came since the last run are ingested."""
+    root, uploads = job_path(spark, name, tables_dir), read_table(spark, tables_dir, "uploads")
+    ingest_new(uploads, read_table(spark, tables_dir, "collection_specs"), root, DEFAULT_RUN_ID, accept=accept)
+    there = uploads.select("upload_id").distinct()
+    return read_outcomes(spark, root).dropDuplicates(["upload_id"]).join(there, "upload_id", "left_semi")
 
 
 def ingest_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ TOMBSTONE_SCHEMA = "collection_name string, document_id string, request_id long"
 
 _COMPACTED = "batch=compacted-"
 
+#: When a compacted point was written first.
+WRITTEN = "first_written"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -140,43 +143,48 @@ def read_points(spark: SparkSession, collection_path: str) -> DataFrame:
     a document ingested again later is there again.
     """
     return _live_points(spark, list(_current_batches(spark, collection_path).values()),
-                        _finished_batches(spark, tombstone_path(collection_path)))
+                        _finished_batches(spark, tombstone_path(collection_path))).drop(WRITTEN)
 
 
 def replace_batches(spark: SparkSession, collection_path: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
     """Write ``rewrite`` of the collection's points as one batch in place of those it has.
 
-    Readers switch when the new batch is finished. Batches and deletions that
-    arrive meanwhile stay in force. The files of replaced batches are left alone.
+    Readers switch when the new batch is finished. Points keep the time of their
+    first writing in a column that ``rewrite`` must pass on, so batches and
+    deletions that arrive or finish meanwhile have the same effect as without
+    it. The files of replaced batches are left alone.
     """
     now = time.time_ns()
     old = {name: f for name, f in _current_batches(spark, collection_path).items() if _began_before(f, now)}
     if not old:
         return
-    stones = [f for f in _finished_batches(spark, tombstone_path(collection_path)) if _began_before(f, now)]
+    stones = _finished_batches(spark, tombstone_path(collection_path))
     specs = (spark.read.parquet(f).schema["vector"].metadata for f in old.values())
     spec = next(filter(None, specs), {})
-    points = rewrite(_live_points(spark, list(old.values()), stones))
+    live = _live_points(spark, list(old.values()), stones)
+    # Copies of a point share the time of the last one, so it doesn't matter which of them stays.
+    last = (live.groupBy("point_id").agg(F.max(WRITTEN).alias("__last"), F.count("*").alias("__n")).where("__n > 1")
+            .drop("__n"))
+    points = rewrite(live.join(last, "point_id", "left").withColumn(WRITTEN, F.coalesce("__last", WRITTEN)).drop("__last"))
     (points.withMetadata("vector", spec).withMetadata("point_id", {"replaces": list(old)})
      .write.parquet(_new_attempt(posixpath.join(collection_path, f"{_COMPACTED}{now:020d}"), now)))
 
 
 def _live_points(spark: SparkSession, folders: list[str], tombstones: list[str]) -> DataFrame:
+    """Points that no deletion hides, with the time of their writing: a compacted batch holds it, other files are named by it."""
     if not folders:
-        return empty_points(spark)
-    points = spark.read.schema(POINTS_SCHEMA).parquet(*folders)
+        return empty_points(spark).withColumn(WRITTEN, F.lit(None).cast("string"))
+    attempt = F.regexp_extract("_metadata.file_path", "/attempt=([0-9]+)", 1)
+    points = (spark.read.schema(f"{POINTS_SCHEMA}, {WRITTEN} string").parquet(*folders)
+              .withColumn(WRITTEN, F.coalesce(WRITTEN, attempt)))
     if not tombstones:
         return points
     stones = spark.read.schema(TOMBSTONE_SCHEMA).parquet(*tombstones)
-    written = F.regexp_extract("_metadata.file_path", "/attempt=([0-9]+)", 1)
     deleted = (stones.select(F.col("collection_name").alias("__c"), F.col("document_id").alias("__d"),
-                             written.alias("__deleted"))
+                             attempt.alias("__deleted"))
                .groupBy("__c", "__d").agg(F.max("__deleted").alias("__deleted")))
-    return (points.withColumn("__written", written)
-            .join(deleted, (F.col("collection_name") == F.col("__c"))
-                  & (F.col("payload.document_id") == F.col("__d"))
-                  & (F.col("__written") < F.col("__deleted")), "left_anti")
-            .drop("__written"))
+    return points.join(deleted, (F.col("collection_name") == F.col("__c")) & (F.col("payload.document_id") == F.col("__d"))
+                       & (F.col(WRITTEN) < F.col("__deleted")), "left_anti")
 
 
 def tombstone_path(collection_path: str) -> str:

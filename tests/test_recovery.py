@@ -4,6 +4,7 @@ import glob
 import os
 import struct
 import sys
+import time
 import zlib
 
 import numpy as np
@@ -12,8 +13,10 @@ from pyspark import cloudpickle
 
 from pagevec.operators import catalog, uploads
 from pagevec.operators.collection import compact_stored
+from pagevec.operators.exports import write_bytes
 from pagevec.operators.pages import PythonDecoder, PythonPageEncoder, PythonRenderer, load_images
-from pagevec.plans import ingest
+from pagevec.plans import export, ingest
+from pagevec.session import job_path
 from pagevec.sources import store
 
 UPLOADS = ("upload_id long, path string, filename string, content_type string, document_id string, "
@@ -183,3 +186,43 @@ def test_arrival_audit_takes_many_ranges(spark):
     rows = spark.range(3000).selectExpr("id as upload_id", "timestamp_seconds(if(id % 1000 = 7, 5, id + 10)) as received_at")
     late = uploads.out_of_order_uploads(rows.union(rows.where("upload_id % 500 = 7")), buckets=2000)
     assert sorted(r.upload_id for r in late.collect()) == [7, 1007, 2007]
+
+
+def test_a_deletion_that_outlasts_a_compaction_stays_in_force(spark, scratch, monkeypatch):
+    specs = spark.createDataFrame([("pages-main", 16, "COSINE")], SPECS)
+    files, home = _rows(spark, [("a.pdf", b"one"), ("b.pdf", b"two")]), store.collection_url(scratch, "pages-main")
+    ingest.ingest(files, specs, scratch, "r1")
+    store.append_batch(store.read_points(spark, home), home, "replayed")
+    stone = spark.createDataFrame([("pages-main", "d1", 1)], store.TOMBSTONE_SCHEMA)
+    began = time.time_ns()                                                 # the deletion starts here ...
+    compact_stored(spark, home)
+    with monkeypatch.context() as patch:
+        patch.setattr(store.time, "time_ns", lambda: began)
+        store.add_tombstones(stone, home, "slow")                          # ... and is finished here
+    assert [r.payload.document_id for r in store.read_points(spark, home).collect()] == ["d2"]
+    compact_stored(spark, home)
+    assert [r.payload.document_id for r in store.read_points(spark, home).collect()] == ["d2"]
+
+
+def test_a_second_run_ingests_what_was_added(spark, scratch):
+    """The job over a changed table reports every upload, and stores each once."""
+    specs = spark.createDataFrame([("pages-main", 128, "COSINE")], SPECS)
+    files = _rows(spark, [("a.pdf", b"one"), ("b.pdf", b"two"), ("c.txt", b"three")])
+    specs.write.parquet(f"{scratch}/collection_specs.parquet")
+    for ids, stored in (([1], {1}), ([1, 2, 3], {1, 2}), ([1, 2, 3], {1, 2}), ([2, 3], {2})):
+        files.where(files.upload_id.isin(ids)).write.mode("overwrite").parquet(f"{scratch}/uploads.parquet")
+        assert sorted(r.upload_id for r in ingest.ingest_uploads_job(spark, scratch).collect()) == ids
+        assert {r.upload_id for r in ingest.ingest_pdf_uploads_job(spark, scratch).collect()} == stored
+    root = job_path(spark, "ingest_uploads", scratch)
+    assert store.read_points(spark, store.collection_url(root, "pages-main")).count() == 2
+
+
+def test_exports_stay_inside_their_folder(spark, scratch):
+    out = os.path.join(scratch, "out")
+    files = spark.createDataFrame([(1, "/in/../../outside/x.pdf", None, b"one"), (2, "/in/x.pdf", None, b"two")],
+                                  "upload_id long, path string, received_at timestamp, content binary")
+    export.export_pdf_embeddings(files, out)
+    made = {os.path.relpath(f, scratch) for f in glob.glob(scratch + "/**/*.npy", recursive=True)}
+    assert made == {"out/in/%2E%2E/%2E%2E/outside/x_page_1.npy", "out/in/x_page_1.npy"}
+    with pytest.raises(ValueError):
+        write_bytes(out, "a/../../b", b"")

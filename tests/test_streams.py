@@ -6,7 +6,7 @@ import os
 from pagevec.plans import ingest
 from pagevec.sources import store
 from pagevec.streaming.deletes import current_version, start_delete_stream
-from pagevec.streaming.ingest import start_ingest_stream, stream_outcomes
+from pagevec.streaming.ingest import start_file_ingest_stream, start_ingest_stream, stream_outcomes
 from pagevec.streaming.search import read_answers, search_as_of, start_search_stream
 from pagevec.streaming.volume import current_volume, start_volume_stream
 
@@ -143,3 +143,26 @@ def test_search_sees_only_deletions_made_before_the_request(spark):
     got = {(r.query_id, r.rank): r.point_id for r in search_as_of(pts, requests, deletions).collect()}
     assert got == {(1, 1): "p1", (1, 2): "p2", (2, 1): "p2"}
 
+
+
+def test_files_put_into_a_folder_are_stored_once(spark, scratch):
+    specs = spark.createDataFrame([("pages-main", 16, "COSINE")], SPECS)
+    inbox, root, ckpt = (os.path.join(scratch, x) for x in ("inbox", "store", "ckpt"))
+    os.mkdir(inbox)
+
+    def put(name, content):
+        with open(os.path.join(inbox, name), "wb") as file:
+            file.write(content)
+
+    def run():
+        start_file_ingest_stream(spark, inbox, specs, root, ckpt, "files").awaitTermination()
+        return {r.filename: (r.status, r.total_pages) for r in stream_outcomes(spark, root).collect()}
+
+    put("two words ü.pdf", b"a" * 2500)
+    put("notes.txt", b"text")
+    first = run()
+    assert first == {"two words ü.pdf": (200, 2), "notes.txt": (400, None)} == run()
+    put("late.png", b"picture")
+    assert run() == first | {"late.png": (200, 1)}
+    points = store.read_points(spark, store.collection_url(root, "pages-main"))
+    assert sorted(r.payload.filename for r in points.collect()) == ["late.png", "two words ü.pdf", "two words ü.pdf"]
