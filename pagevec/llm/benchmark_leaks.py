@@ -1,19 +1,22 @@
 """Benchmark items that leaked into documents, by SimHash and an exact check.
 
-1. An item and a window that resemble each other share a shingle. Shingles of
-   all documents probe those of the items; a window of the item's size starts
-   at every hit.
+1. An item and a window that resemble each other share shingles at matching
+   places. Shingles of all documents probe those of the items, and each hit
+   tells where the item's window would start. Windows that enough hits agree on
+   are cut out, a handful for a leak of any length.
 2. Windows and items get 64-bit SimHash fingerprints. Fingerprints at most
    ``RADIUS`` bits apart agree in at least one of RADIUS + 1 blocks of bits, so
-   an index by block, under the shared shingle, finds all of them.
+   an index of the items by block finds all of them.
 3. What is within the radius is verified by weighted Jaccard similarity, where
-   a shingle weighs as much as it occurs.
+   a shingle weighs as much as it occurs. Shingles are counted by grouping.
 
 All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,32 +29,34 @@ WORDS, SIMILARITY = 5, 0.8
 #: A pair of similarity 0.8 is some 10 of 64 bits apart, with a standard error of 3.
 RADIUS = 20
 
-_LANES = 0x0001000100010001
+#: Hits that must agree on a window, for items of at least ``LONG_ITEM`` shingles that are hardly ever repeated.
+#: A similar window lacks at most a fifth of them. Each change of place within it costs four, so at
+#: least seven of the others agree; half of that is asked for.
+AGREEING, LONG_ITEM = 4, 20
+
+_LANES = 0x0000000100000001
 
 
 def shingles(text: str | Column) -> Column:
-    """Hashes of a text's five-word runs, in order, letters folded; none for null or fewer words."""
+    """Hashes of a text's five-word runs, in order, letters folded. Fewer words are one run; null has none."""
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return F.coalesce(let(words, lambda w: F.transform(
+    runs = let(words, lambda w: F.when(F.size(w).between(1, WORDS - 1), F.array(F.xxhash64(w))).otherwise(F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - (WORDS - 1), F.lit(0))),
-        lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, WORDS)]))),
-        F.array().cast("array<long>"))
+        lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, WORDS)]))))
+    return F.coalesce(runs, F.array().cast("array<long>"))
 
 
 def simhash(hashes: Column) -> Column:
-    """64 bits, each the majority of that bit in up to 16,000 hashes.
+    """64 bits, each the majority of that bit in up to a billion hashes.
 
-    Four 16-bit lanes of a long count four bits at a time.
+    Two 32-bit lanes of a long count two bits at a time.
     """
-    half = F.lit(0x3FFF) - F.floor(F.size(hashes) / 2)
+    half = F.lit((1 << 30) - 1) - F.floor(F.size(hashes) / 2)
     counts = lambda j: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.shiftrightunsigned(
         h, j).bitwiseAND(F.lit(_LANES)))
-    bits = [F.shiftleft(F.shiftrightunsigned(counts(j) + half * F.lit(_LANES), 14).bitwiseAND(F.lit(_LANES)), j)
-            for j in range(16)]
-    out = bits[0]
-    for b in bits[1:]:
-        out = out.bitwiseOR(b)
-    return out
+    bits = [F.shiftleft(F.shiftrightunsigned(counts(j) + half * F.lit(_LANES), 30).bitwiseAND(F.lit(_LANES)), j)
+            for j in range(32)]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def bit_blocks(fingerprint: str) -> Column:
@@ -61,51 +66,61 @@ def bit_blocks(fingerprint: str) -> Column:
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
 
-def weighted_similarity(a: str, b: str) -> Column:
-    """Jaccard similarity of two arrays in which repeated values count as often as they occur."""
-    def often(values: str, x: Column) -> Column:
-        return F.size(F.filter(values, lambda v: v == x))
+def weighted_similarity(windows: DataFrame, parts: DataFrame, key: list[str]) -> DataFrame:
+    """Adds ``similarity`` to the keys of ``windows``: Jaccard, with shingles counted as often as they occur.
 
-    common = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(often(a, x), often(b, x)))
-    return common / (F.size(a) + F.size(b) - common)
+    ``windows`` has ``key``, ``item``, ``length`` and ``window``, ``parts`` how often each item has each shingle.
+    """
+    held = (windows.select(*key, "item", "length", F.size("window").alias("size"), F.explode("window").alias("shingle"))
+            .groupBy(*key, "item", "length", "size", "shingle").agg(F.count("*").alias("here")))
+    common = (held.join(parts.select("item", "shingle", "times"), ["item", "shingle"])
+              .groupBy(*key, "item", "length", "size").agg(F.sum(F.least("here", "times")).alias("common")))
+    return common.withColumn("similarity", F.col("common") / (F.col("size") + F.col("length") - F.col("common")))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, n_words): each item's best window in each document.
 
-    ``docs`` has doc_id and text, ``items`` item_id and text. Items of fewer
-    than five words aren't searched for; null ids and texts match nothing.
-    Rows that share a doc_id count as one document, with its best window. Items
-    are broadcast only if a count allows it.
+    ``docs`` has doc_id and text, ``items`` item_id and text. An item of fewer
+    than five words is found only where it is the whole text; null ids and texts
+    match nothing. Rows that share a doc_id count as one document, with its best
+    window, and so do rows that share an item_id. Items are broadcast only if a
+    count allows it.
     """
-    known = materialize(items.where("item_id is not null").select("item_id", shingles("text").alias("item"))
-                        .where("size(item) > 0").withColumn("item_print", simhash(F.col("item"))))
-    anchors = known.select(F.explode(F.array_distinct("item")).alias("shingle"), F.size("item").alias("length"))
+    rarely_repeated = ((F.size("shingles") >= LONG_ITEM)
+                       & (F.size(F.array_distinct("shingles")) >= 0.9 * F.size("shingles")))
+    known = materialize(items.where("item_id is not null").select(
+        "item_id", F.xxhash64("item_id", "text").alias("item"), shingles("text").alias("shingles"))
+        .where("size(shingles) > 0").dropDuplicates(["item"])
+        .select("item_id", "item", "shingles", F.size("shingles").alias("length"), simhash(F.col("shingles")).alias("item_print"),
+                F.when(rarely_repeated, AGREEING).otherwise(1).alias("needed")))
+    parts = materialize(known.select("item", "length", "needed", F.posexplode("shingles").alias("at", "shingle"))
+                        .groupBy("item", "length", "needed", "shingle").agg(F.min("at").alias("place"), F.count("*").alias("times")))
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    hits = materialize(docs.select("doc_id", F.xxhash64("text").alias("version"),
-                                   F.posexplode(shingles("text")).alias("start", "shingle"))
-                       .join(bounded_broadcast(anchors.distinct()), "shingle")
-                       .groupBy("doc_id", "version")
-                       .agg(F.collect_set(F.struct("start", "length")).alias("hits")))
-    # Each window is cut out where its document's shingles are; only windows go on.
+    version = F.xxhash64("text").alias("version")
+    hits = materialize(docs.select("doc_id", version, F.posexplode(shingles("text")).alias("at", "shingle"))
+                       .join(bounded_broadcast(parts.drop("times")), "shingle")
+                       .groupBy("doc_id", "version", "item", "length", "needed", (F.col("at") - F.col("place")).alias("start"))
+                       .agg(F.count("*").alias("agreeing")).where("agreeing >= needed")
+                       .groupBy("doc_id", "version").agg(F.collect_set(F.struct("item", "length", "start")).alias("hits")))
+    # Each window is cut out where its document's shingles are; only windows go on. The text may begin within the item.
     cut = let(shingles("text"), lambda all: F.transform("hits", lambda h: F.struct(
-        h["start"].alias("start"), F.slice(all, h["start"] + 1, h["length"]).alias("window"))))
-    touched = (docs.join(hits.hint("shuffle_hash"), "doc_id").where(F.xxhash64("text") == F.col("version"))
-               .select("doc_id", cut.alias("cut")))
-    windows = materialize(touched.select("doc_id", F.inline("cut"))
+        h["item"].alias("item"), h["length"].alias("length"), F.greatest(h["start"], F.lit(0)).alias("start"),
+        F.slice(all, F.greatest(h["start"], F.lit(0)) + 1, h["length"] + F.least(h["start"], F.lit(0))).alias("window"))))
+    key = ["doc_id", "version", "start"]
+    windows = materialize(docs.join(hits.hint("shuffle_hash"), "doc_id").where(F.xxhash64("text") == F.col("version"))
+                          .select("doc_id", "version", F.inline(cut)).dropDuplicates([*key, "item"])
                           .withColumn("print", simhash(F.col("window"))))
-    index = bounded_broadcast(known.select("item_id", "item", "item_print", F.explode(F.array_distinct("item")).alias(
-        "shingle"), bit_blocks("item_print").alias("blocks")).withColumn("block", F.explode("blocks")).drop("blocks"))
-    near = (windows.withColumn("shingle", F.get("window", 0)).withColumn("block", F.explode(bit_blocks("print")))
-            .join(index, ["shingle", "block"])
+    index = known.select("item", "item_print", F.explode(bit_blocks("item_print")).alias("block"))
+    near = (windows.select(*key, "item", "print", F.explode(bit_blocks("print")).alias("block"))
+            .join(bounded_broadcast(index), ["item", "block"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .dropDuplicates(["doc_id", "start", "window", "item_id"]))
-    return (near.withColumn("similarity", weighted_similarity("window", "item"))
-            .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", -F.col("start"), F.size("window"))).alias("best"))
+            .select(*key, "item").distinct())
+    return (weighted_similarity(windows.join(near, [*key, "item"], "left_semi"), parts, key)
+            .where(F.col("similarity") >= similarity).join(bounded_broadcast(known.select("item", "item_id"), cheap=True), "item")
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "size")).alias("best"))
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("start_word"),
-                    (F.col("best.col3") + WORDS - 1).alias("n_words")))
+                    (F.col("best.size") + WORDS - 1).alias("n_words")))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Language, quality, secrets, mixing, benchmark leaks and tool calls on small made-up rows."""
 
 import json
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,50 @@ def test_leaks_of_exact_and_near_items(spark):
     assert {(r.start_word, r.n_words, r.similarity) for r in got if r.doc_id == 0} == {(70, 40, 1.0)}
 
 
+def test_long_items_with_a_changed_word_are_found(spark):
+    item = made_up_words(20_000, 1, vocabulary=200)          # Many shingles occur in several places.
+    docs = [(0, " ".join(made_up_words(90, 2) + near_copy(item, 1, 3) + made_up_words(90, 4))), (1, " ".join(item[:9000])),
+            (2, " ".join(item[2000:])), (3, "la " * 900)]
+    items = [(0, " ".join(item)), (1, "la " * 500), (2, "two words")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(docs + [(4, "Two  words")], "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in found if r.doc_id != 3} == {
+        (0, 0, 90, 20_000), (2, 0, 0, 18_000), (4, 2, 0, 5)}
+    assert {(r.item_id, r.similarity) for r in found if r.doc_id == 3} == {(1, 1.0)}
+
+
+def test_leaks_match_brute_force(spark):
+    """Every window of an item's size, compared in plain Python."""
+    items = {i: made_up_words(random.Random(i).randrange(5, 90), i, 400) for i in range(40)}
+    docs = {}
+    for i, words in items.items():
+        rng, leak = random.Random(i + 100), near_copy(words, i % 2 * len(words) // 40, i)
+        if i % 3 == 0:
+            leak.insert(len(leak) // 2, "more")
+        if i % 4 == 0:
+            del leak[len(leak) // 3]
+        docs[i] = made_up_words(rng.randrange(80), i + 200, 400) + leak + made_up_words(rng.randrange(80), i + 300, 400)
+    runs = lambda words: [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+    want = set()
+    for d, words in docs.items():
+        for i, item in items.items():
+            inside, whole = runs(words), Counter(runs(item))
+            for k in range(max(1, len(inside) - whole.total() + 1)):
+                window = Counter(inside[k:k + whole.total()])
+                common = (window & whole).total()
+                if common >= 0.8 * (window.total() + whole.total() - common):
+                    want.add((d, i))
+    rows = lambda texts, key: spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(rows(docs, "doc_id"), rows(items, "item_id")).collect()}
+    assert len(want) > 15 and got == want
+
+
+def test_no_documents_and_no_items(spark):
+    some, none = (spark.createDataFrame(rows, "doc_id long, text string") for rows in ([(1, "a b c d e f")], []))
+    for docs, items in ((some, none), (none, some), (none, none)):
+        assert benchmark_leaks.find_leaks(docs, items.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Calls and results are made up for the test.
     calls = [(1, "c", "b", "add", '{"y": 2, "x": 1}'), (1, "b", "a", "add", '{"x": "1"}'), (1, "a", "gone", "fly", "{}"),
