@@ -1,6 +1,7 @@
 """Duplicates of documents, passages, lines and embeddings against brute force."""
 
 import hashlib
+import random
 from itertools import combinations
 
 import numpy as np
@@ -86,25 +87,56 @@ def test_repeated_passages_match_brute_force(spark, tmp_path):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == want
 
 
+def without_repeated_runs(rows, counts):
+    """Cuts every run of lines that ``counts`` and that occurs earlier."""
+    runs, first = {}, {}
+    for i, text in rows:
+        lines = text.split("\n") if text is not None else []
+        runs[i] = [(k, e) for k in range(len(lines)) for e in range(k + 1, len(lines) + 1) if counts(lines[k:e])]
+        for k, e in runs[i]:
+            first.setdefault(tuple(lines[k:e]), (i, k))
+    want = {}
+    for i, text in rows:
+        lines = text.split("\n") if text is not None else []
+        gone = {j for k, e in runs[i] if first[tuple(lines[k:e])] < (i, k) for j in range(k, e)}
+        want[i] = (None if text is None else "\n".join(x for j, x in enumerate(lines) if j not in gone), len(gone))
+    return want
+
+
 def test_repeated_lines_match_brute_force(spark):
     run = [f"line {i}" for i in range(8)]
     texts = ["\n".join(run), "\n".join(["own", *run[2:6], "end"]), "\n".join(run[:2]), "\n".join(run[5:] + run[5:]),
              "a\na\na\na\na", "", None, "\n".join(run)]
-    rows, seen, want = list(enumerate(texts)), set(), {}
-    for i, text in rows:
-        lines = text.split("\n") if text is not None else []
-        gone = [False] * len(lines)
-        for k in range(len(lines) - 2):
-            if tuple(lines[k:k + 3]) in seen:
-                gone[k:k + 3] = [True] * 3
-            seen.add(tuple(lines[k:k + 3]))
-        want[i] = (None if text is None else "\n".join(x for x, g in zip(lines, gone) if not g), sum(gone))
+    rows = list(enumerate(texts))
     docs = spark.createDataFrame([(i, t, "kept", 7) for i, t in rows], DOCS + ", starts string, n_removed int")
-    got = remove_repeated_lines(docs).collect()
-    assert {r.doc_id: (r.text, r._n_removed) for r in got} == want
+    got = remove_repeated_lines(docs, few_words=0).collect()
+    assert {r.doc_id: (r.text, r._n_removed) for r in got} == without_repeated_runs(rows, lambda run: len(run) > 2)
     assert {(r.starts, r.n_removed) for r in got} == {("kept", 7)}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_runs_count_by_their_words(spark, seed):
+    """Runs of any length, among few different lines, so that copies overlap and meet."""
+    rng = random.Random(seed)
+    lines = ["", "}", "a b", "c d e", *(" ".join(made_up_words(n, n)) for n in (4, 7, 11))]
+    pieces = [[rng.choice(lines) for _ in range(rng.randrange(1, 12))] for _ in range(8)]
+    rows = [(i, "\n".join(x for _ in range(rng.randrange(1, 5)) for x in [*rng.choice(pieces), f"own {rng.random()}"][:rng.randrange(4, 13)]))
+            for i in range(30)]
+    words = lambda run: sum(len(words_of(x)) for x in run)
+    got = remove_repeated_lines(spark.createDataFrame(rows, DOCS), 3, 20, 9).collect()
+    want = without_repeated_runs(rows, lambda run: words(run) >= 20 or len(run) >= 3 and words(run) >= 9)
+    assert sum(n for _, n in want.values()) > 50
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
+
+
+def test_closing_braces_and_blank_lines_stay(spark):
+    licence = "\n".join(" ".join(made_up_words(9, i)) for i in range(6))
+    code = "  if (x) {{\n    y += {};\n}}\n}}\n}}\n\n\n\n\nend"
+    texts = [f"{licence}\nint f{i}() {{\n{code.format(i)}" for i in range(2)]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], texts[1].removeprefix(licence + "\n")]
+
+
 def test_long_runs_of_few_lines_go(spark):
     one, short = " ".join(made_up_words(50, 1)), " ".join(made_up_words(49, 2))
     upper, lower = " ".join(made_up_words(30, 3)), " ".join(made_up_words(20, 4))
@@ -119,7 +151,8 @@ def test_long_runs_of_few_lines_go(spark):
 def test_a_row_delivered_many_times_is_one_document(spark):
     text = "a\nb\nc\nd"
     rows = [(1, text)] * 500 + [(2, f"own\n{text}")] * 500 + [(2, "own")]
-    got = remove_repeated_lines(spark.createDataFrame(rows, DOCS)).groupBy("doc_id", "text", "n_removed").count()
+    got = (remove_repeated_lines(spark.createDataFrame(rows, DOCS), few_words=0)
+           .groupBy("doc_id", "text", "n_removed").count())
     assert {tuple(r) for r in got.collect()} == {(1, text, 0, 500), (2, "own", 4, 500), (2, "own", 0, 1)}
 
 
