@@ -2,8 +2,8 @@
 
 A source's target is its share, by weight, of all words. Its repetition rate
 is target / size. Each document is emitted floor(rate) times, plus one more
-copy with a probability equal to the fraction, drawn from a hash of its id,
-so reruns agree. Only one row per source is sorted or broadcast; documents
+copy with a probability equal to the fraction, drawn from a hash of its id
+and text, so reruns agree. Only one row per source is sorted or broadcast; documents
 never move, and a hot source is summed in every task that holds it.
 """
 
@@ -21,7 +21,8 @@ from pagevec.sources.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No source is repeated more often than this.
 MAX_REPEATS = 3.0
-SEED = 17
+#: The first seed of the draws, and how many are tried for each source.
+SEED, SEEDS = 17, 24
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -60,23 +61,44 @@ def source_rates(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .withColumn("rate", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))))
 
 
-def copies(rate: str, key: str, seed: int = SEED) -> Column:
+def copies(rate: str, key: str, seed: Column) -> Column:
     """floor(rate), plus 1 with a probability equal to the fraction, by the key's hash."""
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(key, seed), F.lit(1 << 52)) / F.lit(float(1 << 52))
     whole = F.floor(rate)
     return (whole + F.when(draw < F.col(rate) - whole, 1).otherwise(0)).cast("int")
 
 
+def draw_key(text: str = "text") -> Column:
+    """What a document's draw depends on: its id and its text, so rows without an id are drawn one by one."""
+    return F.xxhash64("doc_id", text)
+
+
+def planned_rates(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
+                  seed: int = SEED) -> DataFrame:
+    """``source_rates`` with the ``seed`` of each source, from rows of (key, source, size).
+
+    A source of few or very uneven documents may miss its target by chance. Its
+    words are summed for ``SEEDS`` seeds at once, and the nearest to the target is kept.
+    """
+    rates = materialize(source_rates(sizes, weights, max_repeats).withColumnRenamed("source", "named"))
+    tries = [seed + i for i in range(SEEDS)]
+    drawn = (sizes.join(bounded_broadcast(rates, cheap=True), sizes["source"].eqNullSafe(F.col("named"))).groupBy("named")
+             .agg(F.array(*[F.struct(F.abs(F.sum(F.col("size") * copies("rate", "key", F.lit(s))) - F.first("target")).alias("off"),
+                                     F.lit(s).alias("seed")) for s in tries]).alias("tries")))
+    best = drawn.select(F.col("named").alias("source"), F.array_min("tries")["seed"].alias("seed"))
+    return materialize(best.join(rates, best["source"].eqNullSafe(rates["named"])).drop("source"))
+
+
 def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
              max_repeats: float = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """``source_size``, ``target``, ``rate`` and ``copies`` for rows of (doc_id, source, size).
+    """``source_size``, ``target``, ``rate`` and ``copies`` for rows of (key, source, size).
 
-    Rows with one doc_id and source get the same draw. A null source is a
+    Rows with one key and source get the same draw. A null source is a
     source of its own. Where all sizes are 0, nothing is taken.
     """
-    rates = bounded_broadcast(source_rates(sizes, weights, max_repeats).withColumnRenamed("source", "named"))
+    rates = bounded_broadcast(planned_rates(sizes, weights, max_repeats, seed), cheap=True)
     return (sizes.join(rates, sizes["source"].eqNullSafe(rates["named"])).drop("named")
-            .withColumn("copies", copies("rate", "doc_id", seed)))
+            .withColumn("copies", copies("rate", "key", F.col("seed"))).drop("seed"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -84,15 +106,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """The mixed corpus: each row of ``docs``, with all its columns, as often as its copies say.
 
     Needs ``doc_id``, ``text`` and ``source``. A document without words is
-    repeated at its source's rate like any other; a null or repeated doc_id
-    is drawn like any other value. An empty table gives an empty table.
+    repeated at its source's rate like any other. Rows are drawn by doc_id and
+    text, so only equal ones share a draw. An empty table gives an empty table.
     """
-    sizes = docs.select("source", word_count("text").alias("size"))
-    named, rate = free_name(docs, "mix_source"), free_name(docs, "mix_rate")
-    rates = bounded_broadcast(source_rates(sizes, weights, max_repeats)
-                              .select(F.col("source").alias(named), F.col("rate").alias(rate)))
-    joined = docs.join(rates, docs["source"].eqNullSafe(rates[named]))
-    return (joined.withColumn(named, F.explode(F.array_repeat(F.lit(1), copies(rate, "doc_id", seed))))
+    sizes = materialize(docs.select(draw_key().alias("key"), "source", word_count("text").alias("size")))
+    named, rate, own = (free_name(docs, c) for c in ("mix_source", "mix_rate", "mix_seed"))
+    rates = bounded_broadcast(planned_rates(sizes, weights, max_repeats, seed).select(
+        F.col("named").alias(named), F.col("rate").alias(rate), F.col("seed").alias(own)), cheap=True)
+    key = free_name(docs, "mix_key")
+    joined = docs.withColumn(key, draw_key()).join(rates, docs["source"].eqNullSafe(rates[named]))
+    return (joined.withColumn(named, F.explode(F.array_repeat(F.lit(1), copies(rate, key, F.col(own)))))
             .select(*[f"`{c}`" for c in docs.columns]))
 
 
@@ -102,7 +125,7 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads ``documents`` once: sizes are kept, then weighed.
     """
     docs = read_table(spark, tables_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    sizes = materialize(docs.select("doc_id", draw_key().alias("key"), "source", word_count("text").alias("size")))
     return (plan_mix(sizes)
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken"), "copies"))

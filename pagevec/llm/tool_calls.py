@@ -85,14 +85,15 @@ def argument_problems(arguments: str, schema: str) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: its depth, its problems, and the call with its result as canonical JSON.
+    """One row per call, and per result without one: depth, problems, and the call with its result as canonical JSON.
 
     ``calls`` has conv_id, call_id, parent_id, name and arguments (JSON),
     ``results`` conv_id, call_id and content, ``schemas`` tool, argument, type
     and required. Sorting a conversation by (depth, call_id) puts every call
     after what it uses. Of repeated ids the smallest row counts, which is noted
-    as a problem if they differ. A call without a result has a null one.
-    Results without a call, and rows without ids, give no record.
+    as a problem if they differ. A call without a result has a null one, and a
+    result without a call has a null name. Arguments that aren't JSON are kept as
+    text. Rows without ids give no record.
     """
     known = [F.col(c).isNotNull() for c in _ID]
     calls = (calls.where(known[0] & known[1]).select(*_ID, F.struct("name", "arguments", "parent_id").alias("call"))
@@ -103,14 +104,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                     (F.min("content") != F.max("content")).alias("results_differ")))
     tools = bounded_broadcast(schemas.where("tool is not null").groupBy(F.col("tool").alias("name")).agg(
         F.array_sort(F.collect_set(F.struct("argument", "type", "required"))).alias("schema")))
-    linked = (calls.join(call_depths(calls), _ID).join(results, _ID, "left").join(tools, "name", "left"))
+    linked = (calls.withColumn("called", F.lit(True)).join(call_depths(calls), _ID)
+              .join(results.hint("shuffle_hash"), _ID, "full").join(tools, "name", "left"))
+    called = F.col("called").isNotNull()
+    given = F.variant_get(F.parse_json(F.to_json(F.struct("arguments"))), "$.arguments", "variant")
     noted = [F.when(F.coalesce(F.col(flag), F.lit(False)), F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
              for flag, text in (("calls_differ", "several calls with this id"),
                                 ("results_differ", "several results"))]
-    circle = F.when(F.col("depth").isNull(), F.array(F.lit("waits for itself"))).otherwise(
+    circle = F.when(called & F.col("depth").isNull(), F.array(F.lit("waits for itself"))).otherwise(
         F.array().cast("array<string>"))
-    record = F.to_json(F.struct(F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct()))
-                                .alias("arguments"), F.col("call_id").alias("id"), "name",
+    record = F.to_json(F.struct(F.coalesce(F.try_parse_json("arguments"), given).alias("arguments"), F.col("call_id").alias("id"), "name",
                                 F.col("content").alias("result")), {"ignoreNullFields": "false"})
-    return linked.select(*_ID, "depth", F.concat(argument_problems("arguments", "schema"), *noted, circle)
-                         .alias("problems"), record.alias("record"))
+    problems = F.when(called, argument_problems("arguments", "schema")).otherwise(F.array(F.lit("result without a call")))
+    return linked.select(*_ID, "depth", F.concat(problems, *noted, circle).alias("problems"), record.alias("record"))

@@ -11,8 +11,9 @@ def counted(docs):
 
 
 def test_rows_without_an_id_lose_repeated_lines(spark):
-    docs = spark.createDataFrame([(1, "a\nb\nc", "x"), (None, "own\na\nb\nc", "x"), (None, "a\nb\nc", "x")], DOCS)
-    assert counted(pipeline.drop_repeated_lines(spark, docs, "")) == {(1, "a\nb\nc"): 1, (None, "own"): 1}
+    run = "\n".join(f"a line of seven words and {i}" for i in range(3))
+    docs = spark.createDataFrame([(1, run, "x"), (None, f"own\n{run}", "x"), (None, run, "x"), (None, f"{run}\n\n", "x")], DOCS)
+    assert counted(pipeline.drop_repeated_lines(spark, docs, "")) == {(1, run): 1, (None, "own"): 1}
 
 
 def test_one_of_equal_rows_stays(spark):

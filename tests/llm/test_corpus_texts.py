@@ -88,6 +88,19 @@ def test_mix_follows_targets(spark):
     assert mixing.mix_sources(docs).columns == docs.columns and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_few_uneven_documents_come_near_their_target(spark, tmp_path):
+    rows = [(i if s != "no ids" else None, " ".join(["w"] * (1 + random.Random(i).randrange(400) ** 2 // 400)) + f" {i}", s)
+            for s in ("few", "more", "no ids", "rest") for i in range({"few": 60, "more": 70, "no ids": 90}.get(s, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = mixing.mix_documents(spark, str(tmp_path)).toPandas()
+    assert (got["taken"] <= 3 * got["size"]).all() and len(got) == len(rows)
+    sources = got.groupby("source_size").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert len(sources) == 4 and (abs(sources["taken"] - sources["target"]) <= 0.03 * sources["target"]).all()
+    mixed = mixing.mix_sources(docs).selectExpr("sum(size(split(text, ' '))) as words").first().words
+    assert mixed == got["taken"].sum()
+
+
 def test_leaks_of_exact_and_near_items(spark):
     items = [(i, " ".join(made_up_words(40, i))) for i in range(5)] + [(9, "too short"), (10, None)]
     around = lambda text, i: " ".join(made_up_words(70, i + 30)) + " " + text + " " + " ".join(made_up_words(50, i + 60))
@@ -147,7 +160,8 @@ def test_no_documents_and_no_items(spark):
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Calls and results are made up for the test.
     calls = [(1, "c", "b", "add", '{"y": 2, "x": 1}'), (1, "b", "a", "add", '{"x": "1"}'), (1, "a", "gone", "fly", "{}"),
-             (1, "p", "q", "add", '{"x":1,"y":2,"z":3}'), (1, "q", "p", "add", "[1]"), (None, "n", None, "add", "{}")]
+             (1, "p", "q", "add", '{"x":1,"y":2,"z":3}'), (1, "q", "p", "add", "[1]"), (None, "n", None, "add", "{}"),
+             (3, "x", None, "add", '{"x": 1, say "no"')]
     chain = [(2, f"k{i}", f"k{i - 1}", "add", '{"x": 1, "y": 1.5}') for i in range(20)]
     got = tool_calls.link_tool_calls(
         spark.createDataFrame(calls + chain, "conv_id long, call_id string, parent_id string, name string, arguments string"),
@@ -158,6 +172,9 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by[1, "c"].record == '{"arguments":{"x":1,"y":2},"id":"c","name":"add","result":"3"}'
     assert {k[1]: (r.depth, r.problems) for k, r in by.items() if k[0] == 1} == {
         "a": (0, ["unknown tool"]), "b": (1, ["missing y", "type of x"]), "c": (2, []),
-        "p": (None, ["unknown z", "waits for itself"]), "q": (None, ["arguments aren't a JSON object", "waits for itself"])}
+        "p": (None, ["unknown z", "waits for itself"]), "q": (None, ["arguments aren't a JSON object", "waits for itself"]),
+        "other": (None, ["result without a call"])}
+    assert json.loads(by[1, "other"].record) == {"arguments": None, "id": "other", "name": None, "result": "4"}
+    assert json.loads(by[3, "x"].record)["arguments"] == '{"x": 1, say "no"'
     assert [by[2, f"k{i}"].depth for i in range(20)] == list(range(20))
-    assert json.loads(by[1, "b"].record)["result"] is None and len(got) == 25
+    assert json.loads(by[1, "b"].record)["result"] is None and len(got) == 27
