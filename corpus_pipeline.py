@@ -18,6 +18,7 @@ from pagevec.llm.lines import remove_repeated_lines
 from pagevec.llm.mixing import mix_sources
 from pagevec.llm.near_duplicates import near_duplicate_classes
 from pagevec.llm.text import free_name
+from pagevec.llm.turn_repair import SPACE
 from pagevec.operators.common import distinct_by_key
 from pagevec.session import ship_library, work_path
 from pagevec.sources.tables import read_table
@@ -46,7 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     given = free_name(docs, "given_id")
     cut = remove_repeated_lines(docs.withColumn(given, F.col("doc_id")).withColumn("doc_id", document_key()))
     n_lines, n_removed = cut.columns[-2:]
-    kept = cut.where((F.col(n_removed) == 0) | (F.trim("text") != ""))
+    kept = cut.where((F.col(n_removed) == 0) | (F.trim("text", F.lit(SPACE)) != ""))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col(n_removed) > 0, F.length("text").cast("long"))
                                .otherwise(F.col("n_chars")))
