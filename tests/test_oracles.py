@@ -6,6 +6,7 @@ from oracle import assert_same, duck_connection, tables_dir
 from pagevec.operators import catalog as C
 from pagevec.operators import collection as K
 from pagevec.operators import duplicates as D
+from pagevec.operators import encoders as N
 from pagevec.operators import history as H
 from pagevec.operators import pages as P
 from pagevec.operators import search as S
@@ -82,6 +83,7 @@ CASES = [
     ("maxsim_rerank", S.maxsim_rerank_job, S.MAXSIM_RERANK_SQL),
     ("rerank_shortlist_size", L.rerank_shortlist_size_job, L.RERANK_SHORTLIST_SIZE_SQL),
     ("migrate_encoder", M.migrate_encoder_job, M.MIGRATE_ENCODER_SQL),
+    ("compare_encoders", N.compare_encoders_job, N.COMPARE_ENCODERS_SQL),
     ("similar_documents", S.similar_documents_job, S.SIMILAR_DOCUMENTS_SQL),
     ("near_duplicate_pages", D.near_duplicate_pages_job, D.NEAR_DUPLICATE_PAGES_SQL),
     ("duplicate_page_groups", D.duplicate_page_groups_job, D.DUPLICATE_PAGE_GROUPS_SQL),
