@@ -386,29 +386,24 @@ def quantized_index(page_vectors: DataFrame, specs: DataFrame) -> DataFrame:
     return pts.select("point_id", "collection_name",
                       F.col("payload.document_id").alias("document_id"),
                       F.col("payload.file_type").alias("file_type"),
-                      F.array_size("vector").alias("vdim"), code.alias("code"))
+                      code.alias("code"))
 
 
 def approx_search_pages(index: DataFrame, page_vectors: DataFrame, requests: DataFrame,
                         oversample: int = 4) -> DataFrame:
     """Approximate top-k by cosine: shortlist on the 8-bit index, rescore exactly.
 
-    The shortlist keeps ``oversample × k`` candidates per query by the coded
-    score, whose error is below 1% of a unit cosine; only shortlisted points'
+    The codes are scored by matrix products where the index is read. The shortlist
+    keeps ``oversample × k`` candidates per query by the coded score, whose error is
+    below 1% of a unit cosine; only shortlisted points'
     float vectors are read back and ranked by their exact cosine.
     """
     queries = query_vectors(requests)
     maxk = max_k(queries)
-    approx = None
-    for q in query_chunks(queries.select("query_id", "k", "collection_name", "qvec", "qnorm", "qdim",
-                                    "filter_document_id", "filter_file_type")):
-        joined = index.join(F.broadcast(q), (index["collection_name"] == q["collection_name"])
-                            & (index["vdim"] == q["qdim"])).where(
-            _filters_pass(F.col("document_id"), F.col("file_type")))
-        part = joined.select("query_id", "k", "point_id",
-                             (tk.dot("qvec", "code") / F.col("qnorm")).alias("approx"))
-        approx = part if approx is None else approx.unionByName(part)
-    w = Window.partitionBy("query_id").orderBy(F.col("approx").desc(), F.col("point_id"))
+    coded = index.select(F.col("point_id").alias("id"), "collection_name", F.col("code").alias("vector"), "document_id",
+                         F.lit(None).cast("int").alias("page_number"), "file_type")
+    approx = nearest_in_chunks(coded, queries, maxk * oversample).withColumnRenamed("id", "point_id")
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("point_id"))
     short = (approx.withColumn("r", F.row_number().over(w))
              .where(F.col("r") <= maxk * oversample)
              .where(F.col("r") <= F.col("k") * oversample)
