@@ -1,15 +1,15 @@
 """Near-duplicate pages: exact pairs, connected groups, and a hashed variant.
 
-Exact pairs without comparing all pairs. For unit vectors, cosine at least
-``t`` means a distance of at most ``eps = sqrt(2 - 2t)``, and then every
-projection onto a unit direction differs by at most ``eps`` too. Points are
-placed on a grid over a few fixed random projections with cells of width
-``w >= eps``: two near points sit in the same or adjacent cells. Each point
-is also listed in the lower neighbour cell of every projection where it lies
-within ``eps`` of the cell's lower edge. A near pair then meets in the cell
-whose coordinates are the element-wise minimum of the two home cells, and
-it is reported only there, so every pair is found exactly once. The join is
-an equi-join on (collection, cell); adaptive execution splits crowded cells.
+Exact pairs without comparing all pairs. Points with equal vectors form one
+class, and only classes are compared. For unit vectors, cosine at least ``t``
+means a distance of at most ``eps = sqrt(2 - 2t)``. The space is turned at random
+and its dimensions are dealt into blocks; in one of ``m`` blocks at least, two near
+points are no further apart than ``eps / sqrt(m)``. Each block has a grid. A point
+is listed in its home cell and in those below it that a point so near could have as
+its home; a near pair then meets in the cell whose coordinates are the element-wise
+minimum of the two home cells. Unlike a single projection, a cell of many dimensions
+holds hardly any points that aren't near, so the work grows with the points and the
+pairs found.
 """
 
 from __future__ import annotations
@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagevec.functions import tokens as tk
-from pagevec.operators.common import distinct_points
+from pagevec.operators.common import distinct_points, materialize
 from pagevec.operators.graph import connected_components
 from pagevec.operators.vectors import valid_points
 from pagevec.session import ship_library
 from pagevec.sources.tables import read_table
 
 THRESHOLD = 0.999
-PROJECTIONS = 8
-CELL_WIDTH = 2.0  # grid cell width as a multiple of eps
+BLOCK_DIMENSIONS = 16
+CELL_WIDTH = 8.0  # grid cell width as a multiple of the reach in a block
 SLACK = 1e-7      # rounding margin on the eps test
 SEED = 20240917
+SLICE_ROWS = 4096  # vectors placed on the grid at once
+EXPAND_PARTS = 16  # tasks that share the pairs of one class
 
 
 _DIRECTIONS: dict[tuple, np.ndarray] = {}
@@ -73,27 +75,54 @@ def _with_columns(batch: pa.RecordBatch, extra: dict[str, pa.Array]) -> pa.Recor
     return pa.RecordBatch.from_arrays(batch.columns + list(extra.values()), names=names)
 
 
-def grid_cells(projections: int, width: float, eps: float, seed: int = SEED):
-    """Arrow-batch function: each point's home cell and the cells it visits."""
+def block_grid(dim: int, eps: float, block_dimensions: int, width: float, seed: int = SEED):
+    """The turned space of ``dim`` dimensions: (rotation, [(dimensions, reach, shift, factors) per block]).
+
+    A cell's key is the sum of its coordinates times random ``factors``, in 64 bits. Two
+    cells with the same key by chance only cost a comparison.
+    """
+    rng = np.random.default_rng(seed + dim)
+    rotation = np.linalg.qr(rng.standard_normal((dim, dim)))[0]
+    blocks = np.array_split(np.arange(dim), max(1, dim // block_dimensions))
+    reach = eps / math.sqrt(len(blocks))
+    return rotation, [(b, reach, rng.random(len(b)) * width * reach, rng.integers(-2**63, 2**63 - 1, len(b) + 1))
+                      for b in blocks]
+
+
+def block_cells(p: np.ndarray, reach: float, width: float, factors: np.ndarray):
+    """(row, key) of every cell that the points visit, and each point's home key."""
+    cell = np.floor(p / (width * reach))
+    above = np.maximum(p - cell * width * reach, 0.0) ** 2
+    home = cell.astype(np.int64) @ factors[:-1] + factors[-1]
+    row, key, left = np.arange(len(p)), home, np.full(len(p), reach * reach)
+    for j in range(p.shape[1]):
+        # A near point in the cell below is at least as far away as the edge between them.
+        rest = left - above[row, j]
+        lower = rest >= 0
+        row, key, left = (np.concatenate(x) for x in ((row, row[lower]), (key, key[lower] - factors[j]),
+                                                       (left, rest[lower])))
+    return row, key, home
+
+
+def grid_cells(eps: float, block_dimensions: int, width: float):
+    """Arrow-batch function: (node, home, key) for every cell that a class's vector visits."""
+    grids: dict[int, tuple] = {}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes: list = [None] * batch.num_rows
-            visits: list = [None] * batch.num_rows
-            for d, (idx, u) in _unit_rows(batch).items():
-                p = u @ directions(d, projections, seed).T
-                home = np.floor(p / width).astype(np.int64)
-                near = (p - home * width) <= eps
-                for row, h, nr in zip(idx, home, near):
-                    cells = [h]
-                    for j in np.nonzero(nr)[0]:
-                        lowered = [c.copy() for c in cells]
-                        for c in lowered:
-                            c[j] -= 1
-                        cells += lowered
-                    homes[row] = h.tolist()
-                    visits[row] = [",".join(map(str, c.tolist())) for c in cells]
-            yield _with_columns(batch, {"home": pa.array(homes, pa.list_(pa.int64())),
-                                        "cells": pa.array(visits, pa.list_(pa.string()))})
+        for whole in batches:
+            for batch in (whole.slice(s, SLICE_ROWS) for s in range(0, len(whole), SLICE_ROWS)):
+                nodes, space = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "space"))
+                for d, (idx, u) in _unit_rows(batch).items():
+                    if d not in grids:
+                        grids[d] = block_grid(d, eps, block_dimensions, width)
+                    rotation, blocks = grids[d]
+                    turned, first = u @ rotation, None
+                    for dims, reach, shift, factors in blocks:
+                        row, key, home = block_cells(turned[:, dims] + shift, reach, width, factors)
+                        first = home + space[idx] if first is None else first
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(nodes[idx][row]), pa.array(first[row]), pa.array(key + space[idx][row])],
+                            names=["node", "home", "key"])
     return run
 
 
@@ -124,32 +153,65 @@ def _cosine(a: str, b: str) -> F.Column:
     return tk.dot(f"{a}.vector", f"{b}.vector") / (tk.norm(f"{a}.vector") * tk.norm(f"{b}.vector"))
 
 
-def near_duplicate_pairs(page_vectors: DataFrame, specs: DataFrame, threshold: float = THRESHOLD,
-                         projections: int = PROJECTIONS, width: float = CELL_WIDTH) -> DataFrame:
-    """Every pair of valid points in one collection with cosine >= ``threshold``."""
-    ship_library(page_vectors.sparkSession)
+def vector_classes(page_vectors: DataFrame, specs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(members, classes): the valid points, and one row per collection and vector.
+
+    A class has its smallest point id as ``head``, a number as ``node`` and its
+    ``size``. Vectors are told apart by 128 bits of hashes.
+    """
+    same = ["collection_name", "hash_a", "hash_b"]
+    points = materialize(unit_points(page_vectors, specs)
+                         .withColumns({"hash_a": F.xxhash64("vector"), "hash_b": F.xxhash64(F.lit(1), "vector")}))
+    classes = materialize(points.groupBy(*same).agg(
+        F.min("point_id").alias("head"), F.min_by("vector", "point_id").alias("vector"), F.count("*").alias("size"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    members = points.drop("vector").join(classes.drop("vector"), same)
+    return members.select("point_id", "collection_name", "document_id", "node", "head", "size"), classes
+
+
+def near_classes(classes: DataFrame, threshold: float, block_dimensions: int = BLOCK_DIMENSIONS,
+                 width: float = CELL_WIDTH) -> DataFrame:
+    """(node_a, head_a, node_b, head_b, cosine) of classes in one collection with cosine >= ``threshold``."""
+    ship_library(classes.sparkSession)
     eps = math.sqrt(max(0.0, 2.0 - 2.0 * threshold)) + SLACK
-    pts = unit_points(page_vectors, specs)
-    schema = pts.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    cells = pts.mapInArrow(grid_cells(projections, width * eps, eps),
-                           f"{schema}, home array<bigint>, cells array<string>")
-    listed = cells.select("point_id", "collection_name", "document_id", "vector", "home",
-                          F.explode("cells").alias("cell_key"))
+    listed = (classes.select("node", F.xxhash64("collection_name").alias("space"), "vector")
+              .mapInArrow(grid_cells(eps, block_dimensions, width), "node long, home long, key long"))
     a, b = listed.alias("a"), listed.alias("b")
-    pairs = a.join(b, (F.col("a.collection_name") == F.col("b.collection_name"))
-                   & (F.col("a.cell_key") == F.col("b.cell_key"))
-                   & (F.col("a.point_id") < F.col("b.point_id")))
-    lowest = F.concat_ws(",", F.zip_with("a.home", "b.home",
-                                          lambda x, y: F.least(x, y).cast("string")))
-    return (pairs.where(F.col("a.cell_key") == lowest)
-            .select(F.col("a.point_id").alias("point_a"), F.col("b.point_id").alias("point_b"),
-                    F.col("a.collection_name").alias("collection_name"),
-                    F.col("a.document_id").alias("document_a"),
-                    F.col("b.document_id").alias("document_b"),
+    # Most near pairs meet in many cells. Those with the same first home count there only.
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
+                 & ((F.col("a.home") != F.col("b.home")) | (F.col("a.key") == F.col("a.home"))))
+    met = met.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")).distinct()
+    sides = [classes.select(F.col("node").alias(f"node_{x}"), F.struct("collection_name", "head", "vector").alias(x))
+             for x in "ab"]
+    return (met.join(sides[0], "node_a").join(sides[1], "node_b")
+            .where(F.col("a.collection_name") == F.col("b.collection_name"))
+            .select("node_a", F.col("a.head").alias("head_a"), "node_b", F.col("b.head").alias("head_b"),
                     _cosine("a", "b").alias("cosine"))
             .where(F.col("cosine") >= threshold))
 
 
+def near_duplicate_pairs(page_vectors: DataFrame, specs: DataFrame, threshold: float = THRESHOLD,
+                         block_dimensions: int = BLOCK_DIMENSIONS, width: float = CELL_WIDTH) -> DataFrame:
+    """Every pair of valid points in one collection with cosine >= ``threshold``."""
+    members, classes = vector_classes(page_vectors, specs)
+    near = materialize(near_classes(classes, threshold, block_dimensions, width).select("node_a", "node_b", "cosine"))
+    itself = F.struct("vector").alias("a"), F.struct("vector").alias("b")
+    copies = (classes.where("size > 1").select("node", *itself)
+              .select(F.col("node").alias("node_a"), F.col("node").alias("node_b"), _cosine("a", "b").alias("cosine"))
+              .where(F.col("cosine") >= threshold))
+    linked = near.unionByName(near.select(F.col("node_b").alias("node_a"), F.col("node_a").alias("node_b"), "cosine"))
+    linked = linked.unionByName(copies)
+    a = members.select(F.col("node").alias("node_a"), F.col("point_id").alias("point_a"), "collection_name",
+                       F.col("document_id").alias("document_a"),
+                       F.pmod(F.xxhash64("point_id"), F.lit(EXPAND_PARTS)).cast("int").alias("part"))
+    b = (members.join(linked.select(F.col("node_b").alias("node")).distinct(), "node", "left_semi")
+         .select(F.col("node").alias("node_b"), F.col("point_id").alias("point_b"),
+                 F.col("document_id").alias("document_b"),
+                 F.explode(F.sequence(F.lit(0), F.lit(EXPAND_PARTS - 1))).alias("part")))
+    return (linked.join(a, "node_a").join(b, ["node_b", "part"]).where("point_a < point_b")
+            .select("point_a", "point_b", "collection_name", "document_a", "document_b", "cosine"))
+
+
 NEAR_PAIRS_SQL = """
     WITH v AS (SELECT DISTINCT p.point_id, p.collection_name, p.vector, p.payload.document_id AS document_id
                FROM page_vectors p JOIN collection_specs s USING (collection_name)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from oracle import assert_same, duck_connection, tables_dir
@@ -87,3 +89,14 @@ def test_long_chain_is_one_component(spark):
     got = {r.node: r.label for r in
            connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**{i: 0 for i in range(201)}, 500: 500}
+
+
+def test_far_vectors_hardly_meet():
+    """4,000 vectors without near pairs, 8 million pairs in all: hardly any of them share a cell."""
+    vectors = np.random.default_rng(1).standard_normal((4000, 128)).astype(np.float32)
+    batch = pa.record_batch({"node": pa.array(range(4000), pa.int64()), "space": pa.array([5] * 4000, pa.int64()),
+                             "vector": pa.array(list(vectors), pa.list_(pa.float32()))})
+    keys = np.concatenate([b.column("key").to_numpy() for b in D.grid_cells(
+        math.sqrt(0.002), D.BLOCK_DIMENSIONS, D.CELL_WIDTH)(iter([batch]))])
+    shared = np.unique(keys, return_counts=True)[1]
+    assert len(keys) < 100 * 4000 and (shared * (shared - 1) // 2).sum() < 4000
