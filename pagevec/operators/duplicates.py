@@ -236,12 +236,14 @@ def duplicate_page_groups(page_vectors: DataFrame, specs: DataFrame,
     Points of one collection are linked when their cosine is at least the
     threshold; a group is named by its smallest point id.
     """
-    pairs = near_duplicate_pairs(page_vectors, specs, threshold)
-    comps = connected_components(pairs.select(F.col("point_a").alias("src"),
-                                              F.col("point_b").alias("dst")))
-    sizes = comps.groupBy("label").agg(F.count("*").alias("group_size"))
-    return (comps.join(sizes, "label")
-            .select(F.col("node").alias("point_id"), F.col("label").alias("group_id"), "group_size"))
+    members, classes = vector_classes(page_vectors, specs)
+    comps = connected_components(near_classes(classes, threshold).select(F.col("head_a").alias("src"),
+                                                                         F.col("head_b").alias("dst")))
+    grouped = (members.join(comps.withColumnRenamed("node", "head"), "head", "left")
+               .where("size > 1 or label is not null")
+               .select("point_id", F.coalesce("label", "head").alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").select("point_id", "group_id", "group_size")
 
 
 DUPLICATE_PAGE_GROUPS_SQL = f"""

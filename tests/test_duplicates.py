@@ -100,3 +100,13 @@ def test_far_vectors_hardly_meet():
         math.sqrt(0.002), D.BLOCK_DIMENSIONS, D.CELL_WIDTH)(iter([batch]))])
     shared = np.unique(keys, return_counts=True)[1]
     assert len(keys) < 100 * 4000 and (shared * (shared - 1) // 2).sum() < 4000
+
+
+def test_copies_are_grouped_without_pairs(spark):
+    """500 pages with one vector have 124,750 pairs, none of which is needed to group them."""
+    points = spark.createDataFrame([(f"p{i:03d}", "c", _rotated(0.5), _payload(f"d{i}")) for i in range(500)], POINTS)
+    specs = spark.createDataFrame([("c", 8, "COSINE")], SPECS)
+    _, classes = D.vector_classes(points, specs)
+    assert classes.count() == 1 and D.near_classes(classes, 0.999).count() == 0
+    assert {(r.group_id, r.group_size) for r in D.duplicate_page_groups(points, specs).collect()} == {("p000", 500)}
+    assert D.near_duplicate_pairs(points, specs).count() == 500 * 499 // 2
