@@ -374,3 +374,15 @@ def test_scroll_over_many_ranges(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [(r.page, r.after, r.point_id, r.page_number) for r in got] == [
         (i // 10 + 1, f"p{i // 10 * 10 - 1:03d}" if i > 9 else None, f"p{i:03d}", None if i == 7 else i) for i in range(95)]
+
+
+def test_page_facts_are_taken_in_bounded_slices():
+    """Slices hold whole matrices up to the limit; nulls, empty and larger matrices keep their places."""
+    from pagevec.functions.matrices import cell_slices
+    small, large = [[1.0, 2.0], [3.0, 6.0]], [[1.0] * 5] * 4
+    rows = [small, None, small, small, [], large, small, [[]], None]
+    tokens = pa.array([small, *rows], pa.list_(pa.list_(pa.float32()))).slice(1)
+    parts = list(cell_slices(tokens, 8))
+    assert [rows[s:s + n] for s, n in parts] == [rows[:3], rows[3:5], [large], rows[6:]]
+    whole = {k: v.to_pylist() for k, v in page_facts(tokens).items()}
+    assert whole == {k: [x for s, n in parts for x in page_facts(tokens.slice(s, n))[k].to_pylist()] for k in whole}
