@@ -250,7 +250,8 @@ def _maxsim_pass(pages: DataFrame, queries: DataFrame, limit: int) -> DataFrame:
                     scores = np.stack([np.add.reduceat((stacked @ matrices[i].astype(np.float64).T).max(axis=1), starts)
                                        for i in some.index], axis=1)
                     hide_filtered(scores, asked, some)
-                    query, row = np.nonzero(scores > -np.inf)
+                    least = np.partition(scores, -limit, axis=1)[:, [-limit]] if len(some) > limit else -np.inf
+                    query, row = np.nonzero((scores >= least) & (scores > -np.inf))
                     kept = best_rows(query, row, scores[query, row], limit)
                     query, row = query[kept], row[kept]
                     yield found_rows(batch, asked.iloc[query], some.index.to_numpy()[row], scores[query, row])
