@@ -9,13 +9,15 @@ for those that the profile lacks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagevec.llm.text import is_held_out, letter_runs
+from pagevec.llm.text import is_held_out, letters
 from pagevec.session import ship_library
 from pagevec.sources.tables import read_table
 
@@ -23,25 +25,40 @@ from pagevec.sources.tables import read_table
 PROFILE_SIZE = 300
 #: A profile is learned from about this many documents of its language, chosen by hash.
 TRAINING_DOCUMENTS = 20_000
-#: Letters counted at a time, so a very long text needs no more memory.
-PIECE = 1 << 20
+#: Characters counted at a time, so that long texts and large batches need no more memory; each takes about 100 bytes.
+PIECE = 1 << 18
 UNKNOWN = "und"
 
 
-def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text, as sorted numbers, and their counts."""
-    runs = letter_runs(text)
+def letter_parts(texts: Iterable[str], size: int) -> Iterator[np.ndarray]:
+    """The ``letters`` of all texts, each ended by a 1, in parts of less than twice ``size``."""
+    held, room = [], size
+    for text in texts:
+        text = text.lower() + "\n"
+        for at in range(0, len(text), size):
+            held.append(text[at:at + size])
+            room -= len(held[-1])
+            if room <= 0:
+                yield letters("".join(held))
+                held, room = [], size
+    if held:
+        yield letters("".join(held))
+
+
+def count_ngrams(texts: Iterable[str], piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts, as sorted numbers, and their counts."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for at in range(0, len(runs), PIECE):
-        c = runs[at:at + PIECE + 2]  # two more, so that no n-gram is lost between pieces
-        one, two, three = c[:PIECE], c[:PIECE + 1], c
-        two = two[:-1] << 21 | two[1:]
-        three = (three[:-2] << 42 | three[1:-1] << 21 | three[2:])[three[1:-1] != 1]
+    last = np.ones(1, np.int64)  # what the part before ended with, so that no n-gram is lost between parts
+    for part in letter_parts(texts, piece):
+        c = np.concatenate([last, part])
+        c = c[np.concatenate([[True], (c[1:] != 1) | (c[:-1] != 1)])]  # one 1 between two words
+        one, two = c[len(last):], c[len(last) - 1:-1] << 21 | c[len(last):]
+        three = (c[:-2] << 42 | c[1:-1] << 21 | c[2:])[c[1:-1] != 1]
         g, n = np.unique(np.concatenate([one[one != 1], two, three]), return_counts=True)
-        if at:
+        if len(grams):
             g, where = np.unique(np.concatenate([grams, g]), return_inverse=True)
             n = np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
-        grams, counts = g, n
+        grams, counts, last = g, n, c[-2:]
     return grams, counts
 
 
@@ -62,7 +79,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
     def count(batches):
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                grams, counts = count_ngrams("\n".join(texts))
+                grams, counts = count_ngrams(texts)
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     ranked = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -87,7 +104,7 @@ def language_of(profiles: DataFrame, text: str = "text", size: int = PROFILE_SIZ
     ranks[np.searchsorted(langs, table["lang"]), np.searchsorted(grams, table["gram"])] = table["rank"]
 
     def nearest(value: str | None) -> tuple[str, float]:
-        found, counts = count_ngrams(value or "")
+        found, counts = count_ngrams([value or ""])
         found = found[np.argsort(-counts, kind="stable")[:size]]
         if not len(found) or not langs:
             return UNKNOWN, 0.0

@@ -42,11 +42,10 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def letter_runs(text: str) -> np.ndarray:
-    """Code points of the lower-cased letters, each run set between single 1s."""
-    cp = code_points(text.lower()).astype(np.int64)
-    cp = np.concatenate([[1], np.where(_letters()[cp], cp, 1), [1]])
-    return cp[np.concatenate([[True], (cp[1:] != 1) | (cp[:-1] != 1)])]
+def letters(text: str) -> np.ndarray:
+    """The code points of a text, with 1 for everything but letters."""
+    cp = code_points(text).astype(np.int64)
+    return np.where(_letters()[cp], cp, 1)
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -26,6 +27,24 @@ def test_language_of_texts(spark):
     assert rows.select(language.language_of(untaught)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_ngrams_are_counted_in_bounded_memory():
+    texts = ["Ab, c", "", " ΟΔΟΣ  ab", "12"]
+    words = [f"\1{w}\1" for w in ("ab", "c", "οδος", "ab")]
+    spaced = "\1ab\1c\1οδος\1ab\1"
+    expected = Counter([c for c in spaced if c != "\1"] + [spaced[i:i + 2] for i in range(len(spaced) - 1)]
+                       + [w[i:i + 3] for w in words for i in range(len(w) - 2)])
+    expected = {sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram))): n for gram, n in expected.items()}
+    for piece in (1, 2, 3, 7, 100):
+        grams, counts = language.count_ngrams(texts, piece)
+        assert dict(zip(grams.tolist(), counts.tolist())) == expected
+    many = [ENGLISH * 25] * 2000 + [ENGLISH * 50_000]
+    tracemalloc.start()
+    language.count_ngrams(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+
+
 def test_rare_languages_are_learned_from_all_their_texts(spark):
     rare = [(f"{GERMAN} {i}", "de") for i in range(3)]
     common = [(f"{ENGLISH} {i}", "en") for i in range(2000)]
