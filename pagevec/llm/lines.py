@@ -22,12 +22,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagevec.functions.tokens import let
 from pagevec.llm.text import free_name, word_count
 from pagevec.operators.common import materialize
 from pagevec.session import ship_library
@@ -140,6 +140,12 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     return reduce(DataFrame.unionAll, found, none).groupBy("doc_id", "version").agg(F.collect_set("line").alias("repeated"))
 
 
+def _without_lines(text: Column, gone: Column) -> Column:
+    """The text without the lines whose numbers are in ``gone``."""
+    return let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS,
                           few_words: int = FEW_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``.
@@ -155,27 +161,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     """
     ship_library(docs.sparkSession)
 
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, at in zip(texts, repeated):
-            lines, n = (text.split("\n") if text is not None else []), 0
-            if at is not None and len(at):
-                gone = np.zeros(len(lines), bool)
-                gone[at] = True
-                n = int(gone.sum())
-                text = "\n".join(x for x, g in zip(lines, gone) if not g)
-            out.append((text, len(lines), n))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
-
     found = repeated_lines(docs.select("doc_id", "text"), min_lines, min_words, few_words)
-    known, version, result = (free_name(docs, c) for c in ("cut_doc", "cut_version", "cut"))
-    found = found.select(F.col("doc_id").alias(known), F.col("version").alias(version), "repeated")
+    known, version, gone = (free_name(docs, c) for c in ("cut_doc", "cut_version", "cut_lines"))
+    found = found.select(F.col("doc_id").alias(known), F.col("version").alias(version), F.col("repeated").alias(gone))
     joined = docs.join(found.hint("shuffle_hash"),
                        (docs["doc_id"] == found[known]) & (_version() == found[version]), "left")
-    after = joined.withColumn(result, F.pandas_udf(cut, "text string, n_lines long, n_removed long")(
-        docs["text"], found["repeated"]))
-    return after.select(*[F.col(f"{result}.text").alias(c) if c == "text" else docs[c] for c in docs.columns],
-                        *[F.col(f"{result}.{c}").alias(free_name(docs, c)) for c in ("n_lines", "n_removed")])
+    text = F.when(F.col(gone).isNull(), docs["text"]).otherwise(_without_lines(docs["text"], F.col(gone)))
+    n_lines, n_removed = F.array_size(F.split(docs["text"], "\n")), F.array_size(gone)
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
+                         *[F.coalesce(n, F.lit(0)).cast("long").alias(free_name(docs, c))
+                           for n, c in ((n_lines, "n_lines"), (n_removed, "n_removed"))])
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

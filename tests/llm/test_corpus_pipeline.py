@@ -16,6 +16,15 @@ def test_rows_without_an_id_lose_repeated_lines(spark):
     assert counted(pipeline.drop_repeated_lines(spark, docs, "")) == {(1, run): 1, (None, "own"): 1}
 
 
+def test_lines_are_cut_without_python_workers(spark):
+    """A Python function over the texts would run twice, since its result is filtered, each time in a worker of its own."""
+    run = "\n".join(f"a line of seven words and {i}" for i in range(3))
+    docs = spark.createDataFrame([(1, run, "x"), (2, f"{run}\nown", "x")], DOCS)
+    kept = pipeline.drop_repeated_lines(spark, docs, "")
+    assert "Python" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert counted(kept) == {(1, run): 1, (2, "own"): 1}
+
+
 def test_one_of_equal_rows_stays(spark):
     one, two, three = (" ".join(made_up_words(60, i)) for i in range(3))
     docs = spark.createDataFrame([(1, one, "x")] * 30 + [(None, two, "x")] * 3 + [(None, one, "x"), (2, three, "x")], DOCS)
